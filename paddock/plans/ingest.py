@@ -149,9 +149,9 @@ def to_silver(spec: DatasetSpec, raw: DataFrame, source: str = "", file_date: st
                       ingestion_time(loaded_at).alias("ingestion_date"))
 
 
-def silver_columns(spark: SparkSession, spec: DatasetSpec) -> list[str]:
-    """Column order of a silver table (partition columns are restored to place on read)."""
-    return to_silver(spec, spark.createDataFrame([], spec.schema)).columns
+def silver_schema(spark: SparkSession, spec: DatasetSpec) -> StructType:
+    """Declared schema of a silver table."""
+    return to_silver(spec, spark.createDataFrame([], spec.schema)).schema
 
 
 def write_silver(df: DataFrame, spec: DatasetSpec, path: str, table: str | None = None,
@@ -174,7 +174,16 @@ def ingest(spark: SparkSession, spec: DatasetSpec, input_path: str, output_path:
     as read back, with its columns in silver order."""
     silver = to_silver(spec, read_raw(spark, spec, input_path), source, file_date, loaded_at)
     write_silver(silver, spec, output_path, table, partition_by)
-    return spark.read.parquet(output_path).select(*silver.columns)
+    return read_back(spark, output_path, silver.schema)
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored silver table read with its declared schema.
+
+    Partition columns take their declared type instead of an inferred one and
+    return to their declared place; an empty partitioned table still has a schema.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def ingest_circuits(spark: SparkSession, bronze_root: str, output_path: str, source: str = "",

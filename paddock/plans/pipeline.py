@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans import gold
-from paddock.plans.ingest import SPECS, ingest, ingest_circuits, to_silver, write_silver
+from paddock.plans.ingest import (SPECS, ingest, ingest_circuits, read_back, silver_schema, to_silver,
+                                   write_silver)
 from paddock.session import new_run_dir
 from paddock.sinks.writers import ensure_database, save_table
 from paddock.sources.readers import read_table
@@ -56,9 +57,7 @@ class Layers:
 
 def read_silver(spark: SparkSession, layers: Layers, name: str) -> DataFrame:
     """A silver table by path, with partition columns restored to their place."""
-    spec = SPECS[name]
-    from paddock.plans.ingest import silver_columns
-    return spark.read.parquet(layers.silver(name)).select(*silver_columns(spark, spec))
+    return read_back(spark, layers.silver(name), silver_schema(spark, SPECS[name]))
 
 
 def silver_from_tables(spark: SparkSession, tables_dir: str, layers: Layers,
