@@ -188,7 +188,7 @@ def _row_schema(spark: SparkSession, table: KeyedTable) -> StructType:
 
 def refresh_standings(spark: SparkSession, results: KeyedTable, standings_path: str,
                       races: DataFrame, circuits: DataFrame, drivers: DataFrame,
-                      constructors: DataFrame, bronze_root: str) -> list[int]:
+                      constructors: DataFrame, bronze_root: str) -> list[int | None]:
     """Apply pending results deliveries, then rewrite gold driver standings for the
     seasons those deliveries touch only; returns the rewritten seasons.
 
@@ -205,13 +205,18 @@ def refresh_standings(spark: SparkSession, results: KeyedTable, standings_path:
     delivered = versions.where(F.col("file_date").isin(applied)).select("result_id").distinct()
     # Every stored version of a delivered result: a correction may move it between races.
     touched_races = versions.join(delivered, "result_id").select("race_id").distinct()
-    seasons = sorted(r.race_year for r in touched_races.join(races, "race_id")
-                     .select("race_year").distinct().collect() if r.race_year is not None)
-    if not seasons:
+    found = [r.race_year for r in touched_races.join(races, "race_id").select("race_year")
+             .distinct().collect()]
+    if not found:
         return []
+    seasons = sorted(y for y in found if y is not None)
+    # Races without a season form their own (NULL) season partition.
+    in_scope = F.col("race_year").isin(seasons) if seasons else F.lit(False)
+    if None in found:
+        in_scope = in_scope | F.col("race_year").isNull()
     cur = current(spark, results)
-    rr = build_race_results(cur, races.where(F.col("race_year").isin(seasons)), circuits, drivers,
+    rr = build_race_results(cur, races.where(in_scope), circuits, drivers,
                             constructors, created_at=F.lit(None).cast("timestamp"))
     (driver_standings(rr).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("race_year").parquet(standings_path))
-    return seasons
+    return found

@@ -4,6 +4,7 @@ repeated keys) and on the smallest regular tables."""
 import pytest
 
 import compare
+from paddock.plans import history
 from paddock.plans import lap_analytics as laps
 from paddock.plans import pipeline
 from paddock.plans import quality
@@ -27,6 +28,7 @@ JOBS = {
     "results_quarantine": quality.results_quarantine_job,
     "lap_times_validation": quality.lap_times_validation_job,
     "results_correction_audit": quality.results_correction_audit_job,
+    "circuits_history_versions": history.circuits_history_versions_job,
 }
 for module in (results, laps):
     for attr in dir(module):
@@ -37,7 +39,7 @@ CHECKED = [n for n in reference_names() if n in JOBS]
 
 
 def test_every_reference_has_a_job():
-    missing = set(reference_names()) - set(JOBS) - {"circuits_history_versions", "teammate_components"}
+    missing = set(reference_names()) - set(JOBS)
     assert not missing
 
 
