@@ -34,18 +34,20 @@ def lap_times_first_arrival(spark: SparkSession, lap_root: str, work: str,
 def live_race_positions(spark: SparkSession, lap_root: str, work: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Per race and driver: latest completed lap, position there, laps seen and
-    elapsed time over distinct laps. Repeated laps are dropped in the stream
-    before aggregating, and the latest lap is a maximum, so a late lap never
-    moves a driver backwards."""
-    stream = delivery_stream(spark, SPECS["lap_times"], lap_root, files_per_batch)
-    laps = stream.dropDuplicates(LAP_KEY)
-    aggs = [F.max("lap").alias("last_lap"), F.max_by("position", "lap").alias("position"),
-            F.count(F.lit(1)).alias("laps_seen"),
-            F.sum(F.col("milliseconds").cast("long")).alias("elapsed_ms")]
-    run_keyed_aggregation(laps, ["raceId", "driverId"], aggs, f"{work}/sink", f"{work}/checkpoint")
-    state = keyed_state(spark, f"{work}/sink", ["raceId", "driverId"])
-    return state.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
-                        "last_lap", "position", "laps_seen", "elapsed_ms")
+    elapsed time over distinct laps.
+
+    The stream keeps each lap's first-delivered row (so repeated laps count
+    once whatever order they arrive in); positions roll up that maintained lap
+    table, and the latest lap is a maximum, so a late lap never moves a driver
+    backwards.
+    """
+    laps = lap_times_first_arrival(spark, lap_root, work, files_per_batch)
+    per_driver = laps.groupBy("race_id", "driver_id").agg(
+        F.max("lap").alias("last_lap"),
+        F.max_by("position", "lap").alias("position"),
+        F.count(F.lit(1)).alias("laps_seen"),
+        F.sum(F.col("milliseconds").cast("long")).alias("elapsed_ms"))
+    return per_driver
 
 
 def pit_stop_lap_windows(spark: SparkSession, pit_root: str, work: str, width: int = 10,

@@ -4,7 +4,7 @@ repeated keys) and on the smallest regular tables."""
 import pytest
 
 import compare
-from paddock.plans import history
+from paddock.plans import driver_graphs, history, search
 from paddock.plans import lap_analytics as laps
 from paddock.plans import pipeline
 from paddock.plans import quality
@@ -29,6 +29,8 @@ JOBS = {
     "lap_times_validation": quality.lap_times_validation_job,
     "results_correction_audit": quality.results_correction_audit_job,
     "circuits_history_versions": history.circuits_history_versions_job,
+    "driver_name_search": search.driver_name_search_job,
+    "teammate_components": driver_graphs.teammate_components_job,
 }
 for module in (results, laps):
     for attr in dir(module):
