@@ -1,9 +1,10 @@
 """Iterative graph algorithms as DataFrame programs.
 
 Both algorithms iterate small per-node tables (one row per driver) against a
-static membership table, and cut the lineage each round with a reliable
-``checkpoint()`` into the session's checkpoint folder, so a lost executor
-recomputes at most one round and plans stay flat however many rounds run.
+static membership table, and cut the lineage with a reliable ``checkpoint()``
+into the session's checkpoint folder (every round, or every few cached rounds),
+so a lost executor recomputes at most a few rounds and plans stay flat however
+many rounds run.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
 
 
 def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                          max_rounds: int = 200) -> DataFrame:
+                          max_rounds: int = 400, rounds_per_job: int = 3) -> DataFrame:
     """PageRank over "finished behind" edges within events, without listing pairs.
 
     ``entries`` has ``event, node, place``; in an event every node gives one
@@ -52,8 +53,20 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
     one event is the sum of ``score / out_weight`` over the nodes placed behind
     it there: a suffix sum over the event's places, computed with a range
     window. Nodes without out-edges spread their score uniformly, and every node
-    gets the uniform teleport share. Iterates until the L1 change is below
-    ``tolerance``. Returns ``node, score``; scores sum to 1.
+    gets the uniform teleport share. Returns ``node, score``; scores sum to 1.
+
+    Because teleport and the spreading of dangling scores are both uniform, the
+    PageRank vector is the normalised fixed point of the iteration that simply
+    drops dangling scores (``y = (1 - d) / n + d * inflow(y)``), so a round
+    needs no global sum. ``rounds_per_job`` rounds are chained into one Spark
+    job, then checkpointed (cutting lineage) and compared with the previous
+    block; iteration stops when the L1 change is below ``tolerance``.
+
+    The entries are partitioned by event and sorted by place once and
+    checkpointed with that layout, so each round joins the small per-node score
+    table to them (a broadcast once its size is measured) and runs the suffix
+    window without a shuffle or sort; only per-node sums are shuffled, after
+    partial aggregation.
     """
     e = entries.where(F.col("place").isNotNull()).select("event", "node", "place")
     # Out-weight of a node in an event: the number of nodes placed strictly before it.
@@ -64,26 +77,31 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
     nodes = (e.groupBy("node").agg(F.sum("ahead").alias("out_weight"), F.sum("behind").alias("in_weight"))
              .where((F.col("out_weight") > 0) | (F.col("in_weight") > 0))
              .select("node", "out_weight").checkpoint())
-    e = e.join(nodes.select("node"), "node").select("event", "node", "place").checkpoint()
+    e = (e.join(nodes.select("node"), "node").select("event", "node", "place")
+         .repartition("event").sortWithinPartitions("event", "place").checkpoint())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score"), "out_weight").checkpoint()
     suffix = Window.partitionBy("event").orderBy("place").rangeBetween(1, Window.unboundedFollowing)
-    for _ in range(max_rounds):
-        dangling = scores.where(F.col("out_weight") == 0).agg(F.sum("score")).first()[0] or 0.0
-        share = scores.select("node", F.when(F.col("out_weight") > 0,
-                                             F.col("score") / F.col("out_weight")).otherwise(0.0)
-                              .alias("x"))
-        inflow = (e.join(share, "node").withColumn("from_behind", F.sum("x").over(suffix))
-                  .groupBy("node").agg(F.sum(F.coalesce("from_behind", F.lit(0.0))).alias("inflow")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = scores.join(inflow, "node", "left").select(
-            "node", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-            "out_weight").checkpoint()
-        delta = new.alias("a").join(scores.alias("b"), "node") \
-            .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0]
-        scores = new
+    y = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
+    done = 0
+    while done < max_rounds:
+        block = y
+        for _ in range(rounds_per_job):
+            share = block.join(nodes, "node").select(
+                "node", F.when(F.col("out_weight") > 0, F.col("score") / F.col("out_weight"))
+                .otherwise(0.0).alias("x"))
+            inflow = (e.join(share, "node").withColumn("from_behind", F.sum("x").over(suffix))
+                      .groupBy("node").agg(F.sum(F.coalesce("from_behind", F.lit(0.0))).alias("inflow")))
+            block = nodes.join(inflow, "node", "left").select(
+                "node", (F.lit((1.0 - damping) / n) + damping * F.coalesce("inflow", F.lit(0.0)))
+                .alias("score"))
+        block = block.checkpoint()
+        done += rounds_per_job
+        delta = block.alias("a").join(y.alias("b"), "node").agg(
+            F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0]
+        y = block
         if delta < tolerance:
             break
-    return scores.select("node", "score")
+    total = y.agg(F.sum("score")).first()[0]
+    return y.select("node", (F.col("score") / F.lit(total)).alias("score"))

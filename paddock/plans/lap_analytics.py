@@ -98,7 +98,7 @@ def lap_time_outliers(lap_times: DataFrame, factor: float = 1.5) -> DataFrame:
     out = laps.withColumn("median_ms", med)
     return out.where(F.col("milliseconds") > factor * F.col("median_ms")).select(
         *_ids("lap", "milliseconds", "median_ms"),
-        (F.col("milliseconds") / F.col("median_ms")).alias("ratio"))
+        F.try_divide(F.col("milliseconds"), F.col("median_ms")).alias("ratio"))
 
 
 def _laps_at_circuits(lap_times: DataFrame, races: DataFrame) -> DataFrame:
@@ -255,7 +255,7 @@ def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
     q = q.withColumn("pole_ms", F.min("best_ms").over(Window.partitionBy("raceId")))
     gap = F.col("best_ms") - F.col("pole_ms")
     return q.select(F.col("qualifyId").alias("qualify_id"), *_ids("best_ms", "pole_ms"),
-                    gap.alias("gap_ms"), (100.0 * gap / F.col("pole_ms")).alias("gap_pct"))
+                    gap.alias("gap_ms"), F.try_divide(100.0 * gap, F.col("pole_ms")).alias("gap_pct"))
 
 
 def teammate_qualifying_battle(qualifying: DataFrame, races: DataFrame) -> DataFrame:

@@ -122,7 +122,8 @@ def podium_features(results: DataFrame, races: DataFrame, qualifying: DataFrame)
         "resultId", "year", "podium",
         F.when(F.col("grid").isNull() | (F.col("grid") <= 0), 40).otherwise(F.col("grid")).cast("double")
         .alias("grid_pos"),
-        F.coalesce(F.col("quali_pos"), F.lit(40)).cast("double").alias("quali_pos"),
+        F.when(F.col("quali_pos").isNull() | (F.col("quali_pos") <= 0), 40).otherwise(F.col("quali_pos"))
+        .cast("double").alias("quali_pos"),
         rate("drv_podiums", "drv_starts").alias("driver_rate"),
         rate("team_podiums", "team_starts").alias("team_rate"),
         rate("season_podiums", "season_starts").alias("season_rate"),
@@ -160,8 +161,8 @@ def driver_profiles(results: DataFrame, lap_times: DataFrame, pit_stops: DataFra
     (share of entries classified), qualifying (mean position) and pit-stop speed
     relative to the race median. Drivers with at least one result."""
     laps = current_laps(lap_times).where(F.col("milliseconds").isNotNull())
-    laps = laps.withColumn("ratio", F.col("milliseconds") / F.median("milliseconds").over(
-        Window.partitionBy("raceId")))
+    laps = laps.withColumn("ratio", F.try_divide(F.col("milliseconds"), F.median("milliseconds").over(
+        Window.partitionBy("raceId"))))
     pace = laps.groupBy("driverId").agg(F.avg("ratio").alias("pace"),
                                         F.stddev_samp("ratio").alias("consistency"))
     res = current_results(results).where(F.col("driverId").isNotNull())
@@ -172,8 +173,8 @@ def driver_profiles(results: DataFrame, lap_times: DataFrame, pit_stops: DataFra
     quali = current_qualifying(qualifying).groupBy("driverId").agg(
         F.avg("position").alias("qualifying"))
     stops = current_stops(pit_stops).where(F.col("milliseconds").isNotNull())
-    stops = stops.withColumn("ratio", F.col("milliseconds") / F.median("milliseconds").over(
-        Window.partitionBy("raceId")))
+    stops = stops.withColumn("ratio", F.try_divide(F.col("milliseconds"), F.median("milliseconds").over(
+        Window.partitionBy("raceId"))))
     pits = stops.groupBy("driverId").agg(F.avg("ratio").alias("pit_speed"))
     out = race.join(pace, "driverId", "left").join(quali, "driverId", "left").join(pits, "driverId", "left")
     return out

@@ -8,6 +8,7 @@ wrote, read back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +69,7 @@ def silver_from_tables(spark: SparkSession, tables_dir: str, layers: Layers,
     Same conversion as the file ingest; each row keeps the delivery it came in.
     Circuits keep one delivery only.
     """
-    for name in names:
+    def build(name: str) -> None:
         raw = read_table(spark, tables_dir, name)
         file_date = None
         if name == "circuits":
@@ -76,6 +77,16 @@ def silver_from_tables(spark: SparkSession, tables_dir: str, layers: Layers,
             file_date = circuits_delivery
         write_silver(to_silver(SPECS[name], raw, source, file_date), SPECS[name], layers.silver(name))
 
+    run_concurrently(build, names)
+
+
+def run_concurrently(fn, items) -> list:
+    """Run independent Spark jobs from a thread pool, so small tables share the
+    cluster instead of running one after another; re-raises the first failure."""
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+        return list(pool.map(fn, items))
+
 
 def write_race_results(spark: SparkSession, layers: Layers) -> DataFrame:
     """Build gold race results from the five silver tables and replace the catalog
@@ -103,19 +114,20 @@ def full_refresh(spark: SparkSession, bronze_root: str, layers: Layers, source:
     """Raw files to gold tables in one run.
 
     Ingests the eight sources from ``bronze_root/<name>/`` (circuits: one dated
-    delivery), then builds race results and both standings. Every write replaces
+    delivery) as concurrent jobs, then builds race results and both standings. Every write replaces
     its target, so a run interrupted at any point and started again leaves the
     same tables. Returns one row per written table with its row count.
     """
     ensure_database(spark, layers.database, f"{layers.root}/gold")
-    counts: list[tuple[str, DataFrame]] = []
-    for name in SILVER_TABLES:
+    def load(name: str) -> tuple[str, DataFrame]:
         if name == "circuits":
             df = ingest_circuits(spark, f"{bronze_root}/circuits", layers.silver(name), source,
                                  circuits_delivery, table=layers.table("silver_circuits"))
         else:
             df = ingest(spark, SPECS[name], f"{bronze_root}/{name}", layers.silver(name), source)
-        counts.append((f"silver_{name}", df))
+        return f"silver_{name}", df
+
+    counts: list[tuple[str, DataFrame]] = run_concurrently(load, SILVER_TABLES)
     counts.append(("gold_race_results", write_race_results(spark, layers)))
     counts.append(("gold_driver_standings", write_standings(spark, layers, "driver")))
     counts.append(("gold_constructor_standings", write_standings(spark, layers, "constructor")))

@@ -114,19 +114,19 @@ def hot_key_report(tables: dict[str, DataFrame], min_share: float = 0.01) -> Dat
     """Join-key values holding at least ``min_share`` of their table's rows.
 
     Counting per value is a partial-then-final aggregation, so the hot values
-    themselves never gather in one task.
+    themselves never gather in one task; each table's row count is one scalar.
     """
     checks = [(t, c) for t in FACT_TABLES for c in ("raceId", "driverId")]
     checks += [("results", "constructorId"), ("qualifying", "constructorId"), ("races", "circuitId")]
+    totals = {t: tables[t].count() for t in {t for t, _ in checks}}
     frames = []
     for table, column in checks:
+        total = totals[table]
         counts = tables[table].groupBy(F.col(column).alias("k")).agg(F.count(F.lit(1)).alias("rows"))
-        total = F.sum("rows").over(Window.partitionBy())
-        frames.append(counts.withColumn("total", total).where(
-            F.col("rows") >= min_share * F.col("total")).select(
+        frames.append(counts.where(F.col("rows") >= F.lit(min_share * total)).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
             F.col("k").cast("string").alias("key_value"), "rows",
-            (F.col("rows") / F.col("total")).alias("share")))
+            (F.col("rows") / F.lit(total)).alias("share")))
     return _union(frames)
 
 
