@@ -45,7 +45,8 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
 
 
 def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                          max_rounds: int = 400, rounds_per_job: int = 3) -> DataFrame:
+                          max_rounds: int = 400, rounds_per_job: int = 3,
+                          broadcast_nodes: int = 2_000_000) -> DataFrame:
     """PageRank over "finished behind" edges within events, without listing pairs.
 
     ``entries`` has ``event, node, place``; in an event every node gives one
@@ -63,10 +64,11 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
     block; iteration stops when the L1 change is below ``tolerance``.
 
     The entries are partitioned by event and sorted by place once and
-    checkpointed with that layout, so each round joins the small per-node score
-    table to them (a broadcast once its size is measured) and runs the suffix
-    window without a shuffle or sort; only per-node sums are shuffled, after
-    partial aggregation.
+    checkpointed with that layout. Each round joins the per-node score table
+    (one small row per node) to them: broadcast when the counted number of nodes
+    is at most ``broadcast_nodes``, so the entries keep their layout and the
+    suffix window needs no shuffle or sort; above that it falls back to a
+    shuffle join. Only per-node sums are shuffled, after partial aggregation.
     """
     e = entries.where(F.col("place").isNotNull()).select("event", "node", "place")
     # Out-weight of a node in an event: the number of nodes placed strictly before it.
@@ -83,6 +85,7 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     suffix = Window.partitionBy("event").orderBy("place").rangeBetween(1, Window.unboundedFollowing)
+    spread = F.broadcast if n <= broadcast_nodes else (lambda df: df)
     y = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
     done = 0
     while done < max_rounds:
@@ -91,7 +94,7 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
             share = block.join(nodes, "node").select(
                 "node", F.when(F.col("out_weight") > 0, F.col("score") / F.col("out_weight"))
                 .otherwise(0.0).alias("x"))
-            inflow = (e.join(share, "node").withColumn("from_behind", F.sum("x").over(suffix))
+            inflow = (e.join(spread(share), "node").withColumn("from_behind", F.sum("x").over(suffix))
                       .groupBy("node").agg(F.sum(F.coalesce("from_behind", F.lit(0.0))).alias("inflow")))
             block = nodes.join(inflow, "node", "left").select(
                 "node", (F.lit((1.0 - damping) / n) + damping * F.coalesce("inflow", F.lit(0.0)))
