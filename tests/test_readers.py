@@ -1,4 +1,5 @@
-"""Readers and writers on small files the tests write themselves."""
+"""Readers and writers on small files the tests write themselves; every row in
+them is made up for the test."""
 
 import json
 import os
