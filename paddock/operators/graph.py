@@ -9,9 +9,31 @@ many rounds run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.session import new_run_dir
+
+
+class _Stash:
+    """Per-node tables written to a fresh folder below the shared folder and read
+    back: lineage is cut and the optimizer sees their real (small) size.
+
+    A checkpoint keeps the size estimate of the plan it cut, and an inner join
+    is estimated as the product of its inputs, so estimates compound over many
+    rounds; writing a table resets them."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, label)
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
 
 def connected_components(memberships: DataFrame, node: str = "node", group: str = "group",
                          max_rounds: int = 100) -> DataFrame:
@@ -46,7 +68,7 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
 
 def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
                           max_rounds: int = 400, rounds_per_job: int = 3,
-                          broadcast_nodes: int = 2_000_000) -> DataFrame:
+                          broadcast_nodes: int = 2_000_000, extrapolate_every: int = 4) -> DataFrame:
     """PageRank over "finished behind" edges within events, without listing pairs.
 
     ``entries`` has ``event, node, place``; in an event every node gives one
@@ -61,7 +83,11 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
     drops dangling scores (``y = (1 - d) / n + d * inflow(y)``), so a round
     needs no global sum. ``rounds_per_job`` rounds are chained into one Spark
     job, then checkpointed (cutting lineage) and compared with the previous
-    block; iteration stops when the L1 change is below ``tolerance``.
+    block; iteration stops when the L1 change between two consecutive blocks is
+    below ``tolerance``. Every ``extrapolate_every`` blocks the last three block
+    results are extrapolated (Aitken's delta-squared, per node) to speed up the
+    geometric convergence; the stopping test always compares plain rounds, so
+    the accepted vector is a fixed point to within ``tolerance`` either way.
 
     The entries are partitioned by event and sorted by place once and
     checkpointed with that layout. Each round joins the per-node score table
@@ -84,9 +110,11 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
+    stash = _Stash(entries.sparkSession, "pagerank")
     suffix = Window.partitionBy("event").orderBy("place").rangeBetween(1, Window.unboundedFollowing)
     spread = F.broadcast if n <= broadcast_nodes else (lambda df: df)
     y = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
+    history: list[DataFrame] = [y]
     done = 0
     while done < max_rounds:
         block = y
@@ -106,5 +134,23 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
         y = block
         if delta < tolerance:
             break
+        history = (history + [y])[-3:]
+        if extrapolate_every and len(history) == 3 and (done // rounds_per_job) % extrapolate_every == 0:
+            y = stash(_aitken(*history))
+            history = [y]
     total = y.agg(F.sum("score")).first()[0]
     return y.select("node", (F.col("score") / F.lit(total)).alias("score"))
+
+
+def _aitken(y0: DataFrame, y1: DataFrame, y2: DataFrame) -> DataFrame:
+    """Per-node Aitken delta-squared extrapolation of three iterates, falling
+    back to the latest iterate where the differences give no usable estimate."""
+    j = (y2.alias("c").join(y1.alias("b"), "node").join(y0.alias("a"), "node")
+         .select("node", F.col("a.score").alias("s0"), F.col("b.score").alias("s1"),
+                 F.col("c.score").alias("s2")))
+    d1 = F.col("s2") - F.col("s1")
+    d0 = F.col("s1") - F.col("s0")
+    denom = d1 - d0
+    guess = F.col("s2") - F.try_divide(d1 * d1, denom)
+    usable = (F.abs(denom) > F.lit(1e-300)) & F.coalesce(guess > 0, F.lit(False))
+    return j.select("node", F.when(usable, guess).otherwise(F.col("s2")).alias("score"))
