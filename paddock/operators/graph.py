@@ -105,7 +105,7 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
     nodes = (e.groupBy("node").agg(F.sum("ahead").alias("out_weight"), F.sum("behind").alias("in_weight"))
              .where((F.col("out_weight") > 0) | (F.col("in_weight") > 0))
              .select("node", "out_weight").checkpoint())
-    e = (e.join(nodes.select("node"), "node").select("event", "node", "place")
+    e = (e.join(nodes, "node").select("event", "node", "place", "out_weight")
          .repartition("event").sortWithinPartitions("event", "place").checkpoint())
     n = nodes.count()
     if n == 0:
@@ -113,20 +113,23 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
     stash = _Stash(entries.sparkSession, "pagerank")
     suffix = Window.partitionBy("event").orderBy("place").rangeBetween(1, Window.unboundedFollowing)
     spread = F.broadcast if n <= broadcast_nodes else (lambda df: df)
-    y = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
+    base = (1.0 - damping) / n
+    y = nodes.select("node", F.lit(1.0 / n).alias("score"), "out_weight").checkpoint()
     history: list[DataFrame] = [y]
     done = 0
     while done < max_rounds:
         block = y
         for _ in range(rounds_per_job):
-            share = block.join(nodes, "node").select(
-                "node", F.when(F.col("out_weight") > 0, F.col("score") / F.col("out_weight"))
-                .otherwise(0.0).alias("x"))
-            inflow = (e.join(spread(share), "node").withColumn("from_behind", F.sum("x").over(suffix))
-                      .groupBy("node").agg(F.sum(F.coalesce("from_behind", F.lit(0.0))).alias("inflow")))
-            block = nodes.join(inflow, "node", "left").select(
-                "node", (F.lit((1.0 - damping) / n) + damping * F.coalesce("inflow", F.lit(0.0)))
-                .alias("score"))
+            # Every node has entries, so one aggregation over them yields every
+            # node's new score (nodes never placed ahead of anyone get the base).
+            share = block.select("node", F.when(F.col("out_weight") > 0,
+                                                F.col("score") / F.col("out_weight"))
+                                 .otherwise(0.0).alias("x"))
+            block = (e.join(spread(share), "node").withColumn("from_behind", F.sum("x").over(suffix))
+                     .groupBy("node").agg(
+                         (F.lit(base) + damping * F.sum(F.coalesce("from_behind", F.lit(0.0))))
+                         .alias("score"),
+                         F.max("out_weight").alias("out_weight")))
         block = block.checkpoint()
         done += rounds_per_job
         delta = block.alias("a").join(y.alias("b"), "node").agg(
@@ -147,10 +150,10 @@ def _aitken(y0: DataFrame, y1: DataFrame, y2: DataFrame) -> DataFrame:
     back to the latest iterate where the differences give no usable estimate."""
     j = (y2.alias("c").join(y1.alias("b"), "node").join(y0.alias("a"), "node")
          .select("node", F.col("a.score").alias("s0"), F.col("b.score").alias("s1"),
-                 F.col("c.score").alias("s2")))
+                 F.col("c.score").alias("s2"), F.col("c.out_weight").alias("out_weight")))
     d1 = F.col("s2") - F.col("s1")
     d0 = F.col("s1") - F.col("s0")
     denom = d1 - d0
     guess = F.col("s2") - F.try_divide(d1 * d1, denom)
     usable = (F.abs(denom) > F.lit(1e-300)) & F.coalesce(guess > 0, F.lit(False))
-    return j.select("node", F.when(usable, guess).otherwise(F.col("s2")).alias("score"))
+    return j.select("node", F.when(usable, guess).otherwise(F.col("s2")).alias("score"), "out_weight")
