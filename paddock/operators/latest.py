@@ -27,12 +27,6 @@ def latest_rows(df: DataFrame, keys: tuple[str, ...] | list[str], version: str =
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def earliest_rows(df: DataFrame, keys: tuple[str, ...] | list[str], version: str = "file_date") -> DataFrame:
-    """One row per key: the row with the least ``version`` (its first arrival)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(version).asc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def current_results(results: DataFrame) -> DataFrame:
     """Per resultId, its row from the latest delivery."""
     return latest_rows(results, RESULT_KEY)

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.operators.latest import latest_rows
-from paddock.plans.ingest import SPECS, DatasetSpec
-from paddock.sources.readers import dated_delivery_path, delivery_date_of_file
+from paddock.plans.ingest import SPECS, DatasetSpec, read_raw
+from paddock.sources.readers import dated_delivery_path
 
 LOG_SCHEMA = StructType([StructField("file_date", StringType(), False),
                          StructField("applied_at", StringType(), False)])
@@ -102,20 +102,11 @@ def completed_deliveries(spark: SparkSession, table: KeyedTable) -> list[str]:
 def _delivery_rows(spark: SparkSession, table: KeyedTable, bronze_root: str,
                    deliveries: list[str]) -> DataFrame:
     paths = [dated_delivery_path(bronze_root, d) for d in deliveries]
-    rows = _read_many(spark, table.spec, paths).select(*table.spec.project(), F.col("_delivery").alias("file_date"))
+    rows = read_raw(spark, table.spec, paths).select(*table.spec.project(), F.col("_delivery").alias("file_date"))
     # Copies of a key within one delivery are identical: keep one.
     return rows.dropDuplicates([*table.keys, "file_date"])
 
 
-def _read_many(spark: SparkSession, spec: DatasetSpec, paths: list[str]) -> DataFrame:
-    reader = spark.read.schema(spec.schema).option("recursiveFileLookup", True)
-    if spec.file_format == "csv":
-        df = reader.option("header", spec.header).csv(paths)
-    else:
-        df = reader.option("multiLine", spec.multi_line).json(paths)
-    return df.withColumn("_delivery", delivery_date_of_file())
-
-
 def apply_deliveries(spark: SparkSession, table: KeyedTable, bronze_root: str,
                      deliveries: list[str] | None = None, per_job: int | None = None) -> list[str]:
     """Apply deliveries in date order; returns the ones applied by this call.
@@ -188,9 +179,11 @@ def _row_schema(spark: SparkSession, table: KeyedTable) -> StructType:
 
 def refresh_standings(spark: SparkSession, results: KeyedTable, standings_path: str,
                       races: DataFrame, circuits: DataFrame, drivers: DataFrame,
-                      constructors: DataFrame, bronze_root: str) -> list[int | None]:
-    """Apply pending results deliveries, then rewrite gold driver standings for the
-    seasons those deliveries touch only; returns the rewritten seasons.
+                      constructors: DataFrame, bronze_root: str,
+                      deliveries: list[str] | None = None) -> list[int | None]:
+    """Apply pending results deliveries (or the named ones), then rewrite gold
+    driver standings for the seasons those deliveries touch only; returns the
+    rewritten seasons.
 
     Seasons are found from the races of the delivered rows and of the rows they
     replace. Standings are stored partitioned by season, and only the touched
@@ -198,7 +191,7 @@ def refresh_standings(spark: SparkSession, results: KeyedTable, standings_path:
     """
     from paddock.plans.gold import build_race_results, driver_standings
 
-    applied = apply_deliveries(spark, results, bronze_root)
+    applied = apply_deliveries(spark, results, bronze_root, deliveries)
     if not applied:
         return []
     versions = spark.read.schema(_row_schema(spark, results)).parquet(results.deltas)

@@ -116,16 +116,14 @@ def ingestion_time(at: str | None = None) -> Column:
     return F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
 
 
-def read_raw(spark: SparkSession, spec: DatasetSpec, path: str) -> DataFrame:
-    """Read a raw source as delivered, adding ``_delivery`` from its dated folder."""
+def read_raw(spark: SparkSession, spec: DatasetSpec, path: str | list[str]) -> DataFrame:
+    """Read a raw source as delivered (one folder or several), adding ``_delivery``
+    from each file's dated folder."""
+    reader = spark.read.schema(spec.schema).option("recursiveFileLookup", True)
     if spec.file_format == "csv":
-        df = (readers.read_csv_folder(spark, path, spec.schema) if spec.folder and not spec.header
-              else spark.read.schema(spec.schema).option("header", spec.header)
-              .option("recursiveFileLookup", True).csv(path))
-    elif spec.multi_line:
-        df = readers.read_json_multiline(spark, path, spec.schema)
+        df = reader.option("header", spec.header).csv(path)
     else:
-        df = readers.read_json_lines(spark, path, spec.schema)
+        df = reader.option("multiLine", spec.multi_line).json(path)
     return df.withColumn("_delivery", readers.delivery_date_of_file())
 
 
