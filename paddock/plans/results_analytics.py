@@ -88,8 +88,8 @@ def constructor_points_progression(results: DataFrame, races: DataFrame) -> Data
     of the season with more cumulative points after that race.
     """
     cur = _kept(results, races, "year").where(F.col("constructorId").isNotNull())
-    order = races.select("raceId", "year", "date").withColumn(
-        "ord", F.row_number().over(Window.partitionBy("year").orderBy(*_calendar())))
+    # Calendar position of a race as a comparable key; no window over a season.
+    order = races.select("raceId", "year", _calendar_key().alias("ord"))
     scored = (cur.groupBy("raceId", "constructorId").agg(F.sum(_points0()).alias("pts"))
               .join(order, "raceId"))
     first = scored.groupBy("year", "constructorId").agg(F.min("ord").alias("first_ord"))
