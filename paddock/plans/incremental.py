@@ -102,7 +102,8 @@ def completed_deliveries(spark: SparkSession, table: KeyedTable) -> list[str]:
 def _delivery_rows(spark: SparkSession, table: KeyedTable, bronze_root: str,
                    deliveries: list[str]) -> DataFrame:
     paths = [dated_delivery_path(bronze_root, d) for d in deliveries]
-    rows = read_raw(spark, table.spec, paths).select(*table.spec.project(), F.col("_delivery").alias("file_date"))
+    rows = read_raw(spark, table.spec, paths).select(*table.spec.project(),
+                                                     F.col("_delivery").alias("file_date"))
     # Copies of a key within one delivery are identical: keep one.
     return rows.dropDuplicates([*table.keys, "file_date"])
 
@@ -125,7 +126,9 @@ def apply_deliveries(spark: SparkSession, table: KeyedTable, bronze_root: str,
     for start in range(0, len(deliveries), step):
         chunk = deliveries[start:start + step]
         rows = _delivery_rows(spark, table, bronze_root, chunk)
-        (rows.repartition("file_date").write.mode("overwrite")
+        # Rebalanced, not repartitioned, on the delivery: a large delivery (the
+        # first one carries all earlier history) is split across several tasks.
+        (rows.hint("rebalance", "file_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(table.deltas))
         stamp = spark.range(1).select(
             F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")).first()[0]
