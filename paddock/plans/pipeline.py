@@ -36,10 +36,6 @@ class Layers:
     root: str
     database: str = "championship"
 
-    @property
-    def bronze(self) -> str:
-        return f"{self.root}/bronze"
-
     def silver(self, name: str) -> str:
         return f"{self.root}/silver/{name}"
 
@@ -109,14 +105,22 @@ def write_standings(spark: SparkSession, layers: Layers, kind: str) -> DataFrame
     return spark.table(layers.table(name)).select(*table.columns)
 
 
+def both_standings(spark: SparkSession, layers: Layers) -> tuple[DataFrame, DataFrame]:
+    """Write driver and constructor standings as two concurrent jobs."""
+    drivers, teams = run_concurrently(lambda kind: write_standings(spark, layers, kind),
+                                      ("driver", "constructor"))
+    return drivers, teams
+
+
 def full_refresh(spark: SparkSession, bronze_root: str, layers: Layers, source: str = "",
                  circuits_delivery: str = GOLD_CIRCUITS_DELIVERY) -> DataFrame:
     """Raw files to gold tables in one run.
 
     Ingests the eight sources from ``bronze_root/<name>/`` (circuits: one dated
-    delivery) as concurrent jobs, then builds race results and both standings. Every write replaces
-    its target, so a run interrupted at any point and started again leaves the
-    same tables. Returns one row per written table with its row count.
+    delivery) as concurrent jobs, then builds race results and both standings.
+    Every write replaces its target, so a run interrupted at any point and
+    started again leaves the same tables. Returns one row per written table with
+    its row count.
     """
     ensure_database(spark, layers.database, f"{layers.root}/gold")
     def load(name: str) -> tuple[str, DataFrame]:
@@ -129,8 +133,9 @@ def full_refresh(spark: SparkSession, bronze_root: str, layers: Layers, source:
 
     counts: list[tuple[str, DataFrame]] = run_concurrently(load, SILVER_TABLES)
     counts.append(("gold_race_results", write_race_results(spark, layers)))
-    counts.append(("gold_driver_standings", write_standings(spark, layers, "driver")))
-    counts.append(("gold_constructor_standings", write_standings(spark, layers, "constructor")))
+    drivers, teams = both_standings(spark, layers)
+    counts.append(("gold_driver_standings", drivers))
+    counts.append(("gold_constructor_standings", teams))
     return row_counts(spark, counts)
 
 
@@ -213,16 +218,14 @@ def constructor_standings_season_job(spark: SparkSession, tables_dir: str,
 def season_champions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every season's rank-1 drivers and teams, ties kept."""
     layers = _gold_layers(spark, tables_dir, "champions")
-    return gold.season_champions(write_standings(spark, layers, "driver"),
-                                 write_standings(spark, layers, "constructor"))
+    return gold.season_champions(*both_standings(spark, layers))
 
 
 def standings_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per season agreement of race results and both standings on points and wins."""
     layers = _gold_layers(spark, tables_dir, "reconcile")
     return gold.standings_reconciliation(spark.table(layers.table("race_results")),
-                                         write_standings(spark, layers, "driver"),
-                                         write_standings(spark, layers, "constructor"))
+                                         *both_standings(spark, layers))
 
 
 def races_with_circuits_job(spark: SparkSession, tables_dir: str,
