@@ -174,9 +174,9 @@ QUARANTINE_REASONS = ("null_constructor", "null_driver", "null_points", "null_ra
                       "position_mismatch", "unknown_constructor", "unknown_driver", "unknown_race")
 
 
-def results_quarantine(results: DataFrame, races: DataFrame, drivers: DataFrame,
+def _validated_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
                        constructors: DataFrame) -> DataFrame:
-    """Every delivered result with its validity and the sorted reasons it fails."""
+    """Every delivered result (all source columns) with the sorted reasons it fails."""
     df = _flag_unknown(results, "raceId", races, "raceId", "unknown_race")
     df = _flag_unknown(df, "driverId", drivers, "driverId", "unknown_driver")
     df = _flag_unknown(df, "constructorId", constructors, "constructorId", "unknown_constructor")
@@ -195,13 +195,58 @@ def results_quarantine(results: DataFrame, races: DataFrame, drivers: DataFrame,
     reasons = F.array_sort(F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]),
         lambda r: r.isNotNull()))
-    out = df.withColumn("reasons", reasons)
+    return df.withColumn("reasons", reasons).select(*results.columns, "reasons")
+
+
+def results_quarantine(results: DataFrame, races: DataFrame, drivers: DataFrame,
+                       constructors: DataFrame) -> DataFrame:
+    """Every delivered result with its validity and the sorted reasons it fails."""
+    out = _validated_results(results, races, drivers, constructors)
     return out.select(F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"),
                       F.col("driverId").alias("driver_id"),
                       F.col("constructorId").alias("constructor_id"), "file_date",
                       (F.size("reasons") == 0).alias("valid"), "reasons")
 
 
+def write_quarantine(spark: SparkSession, results: DataFrame, races: DataFrame, drivers: DataFrame,
+                     constructors: DataFrame, silver_path: str, quarantine_path: str) -> DataFrame:
+    """Write valid results to the silver results table and failing ones, with their
+    reasons, to a quarantine table; returns both read back as one validity report
+    (valid plus quarantined rows equal the input rows).
+
+    The validated rows are stored once and both tables are written from that
+    stored copy, so each input row lands in exactly one of them.
+    """
+    from paddock.plans.ingest import SPECS, to_silver
+
+    checked_path = f"{quarantine_path}_checked"
+    _validated_results(results, races, drivers, constructors).write.mode("overwrite").parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    valid = checked.where(F.size("reasons") == 0).drop("reasons")
+    to_silver(SPECS["results"], valid).write.mode("overwrite").parquet(silver_path)
+    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    good = spark.read.parquet(silver_path).select(
+        "result_id", "race_id", "driver_id", "constructor_id", "file_date",
+        F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons"))
+    bad = spark.read.parquet(quarantine_path).select(
+        F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"),
+        F.col("driverId").alias("driver_id"), F.col("constructorId").alias("constructor_id"),
+        "file_date", F.lit(False).alias("valid"), "reasons")
+    return good.unionByName(bad)
+
+
+def results_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate every delivered result, writing the silver and quarantine tables in
+    a fresh folder below the shared folder; returns the validity report."""
+    from paddock.session import new_run_dir
+
+    root = new_run_dir(spark, "quarantine")
+    results, races, drivers, constructors = load(spark, tables_dir, "results", "races", "drivers",
+                                                 "constructors")
+    return write_quarantine(spark, results, races, drivers, constructors, f"{root}/silver/results",
+                            f"{root}/quarantine/results")
+
+
 LAP_RULES = ("missing_time", "null_milliseconds", "null_position", "nonpositive_milliseconds",
              "time_mismatch", "unknown_race", "unknown_driver")
 
@@ -298,6 +343,5 @@ hot_key_report_job = _all_tables(hot_key_report, "results", "lap_times", "pit_st
 column_profile_job = _all_tables(column_profile, *ALL_RAW)
 delivery_lateness_report_job = _all_tables(delivery_lateness_report, "results", "qualifying",
                                            "pit_stops", "lap_times", "races")
-results_quarantine_job = job(results_quarantine, "results", "races", "drivers", "constructors")
 lap_times_validation_job = job(lap_times_validation, "lap_times", "races", "drivers")
 results_correction_audit_job = job(results_correction_audit, "results")
