@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -73,8 +74,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
         return True
-    except Exception as err:  # Spark reports a missing path as an analysis error
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return False
         raise
 
