@@ -33,8 +33,15 @@ def current_results(results: DataFrame) -> DataFrame:
 
 
 def current_laps(lap_times: DataFrame) -> DataFrame:
-    """Per (race, driver, lap), its row from the latest delivery."""
-    return latest_rows(lap_times, LAP_KEY)
+    """Per (race, driver, lap), its row from the latest delivery.
+
+    Lap rows are hash-partitioned by race first. That one shuffle satisfies the
+    deduplication and every later window or aggregation keyed by race, by race
+    and driver, or by race and lap, so lap jobs shuffle the lap table once. A
+    race is a bounded group (its drivers times its laps), so no partition grows
+    with the hot driver or the hot circuit.
+    """
+    return latest_rows(lap_times.repartition("raceId"), LAP_KEY)
 
 
 def current_stops(pit_stops: DataFrame) -> DataFrame:
