@@ -45,8 +45,9 @@ def current_laps(lap_times: DataFrame) -> DataFrame:
 
 
 def current_stops(pit_stops: DataFrame) -> DataFrame:
-    """Per (race, driver, stop number), its row from the latest delivery."""
-    return latest_rows(pit_stops, STOP_KEY)
+    """Per (race, driver, stop number), its row from the latest delivery; rows are
+    partitioned by race first, as lap rows are (see :func:`current_laps`)."""
+    return latest_rows(pit_stops.repartition("raceId"), STOP_KEY)
 
 
 def current_qualifying(qualifying: DataFrame) -> DataFrame:
