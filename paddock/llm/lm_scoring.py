@@ -92,7 +92,7 @@ def _bit_places(grams: np.ndarray, level: np.ndarray | int, block_bits: int) ->
     state = mix(grams + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     step = mix(state) | np.uint64(1)
     for probe in range(PROBES):
-        yield ((state + np.uint64(probe) * step) % np.uint64(block_bits)).astype(np.int64)
+        yield ((state + np.uint64(probe) * step >> np.uint64(32)) * np.uint64(block_bits) >> np.uint64(32)).astype(np.int64)
 
 
 class FrequencyFilter:
@@ -104,7 +104,7 @@ class FrequencyFilter:
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The middle of the power of two each n-gram's count lies in; 0 if unseen or seen once."""
         level = np.zeros(len(grams), np.int64)
-        block = (grams % np.uint64(BLOCKS)).astype(np.int64)
+        block = (grams & np.uint64(BLOCKS - 1)).astype(np.int64)
         asked, probe = np.arange(len(grams)), self.floor
         while len(asked):
             there = np.ones(len(asked), bool)
@@ -189,14 +189,16 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
         def compute(texts: pa.Array) -> list:
             owner, grams = tokens(texts)
             size = len(texts)
-            at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
-            found = known[at] == grams if len(known) else np.zeros(len(grams), bool)
-            single = np.log10((exact[at[found]] + 1) / total)
-            one = model.counts(grams)
+            words, word = np.unique(grams, return_inverse=True)  # each word is looked up once
+            at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
+            there = known[at] == words if len(known) else np.zeros(len(words), bool)
+            found = there[word]
+            single = np.log10((exact[at[word[found]]] + 1) / total)
+            one = model.counts(words)[word]
             before = np.concatenate(([0.0], one[:-1]))
-            first = np.flatnonzero(np.diff(owner, prepend=-1))
-            before[first] = model.counts(np.array([_END]))[0]
-            two = np.minimum(model.counts(pairs(grams, owner)), before)
+            before[np.flatnonzero(np.diff(owner, prepend=-1))] = model.counts(np.array([_END]))[0]
+            two, asked = np.zeros(len(grams)), (one > 0) & (before > 0)  # no pair is more frequent than its words
+            two[asked] = np.minimum(model.counts(pairs(grams, owner)[asked]), before[asked])
             share = np.where(before > 0, PAIR_SHARE, 0.0)
             chance = share * two / np.maximum(before, 1) + (1 - share) * (one + 1) / total
             others = np.bincount(owner[~found], minlength=size)
