@@ -1,8 +1,8 @@
 """Iterative graph algorithms as DataFrame programs.
 
 Both algorithms iterate small per-node tables (one row per driver) against a
-static membership table, and cut the lineage with a reliable ``checkpoint()``
-into the session's checkpoint folder (every round, or every few cached rounds),
+static membership table, and cut the lineage with a written table or a reliable
+``checkpoint()`` below the session's checkpoint folder (every round or every few),
 so a lost executor recomputes at most a few rounds and plans stay flat however
 many rounds run.
 """
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from paddock.session import new_run_dir
 
 
+#: Size of one node's id and score in a broadcast table.
+SCORE_ROW_BYTES = 24
+
+
 class _Stash:
     """Per-node tables written to a fresh folder below the shared folder and read
     back: lineage is cut and the optimizer sees their real (small) size.
@@ -35,8 +39,7 @@ class _Stash:
         return self.spark.read.parquet(path)
 
 
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """Components of the graph linking nodes that share a group.
 
     Min-label propagation over the node-group bipartite graph: each round a
@@ -44,12 +47,15 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
     groups; pointer jumping (a node adopts its label's label) shortens long
     chains. Each node ends with the least node id of its component. A group is
     aggregated with partial aggregation, so a node in very many groups is
-    pre-reduced map-side. Returns ``node, component`` for every node.
+    pre-reduced map-side. Rounds go on until no label changes. Returns ``node, component``
+    for every node.
     """
     edges = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    stash = _Stash(memberships.sparkSession, "components")
+    edges = stash(edges)
+    labels = stash(edges.select("n").distinct().withColumn("label", F.col("n")))
+    changed = 1
+    while changed:
         group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         node_min = edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("nl"))
         step = labels.join(node_min, "n", "left").select(
@@ -57,18 +63,16 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
         jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.n"), "left") \
             .select(F.col("a.n").alias("n"),
                     F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = stash(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "n") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
 def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
                           max_rounds: int = 400, rounds_per_job: int = 3,
-                          broadcast_nodes: int = 2_000_000, extrapolate_every: int = 4) -> DataFrame:
+                          extrapolate_every: int = 4) -> DataFrame:
     """PageRank over "finished behind" edges within events, without listing pairs.
 
     ``entries`` has ``event, node, place``; in an event every node gives one
@@ -88,11 +92,12 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
     results are extrapolated (Aitken's delta-squared, per node) to speed up the
     geometric convergence; the stopping test always compares plain rounds, so
     the accepted vector is a fixed point to within ``tolerance`` either way.
+    Raises RuntimeError if ``max_rounds`` rounds don't reach it.
 
     The entries are partitioned by event and sorted by place once and
     checkpointed with that layout. Each round joins the per-node score table
-    (one small row per node) to them: broadcast when the counted number of nodes
-    is at most ``broadcast_nodes``, so the entries keep their layout and the
+    (one small row per node) to them: broadcast when the counted nodes fit the
+    session's own broadcast threshold, so the entries keep their layout and the
     suffix window needs no shuffle or sort; above that it falls back to a
     shuffle join. Only per-node sums are shuffled, after partial aggregation.
     """
@@ -112,7 +117,8 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
         return nodes.select("node", F.lit(0.0).alias("score"))
     stash = _Stash(entries.sparkSession, "pagerank")
     suffix = Window.partitionBy("event").orderBy("place").rangeBetween(1, Window.unboundedFollowing)
-    spread = F.broadcast if n <= broadcast_nodes else (lambda df: df)
+    threshold = entries.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    spread = F.broadcast if n * SCORE_ROW_BYTES <= threshold else (lambda df: df)
     base = (1.0 - damping) / n
     y = nodes.select("node", F.lit(1.0 / n).alias("score"), "out_weight").checkpoint()
     history: list[DataFrame] = [y]
@@ -141,6 +147,8 @@ def pagerank_of_orderings(entries: DataFrame, damping: float = 0.85, tolerance:
         if extrapolate_every and len(history) == 3 and (done // rounds_per_job) % extrapolate_every == 0:
             y = stash(_aitken(*history))
             history = [y]
+    else:
+        raise RuntimeError(f"no fixed point within {max_rounds} rounds")
     total = y.agg(F.sum("score")).first()[0]
     return y.select("node", (F.col("score") / F.lit(total)).alias("score"))
 

@@ -2,32 +2,32 @@
 
 A keyed table lives in one folder:
 
-* ``deltas/file_date=<d>/``: the rows of delivery ``d``, one per key;
-* ``base/upto=<d>/``: an optional compacted copy of the table as of delivery ``d``;
+* ``deltas/generation=<g>/file_date=<d>/``: the rows of delivery ``d``, one per key;
+* ``base/<g>/``: a compacted copy of the table, made of all deltas of generations before ``g``;
 * ``_log/``: one row per completed delivery.
 
 The current table is, per key, the row of the greatest ``file_date`` among the
-newest base and the deltas after it: a merge by key, resolved by Spark as one
+newest base and the deltas since: a merge by key, resolved by Spark as one
 shuffle on the key. Applying a delivery writes only that delivery's partition,
 so the cost of a load grows with the delivery, not with the table; pending
 deliveries are written in one job, each into its own partition, and then
 recorded in date order. Re-applying a delivery replaces its own partition with
-the same rows, and a restart resumes after the last recorded delivery, so an
-interruption at any point converges to the same table.
+the same rows. A restart applies every delivery that isn't recorded, so an
+interruption at any point converges to the same table, and a delivery that arrives
+after later-dated ones, or after a compaction, is merged like any other.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from paddock.operators.latest import latest_rows
 from paddock.plans.ingest import SPECS, DatasetSpec, read_raw
-from paddock.sources.readers import dated_delivery_path
+from paddock.sources.readers import dated_delivery_path, path_exists
 
 LOG_SCHEMA = StructType([StructField("file_date", StringType(), False),
                          StructField("applied_at", StringType(), False)])
@@ -49,8 +49,8 @@ class KeyedTable:
     def log(self) -> str:
         return f"{self.root}/_log"
 
-    def base(self, upto: str) -> str:
-        return f"{self.root}/base/upto={upto}"
+    def base(self, generation: int) -> str:
+        return f"{self.root}/base/{generation}"
 
 
 def results_table(root: str) -> KeyedTable:
@@ -69,17 +69,6 @@ def lap_times_table(root: str) -> KeyedTable:
     return KeyedTable(SPECS["lap_times"], ("race_id", "driver_id", "lap"), root)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds readable files (listed by Spark, any file system)."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-
-
 def available_deliveries(spark: SparkSession, bronze_root: str) -> list[str]:
     """Delivery dates present below a source folder, oldest first.
 
@@ -92,17 +81,23 @@ def available_deliveries(spark: SparkSession, bronze_root: str) -> list[str]:
     return sorted(r.d for r in dated.where(F.col("d") != "").distinct().collect())
 
 
-def completed_deliveries(spark: SparkSession, table: KeyedTable) -> list[str]:
-    """Deliveries recorded as applied, oldest first."""
-    if not _exists(spark, table.log):
+def completed_deliveries(spark: SparkSession, log: str) -> list[str]:
+    """Deliveries recorded in a log folder, oldest first."""
+    if not path_exists(spark, log):
         return []
-    return sorted(r.file_date for r in spark.read.schema(LOG_SCHEMA).parquet(table.log)
+    return sorted(r.file_date for r in spark.read.schema(LOG_SCHEMA).parquet(log)
                   .select("file_date").distinct().collect())
 
 
+def _record(spark: SparkSession, log: str, deliveries: list[str]) -> None:
+    done = spark.createDataFrame([(d,) for d in deliveries], "file_date string")
+    (done.select("file_date", F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("applied_at"))
+     .coalesce(1).write.mode("append").parquet(log))
+
+
 def _delivery_rows(spark: SparkSession, table: KeyedTable, bronze_root: str,
                    deliveries: list[str]) -> DataFrame:
-    paths = [dated_delivery_path(bronze_root, d) for d in deliveries]
+    paths = [dated_delivery_path(spark, bronze_root, d) for d in deliveries]
     rows = read_raw(spark, table.spec, paths).select(*table.spec.project(),
                                                      F.col("_delivery").alias("file_date"))
     # Copies of a key within one delivery are identical: keep one.
@@ -113,64 +108,62 @@ def apply_deliveries(spark: SparkSession, table: KeyedTable, bronze_root: str,
                      deliveries: list[str] | None = None, per_job: int | None = None) -> list[str]:
     """Apply deliveries in date order; returns the ones applied by this call.
 
-    Without ``deliveries``, every available delivery after the last recorded one
-    is applied. Named deliveries are (re)applied even if already recorded.
+    Without ``deliveries``, every available delivery that isn't recorded is
+    applied, whatever its date. Named deliveries are (re)applied even if already recorded.
     ``per_job`` bounds how many deliveries one Spark job writes (all by default);
     each chunk is recorded in the log only after its data is written.
     """
     if deliveries is None:
-        done = completed_deliveries(spark, table)
-        last = done[-1] if done else ""
-        deliveries = [d for d in available_deliveries(spark, bronze_root) if d > last]
+        done = set(completed_deliveries(spark, table.log))
+        deliveries = [d for d in available_deliveries(spark, bronze_root) if d not in done]
     deliveries = sorted(deliveries)
     step = per_job or max(len(deliveries), 1)
+    generation = F.lit(_latest_base(spark, table)).alias("generation")
     for start in range(0, len(deliveries), step):
         chunk = deliveries[start:start + step]
         rows = _delivery_rows(spark, table, bronze_root, chunk)
         # Rebalanced, not repartitioned, on the delivery: a large delivery (the
         # first one carries all earlier history) is split across several tasks.
-        (rows.hint("rebalance", "file_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(table.deltas))
-        stamp = spark.range(1).select(
-            F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")).first()[0]
-        log = spark.createDataFrame([(d, stamp) for d in chunk], LOG_SCHEMA)
-        log.coalesce(1).write.mode("append").parquet(table.log)
+        (rows.select("*", generation).hint("rebalance", "file_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("generation", "file_date").parquet(table.deltas))
+        _record(spark, table.log, chunk)
     return deliveries
 
 
-def _latest_base(spark: SparkSession, table: KeyedTable) -> str | None:
-    if not _exists(spark, f"{table.root}/base"):
-        return None
+def _latest_base(spark: SparkSession, table: KeyedTable) -> int:
+    """Generation of the newest base; 0 without one."""
+    if not path_exists(spark, f"{table.root}/base"):
+        return 0
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{table.root}/base")
-    found = files.select(F.regexp_extract("path", r"upto=(\d{4}-\d{2}-\d{2})", 1).alias("d")) \
-        .where(F.col("d") != "").agg(F.max("d")).first()[0]
-    return found
+    return files.agg(F.max(F.regexp_extract("path", r"/base/(\d+)/", 1).cast("int"))).first()[0] or 0
 
 
-def current(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    """The table as of the last applied delivery: per key, the latest delivery's row."""
-    columns = [f.name for f in _row_schema(spark, table).fields]
-    upto = _latest_base(spark, table)
-    schema = _row_schema(spark, table)
-    parts = []
-    if upto:
-        parts.append(spark.read.schema(schema).parquet(table.base(upto)))
-    if _exists(spark, table.deltas):
-        deltas = spark.read.schema(schema).parquet(table.deltas)
-        parts.append(deltas.where(F.col("file_date") > upto) if upto else deltas)
-    if not parts:
+def _versions(spark: SparkSession, table: KeyedTable, since: int = 0) -> DataFrame:
+    """Delivered rows of the generations from ``since`` on, with their ``generation``."""
+    schema = _row_schema(spark, table).add("generation", IntegerType())
+    if not path_exists(spark, table.deltas):
         return spark.createDataFrame([], schema)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return latest_rows(rows, table.keys).select(*columns)
+    return spark.read.schema(schema).parquet(table.deltas).select(*schema.names).where(F.col("generation") >= since)
+
 
+def current(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """The table as of all applied deliveries: per key, the latest delivery's row."""
+    schema, base = _row_schema(spark, table), _latest_base(spark, table)
+    rows = _versions(spark, table, base)
+    if base:
+        stored = spark.read.schema(schema).parquet(table.base(base))
+        rows = rows.unionByName(stored.select("*", F.lit(-1).alias("generation")))
+    # A delivery applied again after a compaction replaces its rows in the base.
+    rows = rows.withColumn("_version", F.struct("file_date", "generation"))
+    return latest_rows(rows, table.keys, "_version").select(*schema.names)
 
-def compact(spark: SparkSession, table: KeyedTable) -> str | None:
-    """Write the current table as a new base, so later reads skip older deltas."""
-    done = completed_deliveries(spark, table)
-    if not done:
-        return None
-    current(spark, table).write.mode("overwrite").parquet(table.base(done[-1]))
-    return done[-1]
+
+def compact(spark: SparkSession, table: KeyedTable) -> int:
+    """Write the current table as a new base, so later reads skip the deltas so far;
+    returns its generation."""
+    generation = _latest_base(spark, table) + 1
+    current(spark, table).write.mode("overwrite").parquet(table.base(generation))
+    return generation
 
 
 def _row_schema(spark: SparkSession, table: KeyedTable) -> StructType:
@@ -191,29 +184,38 @@ def refresh_standings(spark: SparkSession, results: KeyedTable, standings_path:
 
     Seasons are found from the races of the delivered rows and of the rows they
     replace. Standings are stored partitioned by season, and only the touched
-    season partitions are overwritten.
+    season partitions are overwritten; a season that lost its last result becomes
+    empty. The standings have a log of their own, so a stop after the results were
+    loaded leaves their seasons due for the next call.
     """
     from paddock.plans.gold import build_race_results, driver_standings
 
+    log = f"{standings_path.rstrip('/')}_log"
     applied = apply_deliveries(spark, results, bronze_root, deliveries)
-    if not applied:
+    shown = set(completed_deliveries(spark, log))
+    due = sorted({*applied, *(d for d in completed_deliveries(spark, results.log) if d not in shown)})
+    if not due:
         return []
-    versions = spark.read.schema(_row_schema(spark, results)).parquet(results.deltas)
-    delivered = versions.where(F.col("file_date").isin(applied)).select("result_id").distinct()
+    versions = _versions(spark, results)
+    delivered = versions.where(F.col("file_date").isin(due)).select("result_id").distinct()
     # Every stored version of a delivered result: a correction may move it between races.
     touched_races = versions.join(delivered, "result_id").select("race_id").distinct()
     found = [r.race_year for r in touched_races.join(races, "race_id").select("race_year")
              .distinct().collect()]
-    if not found:
-        return []
-    seasons = sorted(y for y in found if y is not None)
-    # Races without a season form their own (NULL) season partition.
-    in_scope = F.col("race_year").isin(seasons) if seasons else F.lit(False)
-    if None in found:
-        in_scope = in_scope | F.col("race_year").isNull()
-    cur = current(spark, results)
-    rr = build_race_results(cur, races.where(in_scope), circuits, drivers,
-                            constructors, created_at=F.lit(None).cast("timestamp"))
-    (driver_standings(rr).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("race_year").parquet(standings_path))
+    if found:
+        # Races without a season form their own (NULL) season partition.
+        in_scope = F.col("race_year").isin([y for y in found if y is not None])
+        if None in found:
+            in_scope = F.coalesce(in_scope, F.lit(True))
+        rr = build_race_results(current(spark, results), races.where(in_scope), circuits, drivers,
+                                constructors, created_at=F.lit(None).cast("timestamp"))
+        table = driver_standings(rr)
+        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("race_year").parquet(standings_path))
+        filled = {r.race_year for r in rr.select("race_year").distinct().collect()}
+        nothing = spark.createDataFrame([], table.drop("race_year").schema)
+        for year in set(found) - filled:
+            folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+            nothing.write.mode("overwrite").parquet(f"{standings_path}/race_year={folder}")
+    _record(spark, log, due)
     return found

@@ -191,5 +191,5 @@ def ingest_circuits(spark: SparkSession, bronze_root: str, output_path: str, sou
     The delivery folder must exist. With ``table`` the same files are also
     registered as a catalog table, in one write.
     """
-    path = readers.dated_delivery_path(bronze_root, file_date)
+    path = readers.dated_delivery_path(spark, bronze_root, file_date)
     return ingest(spark, CIRCUITS, path, output_path, source, file_date, table)

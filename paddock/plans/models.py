@@ -47,13 +47,12 @@ def lap_time_regression(lap_times: DataFrame, races: DataFrame, results: DataFra
     lap number, and the driver's mean residual pace on training laps. Never uses
     a test lap's own time.
     """
-    data = lap_time_features(lap_times, races, results).where(
-        F.col("circuitId").isNotNull() & F.col("year").isNotNull())
+    data = lap_time_features(lap_times, races, results).where(F.col("year").isNotNull())
     # Season trend as a piecewise-linear (hinge) curve: extrapolation past the
     # training seasons follows the slope of the most recent segment.
     knots = (1980, 2000, 2010)
     data = (data.withColumn("log_ms", F.log("milliseconds"))
-            .withColumn("circuit_key", F.col("circuitId").cast("string"))
+            .withColumn("circuit_key", F.coalesce(F.col("circuitId").cast("string"), F.lit("none")))
             .withColumn("team_key", F.coalesce(F.col("team").cast("string"), F.lit("none")))
             .withColumn("season", F.col("year").cast("double"))
             .withColumn("first_lap", (F.col("lap") == 1).cast("double")))
@@ -109,10 +108,14 @@ def podium_features(results: DataFrame, races: DataFrame, qualifying: DataFrame)
 
     data = data.join(past_seasons("driverId", "drv"), ["driverId", "year"], "left") \
         .join(past_seasons("constructorId", "team"), ["constructorId", "year"], "left")
+    # Summed per race first: a driver's other entry in the same race isn't known before the start.
     season_w = (Window.partitionBy("driverId", "year").orderBy(F.col("date").asc_nulls_last(), "raceId")
                 .rowsBetween(Window.unboundedPreceding, -1))
-    data = data.withColumn("season_podiums", F.coalesce(F.sum("podium").over(season_w), F.lit(0))) \
-        .withColumn("season_starts", F.coalesce(F.count(F.lit(1)).over(season_w), F.lit(0)))
+    season = (data.where(F.col("driverId").isNotNull()).groupBy("driverId", "year", "date", "raceId")
+              .agg(F.sum("podium").alias("p"), F.count(F.lit(1)).alias("n"))
+              .select("driverId", "raceId", F.sum("p").over(season_w).alias("season_podiums"),
+                      F.sum("n").over(season_w).alias("season_starts")))
+    data = data.join(season, ["driverId", "raceId"], "left")
 
     def rate(podiums: str, starts: str):
         """A podium rate shrunk toward 10% for drivers or teams with few starts."""

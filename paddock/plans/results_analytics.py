@@ -73,7 +73,7 @@ def constructor_points_share(results: DataFrame, races: DataFrame) -> DataFrame:
     cur = _kept(results, races, "year").where(F.col("constructorId").isNotNull())
     team = cur.groupBy("year", "constructorId").agg(F.sum(_points0()).alias("team_points"))
     season_total = team.groupBy("year").agg(F.sum("team_points").alias("season_points"))
-    return team.join(season_total, "year").select(
+    return team.join(season_total.withColumnRenamed("year", "_year"), F.expr("year <=> _year")).select(
         F.col("year").alias("race_year"), F.col("constructorId").alias("constructor_id"),
         "team_points", "season_points",
         F.when(F.col("season_points") != 0, F.col("team_points") / F.col("season_points"))
@@ -93,7 +93,7 @@ def constructor_points_progression(results: DataFrame, races: DataFrame) -> Data
     scored = (cur.groupBy("raceId", "constructorId").agg(F.sum(_points0()).alias("pts"))
               .join(order, "raceId"))
     first = scored.groupBy("year", "constructorId").agg(F.min("ord").alias("first_ord"))
-    grid = (order.join(first, "year")
+    grid = (order.join(first.withColumnRenamed("year", "_year"), F.expr("year <=> _year"))
             .where(F.col("ord") >= F.col("first_ord"))
             .select("year", "raceId", "ord", "constructorId"))
     filled = grid.join(scored.select("raceId", "constructorId", "pts"),

@@ -6,7 +6,7 @@ sc AS (SELECT raceId, constructorId, sum(CAST(coalesce(points, 0) AS DOUBLE)) AS
 fst AS (SELECT o.year, sc.constructorId, min(o.ord) AS first_ord FROM sc JOIN ord o ON sc.raceId = o.raceId
         GROUP BY o.year, sc.constructorId),
 grid AS (SELECT o.year, o.raceId, o.ord, f.constructorId FROM ord o JOIN fst f
-         ON o.year = f.year AND o.ord >= f.first_ord),
+         ON o.year IS NOT DISTINCT FROM f.year AND o.ord >= f.first_ord),
 cum AS (SELECT g.year, g.raceId, g.constructorId,
                sum(coalesce(sc.pts, 0)) OVER (PARTITION BY g.year, g.constructorId ORDER BY g.ord
                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points

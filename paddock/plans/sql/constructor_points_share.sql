@@ -5,4 +5,4 @@ t AS (SELECT year, constructorId, sum(CAST(coalesce(points, 0) AS DOUBLE)) AS te
 s AS (SELECT year, sum(team_points) AS season_points FROM t GROUP BY year)
 SELECT t.year AS race_year, constructorId AS constructor_id, team_points, season_points,
        CASE WHEN season_points <> 0 THEN team_points / season_points END AS share
-FROM t JOIN s ON t.year = s.year
+FROM t JOIN s ON t.year IS NOT DISTINCT FROM s.year

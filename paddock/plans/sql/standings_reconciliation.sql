@@ -21,4 +21,4 @@ SELECT a.race_year, a.result_points, coalesce(b.driver_points, 0)::DOUBLE AS dri
        coalesce(b.driver_wins, 0)::BIGINT AS driver_wins, coalesce(c.constructor_wins, 0)::BIGINT AS constructor_wins,
        a.result_points = coalesce(b.driver_points, 0) AND a.result_points = coalesce(c.constructor_points, 0)
        AND a.result_wins = coalesce(b.driver_wins, 0) AND a.result_wins = coalesce(c.constructor_wins, 0) AS consistent
-FROM a LEFT JOIN b ON a.race_year = b.race_year LEFT JOIN c ON a.race_year = c.race_year
+FROM a LEFT JOIN b ON a.race_year IS NOT DISTINCT FROM b.race_year LEFT JOIN c ON a.race_year IS NOT DISTINCT FROM c.race_year

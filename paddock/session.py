@@ -8,7 +8,6 @@ executor never takes written state with it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,21 +36,14 @@ def build_session(master: str | None = None, app_name: str = "paddock",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for durable intermediate data.
+    """The shared folder for durable intermediate data, named by ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``. Only a local-mode session without that
-    setting gets a fresh temporary folder; a cluster session without it is an
-    error, because a machine-local folder would not survive a lost executor.
+    A session without that setting is refused: a folder chosen here would lie on one
+    machine and not survive it. The setting is given when the session is built.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="paddock-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        raise RuntimeError("build the session with spark.checkpoint.dir set to a folder shared by the cluster")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -8,6 +8,7 @@ that does not fit its type becomes NULL and the rest of the row survives.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,9 +48,22 @@ def read_json_multiline(spark: SparkSession, path: str, schema: StructType) -> D
             .option("recursiveFileLookup", True).json(path))
 
 
-def dated_delivery_path(root: str, file_date: str) -> str:
-    """Folder of one dated delivery below ``root`` (``<root>/file_date=<yyyy-MM-dd>``)."""
-    return f"{root.rstrip('/')}/file_date={file_date}"
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds readable files (listed by Spark, any file system)."""
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").limit(1).collect()
+        return True
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def dated_delivery_path(spark: SparkSession, root: str, file_date: str) -> str:
+    """Folder of one dated delivery below ``root``: ``file_date=<yyyy-MM-dd>`` if it
+    exists, else ``<yyyy-MM-dd>``."""
+    named = f"{root.rstrip('/')}/file_date={file_date}"
+    return named if path_exists(spark, named) else f"{root.rstrip('/')}/{file_date}"
 
 
 def read_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:

@@ -12,9 +12,8 @@ sys.path.insert(0, HERE)
 @pytest.fixture(scope="session")
 def spark():
     from paddock.session import build_session
-    session = build_session("local[4]", "paddock-tests", {"spark.sql.shuffle.partitions": "4"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paddock-test-"))
+    session = build_session("local[4]", "paddock-tests", {
+        "spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="paddock-test-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -46,3 +46,11 @@ def test_components_of_a_made_up_chain(spark):
     df = spark.createDataFrame(rows, "node long, group string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 7: 7, 5: 5, 6: 5}
+
+
+def test_a_long_chain_is_one_component(spark):
+    # Ids in shuffled order along the chain, so labels travel far.
+    order = [int(i) for i in np.random.default_rng(5).permutation(60)]
+    rows = [(node, g) for g, pair in enumerate(zip(order, order[1:])) for node in pair]
+    got = connected_components(spark.createDataFrame(rows, "node long, group long")).collect()
+    assert len(got) == 60 and {r.component for r in got} == {0}
