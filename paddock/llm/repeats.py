@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.texts import pieces, span_hasher, text_bytes
+from paddock.llm.texts import mix, pieces, span_hasher, text_bytes
+from paddock.session import new_run_dir
 from paddock.sources.readers import read_table
 
 LENGTH, BEGINNING = 50, 20
 #: Positions of a string of LENGTH bytes at which a beginning fits into it.
 _FITS = LENGTH - BEGINNING + 1
-#: Stands for bytes before or after a text; it never occurs in UTF-8.
-_OUTSIDE = 0xFF
+#: Bits kept of a beginning's hash; two beginnings with one hash only cost a comparison.
+HASH_BITS = 48
 
 
 def indexed_suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +53,8 @@ def indexed_suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     for start, end in zip(starts[:-1], starts[1:], strict=True):
         inside[max(start, end - LENGTH):end] = False  # a string from here would leave the text
     chosen = np.unique(least[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return np.searchsorted(starts, chosen, side="right") - 1, chosen, hashes[chosen], data, starts
+    return (np.searchsorted(starts, chosen, side="right") - 1, chosen,
+            (hashes[chosen] >> np.uint64(64 - HASH_BITS)).astype(np.int64), data, starts)
 
 
 class IndexFamily:
@@ -76,6 +78,19 @@ class IndexFamily:
             self.levels.append(tuple(column[order] for column in merged))
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes; near-sorted or small ones become short."""
+    steps = np.diff(values.astype(np.int64), prepend=0)
+    return len(values).to_bytes(8, "little") + pa.compress(
+        np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size * 8, "zstd", asbytes=True), np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel())
+
+
 def _suffix_arrays(texts: DataFrame, ranges: int) -> DataFrame:
     """One row per batch and hash range: the sorted suffix array as packed numbers.
 
@@ -91,30 +106,31 @@ def _suffix_arrays(texts: DataFrame, ranges: int) -> DataFrame:
             for low, high in pieces(batch.column(1)):
                 owner, _, hashes, _, _ = indexed_suffixes(batch.column(1).slice(low, high - low))
                 found.append((hashes, batch.column(0).slice(low, high - low).to_numpy()[owner]))
+            if not found:
+                continue
             hashes, ids = (np.concatenate(c) for c in zip(*found, strict=True))
             order = np.lexsort((ids, hashes))
             hashes, ids = hashes[order], ids[order]
-            once = np.flatnonzero((np.diff(hashes, prepend=~hashes[:1]) != 0) | (np.diff(ids, prepend=0) != 0))
-            hashes, ids = hashes[once], ids[once]
-            new = np.diff(hashes, prepend=~hashes[:1]) != 0
-            several = ~new | np.append(~new[1:], False) if len(new) else new
+            new = np.diff(hashes, prepend=-1) != 0
+            once = np.flatnonzero(new | (np.diff(ids, prepend=0) != 0))
+            hashes, ids, new = hashes[once], ids[once], new[once]
+            several = ~new | np.append(~new[1:], False)
             rows: list[tuple] = []
-            part = (hashes >> np.uint64(32)).astype(np.int64) * ranges >> 32
-            edges = np.searchsorted(part, np.arange(ranges + 1))
+            edges = np.searchsorted((hashes >> HASH_BITS - 32) * ranges >> 32, np.arange(ranges + 1))
             for p in range(ranges):
                 here = slice(edges[p], edges[p + 1])
                 kept = new[here]
                 if kept.any():
-                    rows.append((p, hashes[here][kept].tobytes(), ids[here][kept].tobytes(), False))
+                    rows.append((p, _pack(hashes[here][kept]), _pack(ids[here][kept]), False))
             spread = np.flatnonzero(several)
-            for p, some in enumerate(np.array_split(spread, min(ranges, 1 + len(spread) // 10_000))):
+            for some in np.array_split(spread, 1 + len(spread) // 10_000):
                 if len(some):
-                    rows.append(((p * 7919 + int(ids[some[0]])) % ranges, hashes[some].tobytes(), ids[some].tobytes(), True))
+                    rows.append((int(hashes[some].sum() % ranges), _pack(hashes[some]), _pack(ids[some]), True))
             if rows:
+                part, packed, owners, settled = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.bool_()),
-                                                    strict=True)],
-                    names=["part", "hashes", "ids", "settled"])
+                    [pa.array(part, pa.int32()), pa.array(packed, pa.binary()), pa.array(owners, pa.binary()),
+                     pa.array(settled)], names=["part", "hashes", "ids", "settled"])
 
     return texts.mapInArrow(index, schema)
 
@@ -125,20 +141,20 @@ def shared_suffixes(texts: DataFrame) -> DataFrame:
     An id can have several rows, and a suffix can stand in two of them."""
     ranges = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def rows(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(ids, kind="stable")
+        hashes, ids = hashes[order], ids[order]
+        edges = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1, append=ids[-1:] + 1))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids[edges[:-1]]),
+             pa.array([hashes[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())],
+            names=["id", "hashes"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family = IndexFamily()
-
-        def rows(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-            order = np.argsort(ids, kind="stable")
-            hashes, ids = hashes[order], ids[order]
-            edges = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1, append=ids[-1:] + 1))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(ids[edges[:-1]]), pa.array([hashes[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)],
-                                                     pa.binary())], names=["id", "hashes"])
-
         for batch in batches:
             for _, hashes, ids, settled in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                hashes, ids = np.frombuffer(hashes, np.uint64), np.frombuffer(ids, np.int64)
+                hashes, ids = _unpack(hashes), _unpack(ids)
                 if settled:
                     yield rows(hashes, ids)
                 else:
@@ -150,110 +166,131 @@ def shared_suffixes(texts: DataFrame) -> DataFrame:
     return _suffix_arrays(texts, ranges).repartition("part").mapInArrow(scan, "id long, hashes binary")
 
 
-def _surroundings(texts: DataFrame) -> DataFrame:
-    """For each shared suffix of a text, the bytes of all strings that hold its beginning.
-
-    ``place`` is where they begin; bytes outside the text are marked."""
-    schema = "id long, place int, around binary"
+def _surroundings(candidates: DataFrame) -> DataFrame:
+    """For each shared suffix of a text: where the strings that hold its beginning
+    start (``place``), its hash, and a hash of all bytes of these strings together."""
+    schema = "id long, place int, beginning long, around long"
     reach = LENGTH - BEGINNING
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in pieces(batch.column(1)):
                 owner, at, hashes, data, starts = indexed_suffixes(batch.column(1).slice(low, high - low))
                 wanted = batch.column(2).slice(low, high - low).to_pylist()
-                keep = np.zeros(len(at), bool)
-                edges = np.searchsorted(owner, np.arange(len(wanted) + 1))
+                keep, edges = np.zeros(len(at), bool), np.searchsorted(owner, np.arange(len(wanted) + 1))
                 for i, parts in enumerate(wanted):
                     here = slice(edges[i], edges[i + 1])
-                    keep[here] = np.isin(hashes[here], np.frombuffer(b"".join(parts), np.uint64))
-                owner, at = owner[keep], at[keep]
-                bytes_at = at[:, None] + np.arange(-reach, LENGTH)
-                out = (bytes_at < starts[owner][:, None]) | (bytes_at >= starts[owner + 1][:, None] - 1)
-                around = np.where(out, _OUTSIDE, data[np.clip(bytes_at, 0, len(data) - 1)]).astype(np.uint8)
-                ids = batch.column(0).slice(low, high - low).to_numpy()[owner]
-                offsets = np.arange(len(at) + 1, dtype=np.int32) * (LENGTH + reach)
+                    keep[here] = np.isin(hashes[here], np.frombuffer(b"".join(parts), np.int64))
+                owner, at, hashes = owner[keep], at[keep], hashes[keep]
+                begin = np.maximum(at - reach, starts[owner])
+                end = np.minimum(at + LENGTH, starts[owner + 1] - 1)
+                # Cut-off surroundings only equal ones cut off alike.
+                around = mix(span_hasher(data)(begin, end) + (at - begin).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array((at - starts[owner] - reach).astype(np.int32)),
-                     pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(around.tobytes())])],
-                    names=["id", "place", "around"])
+                    [pa.array(batch.column(0).slice(low, high - low).to_numpy()[owner]),
+                     pa.array((at - starts[owner] - reach).astype(np.int32)), pa.array(hashes),
+                     pa.array(around.view(np.int64))], names=["id", "place", "beginning", "around"])
 
-    return texts.mapInArrow(cut, schema)
+    return candidates.select("id", "text", "hashes").mapInArrow(compare, schema)
+
+
+def _strings(candidates: DataFrame) -> DataFrame:
+    """``id``, ``start`` and hash of every string of LENGTH bytes around the ``places`` of a text."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in pieces(batch.column(1)):
+                data, starts = text_bytes(batch.column(1).slice(low, high - low))
+                places = batch.column(2).slice(low, high - low)
+                owner = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+                at = (starts[owner] + places.flatten().to_numpy())[:, None] + np.arange(_FITS)
+                inside = (at >= starts[owner][:, None]) & (at + LENGTH < starts[owner + 1][:, None])
+                owner, at = np.broadcast_to(owner[:, None], at.shape)[inside], at[inside]
+                at, once = np.unique(at, return_index=True)
+                owner = owner[once]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(batch.column(0).slice(low, high - low).to_numpy()[owner]),
+                     pa.array((at - starts[owner]).astype(np.int32)),
+                     pa.array(span_hasher(data)(at, at + LENGTH).view(np.int64))], names=["id", "start", "string"])
+
+    return candidates.select("id", "text", "places").mapInArrow(cut, "id long, start int, string long")
 
 
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id``, ``start`` and ``end`` of byte spans made of strings of ``LENGTH`` bytes
-    that also occur in a text with a smaller id. Spans of one id may overlap.
+    """``id``, ``text`` and ``spans`` (byte ``start`` and ``end``, possibly overlapping) of the
+    texts with strings of ``LENGTH`` bytes that also occur in a text with a smaller id.
 
-    Ids are integers and not repeated. Null and short texts have no spans.
+    Ids are integers and name one text each; rows with a null id, and null and short
+    texts, have no spans. Strings are told apart by 64-bit hashes.
     """
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "repeats")
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")) \
-        .where(F.octet_length("text") >= LENGTH)
-    # A copy of an earlier text is one span, whatever it holds.
-    digests = texts.select("id", F.octet_length("text").alias("size"), F.md5(F.col("text").cast("binary")).alias("digest"))
+        .where(F.col("id").isNotNull() & (F.octet_length("text") >= LENGTH))
+    # A copy of an earlier text goes as a whole, whatever it holds.
+    digests = texts.select("id", F.md5(F.col("text").cast("binary")).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = digests.join(firsts, "digest").where("id > first").select("id", "size")
-    shared = shared_suffixes(texts).join(copies.select("id"), "id", "left_anti") \
-        .groupBy("id").agg(F.collect_list("hashes").alias("hashes"))
-    around = _surroundings(texts.join(shared, "id").select("id", "text", "hashes"))
-    around = around.select("id", "place", "around", F.xxhash64("around").alias("whole"),
-                           F.xxhash64(F.substring("around", _FITS, BEGINNING)).alias("middle"))
+    copies = stored("copies", digests.join(firsts, "digest").where("id > first").select("id"))
+    shared = shared_suffixes(texts).join(copies, "id", "left_anti").groupBy("id").agg(
+        F.collect_list("hashes").alias("hashes"))
+    candidates = stored("candidates", texts.join(shared, "id"))
+    around = stored("around", _surroundings(candidates))
     # Equal surroundings in an earlier text settle all strings around a suffix at once.
-    first = around.groupBy("middle", "whole").agg(F.min("id").alias("first"), F.min(F.struct("id", "place", "around")).alias("one"))
-    begin = F.greatest(F.col("place"), F.lit(0))
-    whole = around.join(first.select("whole", "middle", "first"), ["whole", "middle"]).where("id > first").select(
-        "id", begin.alias("start"), F.least(F.col("place") + (2 * LENGTH - BEGINNING), F.lit(2**31 - 1)).alias("end"))
+    kinds = stored("kinds", around.groupBy("beginning", "around").agg(F.min(F.struct("id", "place")).alias("first")))
+    settled = around.join(kinds, ["beginning", "around"]).where("id > first.id").select(
+        "id", F.greatest("place", F.lit(0)).alias("start"), (F.col("place") + 2 * LENGTH - BEGINNING).alias("end"))
     # Where surroundings differ, their strings are compared one by one.
-    several = first.groupBy("middle").agg(F.count("*").alias("n")).where("n > 1").select("middle")
-    strings = first.join(several, "middle").select(
-        F.col("one.id").alias("id"), F.col("one.place").alias("place"), F.posexplode(F.transform(
-            F.sequence(F.lit(1), F.lit(_FITS)), lambda i: F.substring("one.around", i, F.lit(LENGTH)))).alias("i", "string")) \
-        .where(~F.contains("string", F.lit(bytes([_OUTSIDE])))) \
-        .select("id", (F.col("place") + F.col("i")).alias("start"), F.xxhash64("string").alias("string"))
+    several = kinds.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
+    places = kinds.join(several, "beginning").groupBy("first.id").agg(F.collect_list("first.place").alias("places"))
+    strings = stored("strings", _strings(candidates.join(places, "id")))
     earliest = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     single = strings.join(earliest, "string").where("id > first").select(
         "id", "start", (F.col("start") + LENGTH).alias("end"))
-    return copies.select("id", F.lit(0).alias("start"), F.col("size").alias("end")).unionByName(whole).unionByName(single)
+    spans = settled.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    whole = texts.join(copies, "id", "left_semi").select(
+        "id", "text", F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end"))).alias("spans"))
+    return candidates.join(spans, "id").select("id", "text", "spans").unionByName(whole)
 
 
 def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every text without its repeated strings: ``n_bytes``, ``n_removed``, ``n_spans``
-    (runs of removed bytes), ``kept`` (the remaining bytes) and their SHA-256.
+    """``n_bytes`` of every text, and after its repeated strings are cut out: ``n_removed``
+    bytes, ``n_spans`` (runs of removed bytes) and ``kept_sha256`` of what remains.
 
     One row per input row. A null text counts as empty.
     """
-    spans = repeated_spans(docs, id_column, text_column).groupBy("id").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"))
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-
-    def row(text: str | None, spans: list | None) -> tuple:
-        data = (text or "").encode()
-        kept, end, removed, count = [], 0, 0, 0
-        for span in sorted((s["start"], min(s["end"], len(data))) for s in spans or ()):
-            if span[0] > end or not count:
-                kept.append(data[end:span[0]])
-                count += 1
-                end = span[0]
-            removed += max(0, span[1] - end)
-            end = max(end, span[1])
-        kept = b"".join([*kept, data[end:]])
-        return len(data), removed, count, hashlib.sha256(kept).hexdigest(), kept
+    def row(text: str, spans: list) -> tuple:
+        data, kept, end, removed, count = text.encode(), [], -1, 0, 0
+        for start, stop in sorted((s["start"], min(s["end"], len(data))) for s in spans):
+            if start > end:
+                kept.append(data[max(end, 0):start])
+                count, end = count + 1, start
+            removed, end = removed + max(0, stop - end), max(end, stop)
+        return removed, count, hashlib.sha256(b"".join([*kept, data[end:]])).hexdigest()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in pieces(batch.column(1)):
                 part = batch.slice(low, high - low)
-                columns = zip(*map(row, part.column(1).to_pylist(), part.column(2).to_pylist()), strict=True)
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+                removed, count, digest = zip(*map(row, part.column(1).to_pylist(), part.column(2).to_pylist()), strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                    names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                    [part.column(0), pa.array(removed, pa.int64()), pa.array(count, pa.int64()), pa.array(digest)],
+                    names=["id", "n_removed", "n_spans", "cut_sha256"])
 
-    return texts.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(cut, schema) \
-        .withColumnRenamed("id", id_column)
+    changed = repeated_spans(docs, id_column, text_column).mapInArrow(
+        cut, "id long, n_removed long, n_spans long, cut_sha256 string")
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    whole = docs.select(F.col(id_column), F.octet_length(text).cast("long").alias("n_bytes"),
+                        F.sha2(text.cast("binary"), 256).alias("whole_sha256"))
+    none = F.lit(0).cast("long")
+    return whole.join(changed, whole[id_column] == changed["id"], "left").select(
+        id_column, "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
+        F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
-    return cut_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
+    return cut_repeats(read_table(spark, tables_dir, "documents"))
