@@ -2,7 +2,7 @@
 
 A suffix is indexed only where its first bytes have the smallest hash of their
 surroundings, so two texts that share a string of ``LENGTH`` bytes share an indexed
-suffix inside it, and a sixteenth of the positions are enough.
+suffix inside it, and a twelfth of the positions are enough.
 
 Every batch of texts becomes a suffix array: its indexed suffixes in the order of
 their hashed beginnings. The arrays are dealt out by hash range. A task scans each
@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.texts import mix, pieces, span_hasher, text_bytes
+from paddock.llm.texts import mix, pieces, span_hasher, store, text_bytes
 from paddock.session import new_run_dir
 from paddock.sources.readers import read_table
 
-LENGTH, BEGINNING = 50, 20
+LENGTH, BEGINNING = 50, 28
 #: Positions of a string of LENGTH bytes at which a beginning fits into it.
 _FITS = LENGTH - BEGINNING + 1
 #: Bits kept of a beginning's hash; two beginnings with one hash only cost a comparison.
@@ -194,40 +194,118 @@ def _surroundings(candidates: DataFrame) -> DataFrame:
     return candidates.select("id", "text", "hashes").mapInArrow(compare, schema)
 
 
-def _strings(candidates: DataFrame) -> DataFrame:
-    """``id``, ``start`` and hash of every string of LENGTH bytes around the ``places`` of a text."""
+def _repeated_strings(candidates: DataFrame) -> DataFrame:
+    """``id`` and ``spans`` of the strings of LENGTH bytes around the ``places`` of a
+    text that also stand around the places of a text with a smaller id.
+
+    As with suffixes, hashes travel as sorted packed arrays dealt out by hash range. Of the
+    texts of a batch with the same string only the first one goes there; the others
+    are known to repeat it. So a very common string is a small entry too.
+    """
+    ranges = 4 * int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def strings(texts: pa.Array, places: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        data, starts = text_bytes(texts)
+        owner = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+        low = np.maximum(starts[owner] + places.flatten().to_numpy(), starts[owner])
+        high = np.minimum(starts[owner] + places.flatten().to_numpy() + _FITS, starts[owner + 1] - LENGTH)
+        steps = np.bincount(low, minlength=len(data)) - np.bincount(high, minlength=len(data))
+        at = np.flatnonzero(np.cumsum(steps))
+        owner = np.searchsorted(starts, at, side="right") - 1
+        return span_hasher(data)(at, at + LENGTH), owner, at - starts[owner]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for low, high in pieces(batch.column(1)):
-                data, starts = text_bytes(batch.column(1).slice(low, high - low))
-                places = batch.column(2).slice(low, high - low)
-                owner = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
-                at = (starts[owner] + places.flatten().to_numpy())[:, None] + np.arange(_FITS)
-                inside = (at >= starts[owner][:, None]) & (at + LENGTH < starts[owner + 1][:, None])
-                owner, at = np.broadcast_to(owner[:, None], at.shape)[inside], at[inside]
-                at, once = np.unique(at, return_index=True)
-                owner = owner[once]
+                part = batch.slice(low, high - low)
+                hashes, owner, start = strings(part.column(1), part.column(2))
+                found.append(((hashes >> np.uint64(1)).view(np.int64), part.column(0).to_numpy()[owner], start))
+            if not found:
+                continue
+            hashes, ids, start = (np.concatenate(c) for c in zip(*found, strict=True))
+            later, order = _later(hashes, ids)
+            hashes, ids, start = hashes[order], ids[order], start[order]
+            rows = []
+            for known in (False, True):
+                h, i, s = (c[later == known] for c in (hashes, ids, start))
+                edges = np.searchsorted((h >> 31) * ranges >> 32, np.arange(ranges + 1))
+                rows += [(p, _pack(h[a:b]) if not known else None, _pack(i[a:b]), _pack(s[a:b]))
+                         for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
+            if rows:
+                part, packed, owners, begins = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(batch.column(0).slice(low, high - low).to_numpy()[owner]),
-                     pa.array((at - starts[owner]).astype(np.int32)),
-                     pa.array(span_hasher(data)(at, at + LENGTH).view(np.int64))], names=["id", "start", "string"])
+                    [pa.array(part, pa.int32()), *(pa.array(c, pa.binary()) for c in (packed, owners, begins))],
+                    names=["part", "hashes", "ids", "starts"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, open_ = [], []
+        for batch in batches:
+            for _, hashes, ids, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if hashes is None:
+                    known.append((_unpack(ids), _unpack(start)))
+                else:
+                    open_.append((_unpack(hashes), _unpack(ids), _unpack(start)))
+        if open_:
+            hashes, ids, start = (np.concatenate(c) for c in zip(*open_, strict=True))
+            later, order = _later(hashes, ids)
+            known.append((ids[order][later], start[order][later]))
+        if known:
+            ids, start = (np.concatenate(c) for c in zip(*known, strict=True))
+            order = np.lexsort((start, ids))
+            ids, start = ids[order], start[order]
+            edges = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1, append=ids[-1:] + 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[edges[:-1]]),
+                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array((start << 32) + start + LENGTH))],
+                names=["id", "spans"])
+
+    packed = candidates.select("id", "text", "places").mapInArrow(
+        cut, "part int, hashes binary, ids binary, starts binary")
+    return packed.repartition("part").mapInArrow(compare, "id long, spans array<long>")
+
+
+def _later(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by hash and id, and which entries in it follow a smaller id with the same hash."""
+    order = np.lexsort((ids, hashes))
+    if not len(order):
+        return np.zeros(0, bool), order
+    firsts = np.flatnonzero(np.diff(hashes[order], prepend=-1))
+    least = np.repeat(ids[order][firsts], np.diff(firsts, append=len(order)))
+    return ids[order] > least, order
+
+
+def _joined_spans(spans: DataFrame) -> DataFrame:
+    """Overlapping and touching spans of each ``id`` joined; a span is start * 2**32 + end."""
+    schema = "id long, spans array<struct<start: int, end: int>>"
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for parts in batch.column(1):
+                both = np.sort(parts.values.flatten().to_numpy())
+                start, end = both >> 32, np.maximum.accumulate(both & 0xFFFFFFFF)
+                new = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
+                rows.append([{"start": a, "end": b} for a, b in zip(
+                    start[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist(), strict=True)])
+            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], names=["id", "spans"])
 
-    return candidates.select("id", "text", "places").mapInArrow(cut, "id long, start int, string long")
+    return spans.groupBy("id").agg(F.collect_list("spans").alias("spans")).mapInArrow(join, schema)
 
 
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id``, ``text`` and ``spans`` (byte ``start`` and ``end``, possibly overlapping) of the
-    texts with strings of ``LENGTH`` bytes that also occur in a text with a smaller id.
+    """``id``, ``text`` and ``spans`` (byte ``start`` and ``end``) of the texts with strings
+    of ``LENGTH`` bytes that also occur in a text with a smaller id.
 
     Ids are integers and name one text each; rows with a null id, and null and short
-    texts, have no spans. Strings are told apart by 64-bit hashes.
+    texts, have no spans. Strings are told apart by 63-bit hashes.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "repeats")
 
     def stored(name: str, table: DataFrame) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return store(table, f"{folder}/{name}")
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")) \
         .where(F.col("id").isNotNull() & (F.octet_length("text") >= LENGTH))
@@ -240,17 +318,18 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     candidates = stored("candidates", texts.join(shared, "id"))
     around = stored("around", _surroundings(candidates))
     # Equal surroundings in an earlier text settle all strings around a suffix at once.
-    kinds = stored("kinds", around.groupBy("beginning", "around").agg(F.min(F.struct("id", "place")).alias("first")))
-    settled = around.join(kinds, ["beginning", "around"]).where("id > first.id").select(
-        "id", F.greatest("place", F.lit(0)).alias("start"), (F.col("place") + 2 * LENGTH - BEGINNING).alias("end"))
+    kinds = around.groupBy("beginning", "around").agg(F.min("id").alias("first"))
+    judged = stored("judged", around.join(kinds, ["beginning", "around"]).select(
+        "id", "place", F.when(F.col("id") == F.col("first"), F.col("beginning")).alias("beginning")))
+    start, end = F.greatest("place", F.lit(0)).cast("long"), F.col("place") + 2 * LENGTH - BEGINNING
+    settled = judged.where("beginning IS NULL").groupBy("id").agg(
+        F.collect_list(F.shiftleft(start, 32) + end).alias("spans"))
     # Where surroundings differ, their strings are compared one by one.
-    several = kinds.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
-    places = kinds.join(several, "beginning").groupBy("first.id").agg(F.collect_list("first.place").alias("places"))
-    strings = stored("strings", _strings(candidates.join(places, "id")))
-    earliest = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    single = strings.join(earliest, "string").where("id > first").select(
-        "id", "start", (F.col("start") + LENGTH).alias("end"))
-    spans = settled.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    several = around.groupBy("beginning").agg(
+        F.min("around").alias("least"), F.max("around").alias("most")).where("least < most").select("beginning")
+    places = judged.join(several, "beginning").groupBy("id").agg(F.collect_list("place").alias("places"))
+    single = stored("single", _repeated_strings(candidates.join(places, "id")))
+    spans = stored("spans", _joined_spans(settled.unionByName(single)))
     whole = texts.join(copies, "id", "left_semi").select(
         "id", "text", F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end"))).alias("spans"))
     return candidates.join(spans, "id").select("id", "text", "spans").unionByName(whole)

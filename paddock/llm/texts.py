@@ -53,6 +53,22 @@ def map_texts(docs: DataFrame, fields: list[T.StructField],
     return docs.select(id_column, text_column).mapInArrow(run, schema)
 
 
+def store(table: DataFrame, path: str) -> DataFrame:
+    """Write a table between two steps of a job and read it back.
+
+    The shuffle files of the step are removed with its end, not at some later garbage
+    collection: nothing needs them once the table stands in the shared folder.
+    """
+    spark, setting = table.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        table.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(path)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, a newline after each, and the start of each
     text plus the end of the last. A null text is empty."""

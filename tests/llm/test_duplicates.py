@@ -37,7 +37,8 @@ def test_classes_match_all_pairs(spark):
 def test_repeats_match_a_plain_search(spark):
     base = [sentence(i, 40) for i in range(6)]
     texts = [*ODD, *base, base[0], base[1][7:90] + " new end " + base[2][30:], "é" + base[3][:49], base[3][:50] + "x",
-             "line " * 30, sentence(9, 5) + base[4] + base[4], "x" * 300, "yx" + "x" * 200]
+             "line " * 30, sentence(9, 5) + base[4] + base[4], "x" * 300, "yx" + "x" * 200,
+             2 * f"some words before it all {base[5][20:80]} and others after that, "]
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
