@@ -202,7 +202,7 @@ def _repeated_strings(candidates: DataFrame) -> DataFrame:
     texts of a batch with the same string only the first one goes there; the others
     are known to repeat it. So a very common string is a small entry too.
     """
-    ranges = 4 * int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def strings(texts: pa.Array, places: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, starts = text_bytes(texts)
@@ -227,11 +227,12 @@ def _repeated_strings(candidates: DataFrame) -> DataFrame:
             later, order = _later(hashes, ids)
             hashes, ids, start = hashes[order], ids[order], start[order]
             rows = []
-            for known in (False, True):
-                h, i, s = (c[later == known] for c in (hashes, ids, start))
-                edges = np.searchsorted((h >> 31) * ranges >> 32, np.arange(ranges + 1))
-                rows += [(p, _pack(h[a:b]) if not known else None, _pack(i[a:b]), _pack(s[a:b]))
-                         for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
+            if later.any():
+                rows.append((int(hashes[later][0] % ranges), None, _pack(ids[later]), _pack(start[later])))
+            hashes, ids, start = (c[~later] for c in (hashes, ids, start))
+            edges = np.searchsorted((hashes >> 31) * ranges >> 32, np.arange(ranges + 1))
+            rows += [(p, _pack(hashes[a:b]), _pack(ids[a:b]), _pack(start[a:b]))
+                     for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
             if rows:
                 part, packed, owners, begins = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
@@ -318,15 +319,14 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     candidates = stored("candidates", texts.join(shared, "id"))
     around = stored("around", _surroundings(candidates))
     # Equal surroundings in an earlier text settle all strings around a suffix at once.
-    kinds = around.groupBy("beginning", "around").agg(F.min("id").alias("first"))
+    kinds = stored("kinds", around.groupBy("beginning", "around").agg(F.min("id").alias("first")))
     judged = stored("judged", around.join(kinds, ["beginning", "around"]).select(
         "id", "place", F.when(F.col("id") == F.col("first"), F.col("beginning")).alias("beginning")))
     start, end = F.greatest("place", F.lit(0)).cast("long"), F.col("place") + 2 * LENGTH - BEGINNING
     settled = judged.where("beginning IS NULL").groupBy("id").agg(
         F.collect_list(F.shiftleft(start, 32) + end).alias("spans"))
     # Where surroundings differ, their strings are compared one by one.
-    several = around.groupBy("beginning").agg(
-        F.min("around").alias("least"), F.max("around").alias("most")).where("least < most").select("beginning")
+    several = kinds.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
     places = judged.join(several, "beginning").groupBy("id").agg(F.collect_list("place").alias("places"))
     single = stored("single", _repeated_strings(candidates.join(places, "id")))
     spans = stored("spans", _joined_spans(settled.unionByName(single)))
