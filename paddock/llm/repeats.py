@@ -312,7 +312,8 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .where(F.col("id").isNotNull() & (F.octet_length("text") >= LENGTH))
     # A copy of an earlier text goes as a whole, whatever it holds.
     digests = texts.select("id", F.md5(F.col("text").cast("binary")).alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = stored("firsts", digests.groupBy("digest").agg(
+        F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     copies = stored("copies", digests.join(firsts, "digest").where("id > first").select("id"))
     shared = shared_suffixes(texts).join(copies, "id", "left_anti").groupBy("id").agg(
         F.collect_list("hashes").alias("hashes"))
