@@ -3,6 +3,7 @@
     python -m paddock full-refresh BRONZE ROOT [--source S] [--circuits-delivery D]
     python -m paddock ingest NAME INPUT OUTPUT [--source S] [--file-date D]
     python -m paddock load-deliveries NAME BRONZE TARGET
+    python -m paddock gold {race-results,driver-standings,constructor-standings} ROOT
 
 ``spark-submit`` works the same way with ``paddock/__main__.py`` as the
 application. The session comes from the submit settings; ``spark.checkpoint.dir``
@@ -44,6 +45,10 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("name", choices=sorted(KEYED))
     load.add_argument("bronze")
     load.add_argument("target")
+    step = sub.add_parser("gold", help="one gold table from the tables already stored")
+    step.add_argument("step", choices=["race-results", "driver-standings", "constructor-standings"])
+    step.add_argument("root")
+    step.add_argument("--database", default="championship")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"paddock-{args.command}")
@@ -51,6 +56,13 @@ def main(argv: list[str] | None = None) -> None:
         layers = pipeline.Layers(args.root.rstrip("/"), database=args.database)
         pipeline.full_refresh(spark, args.bronze.rstrip("/"), layers, args.source,
                               args.circuits_delivery).show(truncate=False)
+    elif args.command == "gold":
+        layers = pipeline.Layers(args.root.rstrip("/"), database=args.database)
+        if args.step == "race-results":
+            df = pipeline.write_race_results(spark, layers)
+        else:
+            df = pipeline.write_standings(spark, layers, args.step.split("-")[0])
+        print(f"{args.step}: {df.count()} rows")
     elif args.command == "ingest":
         if args.name == "circuits":
             df = ingest_circuits(spark, args.input, args.output, args.source,

@@ -9,9 +9,10 @@ A keyed table lives in one folder:
 The current table is, per key, the row of the greatest ``file_date`` among the
 newest base and the deltas since: a merge by key, resolved by Spark as one
 shuffle on the key. Applying a delivery writes only that delivery's partition,
-so the cost of a load grows with the delivery, not with the table; pending
-deliveries are written in one job, each into its own partition, and then
-recorded in date order. Re-applying a delivery replaces its own partition with
+so the cost of a load grows with the delivery, not with the table. Pending
+deliveries are applied one at a time in date order, each recorded once it is
+written, and the table is stored merged after every few of them, so that reads
+don't visit all old deliveries. Re-applying a delivery replaces its own partition with
 the same rows. A restart applies every delivery that isn't recorded, so an
 interruption at any point converges to the same table, and a delivery that arrives
 after later-dated ones, or after a compaction, is merged like any other.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from paddock.operators.latest import latest_rows
+from paddock.plans.gold import build_race_results, driver_standings
 from paddock.plans.ingest import SPECS, DatasetSpec, read_raw
 from paddock.sources.readers import dated_delivery_path, path_exists
 
@@ -105,31 +107,42 @@ def _delivery_rows(spark: SparkSession, table: KeyedTable, bronze_root: str,
 
 
 def apply_deliveries(spark: SparkSession, table: KeyedTable, bronze_root: str,
-                     deliveries: list[str] | None = None, per_job: int | None = None) -> list[str]:
+                     deliveries: list[str] | None = None, per_job: int = 1, merge_after: int = 25) -> list[str]:
     """Apply deliveries in date order; returns the ones applied by this call.
 
     Without ``deliveries``, every available delivery that isn't recorded is
     applied, whatever its date. Named deliveries are (re)applied even if already recorded.
-    ``per_job`` bounds how many deliveries one Spark job writes (all by default);
-    each chunk is recorded in the log only after its data is written.
+    ``per_job`` is how many deliveries one Spark job writes, for loading a long history;
+    they are recorded in the log only after their data is written. With ``merge_after``
+    or more deliveries since the table was last stored merged, it is stored so again.
     """
     if deliveries is None:
         done = set(completed_deliveries(spark, table.log))
         deliveries = [d for d in available_deliveries(spark, bronze_root) if d not in done]
     deliveries = sorted(deliveries)
-    step = per_job or max(len(deliveries), 1)
-    generation = F.lit(_latest_base(spark, table)).alias("generation")
-    for start in range(0, len(deliveries), step):
-        chunk = deliveries[start:start + step]
+    base = _latest_base(spark, table)
+    generation = F.lit(base).alias("generation")
+    for start in range(0, len(deliveries), per_job):
+        chunk = deliveries[start:start + per_job]
         rows = _delivery_rows(spark, table, bronze_root, chunk)
         # Rebalanced, not repartitioned, on the delivery: a large delivery (the
         # first one carries all earlier history) is split across several tasks.
         (rows.select("*", generation).hint("rebalance", "file_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("generation", "file_date").parquet(table.deltas))
         _record(spark, table.log, chunk)
+    if deliveries and _open_deliveries(spark, table, base) >= merge_after:
+        compact(spark, table)
     return deliveries
 
 
+def _open_deliveries(spark: SparkSession, table: KeyedTable, base: int) -> int:
+    """Deliveries written since base ``base``, counted from file paths."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table.deltas)
+    parts = files.select(F.regexp_extract("path", r"/generation=(\d+)/", 1).cast("int").alias("g"),
+                         F.regexp_extract("path", r"/file_date=([^/]+)/", 1).alias("d"))
+    return parts.where(F.col("g") >= base).distinct().count()
+
+
 def _latest_base(spark: SparkSession, table: KeyedTable) -> int:
     """Generation of the newest base; 0 without one."""
     if not path_exists(spark, f"{table.root}/base"):
@@ -178,44 +191,72 @@ def refresh_standings(spark: SparkSession, results: KeyedTable, standings_path:
                       races: DataFrame, circuits: DataFrame, drivers: DataFrame,
                       constructors: DataFrame, bronze_root: str,
                       deliveries: list[str] | None = None) -> list[int | None]:
-    """Apply pending results deliveries (or the named ones), then rewrite gold
-    driver standings for the seasons those deliveries touch only; returns the
+    """Apply pending results deliveries (or the named ones) one at a time, rewriting after
+    each the gold driver standings of the seasons whose results it changed; returns the
     rewritten seasons.
 
-    Seasons are found from the races of the delivered rows and of the rows they
-    replace. Standings are stored partitioned by season, and only the touched
-    season partitions are overwritten; a season that lost its last result becomes
-    empty. The standings have a log of their own, so a stop after the results were
-    loaded leaves their seasons due for the next call.
+    Standings are stored partitioned by season, and only changed seasons are
+    overwritten; a season that lost its last result becomes empty. The standings have
+    a log of their own, so a stop after results were loaded leaves their seasons due
+    for the next call.
     """
-    from paddock.plans.gold import build_race_results, driver_standings
-
     log = f"{standings_path.rstrip('/')}_log"
-    applied = apply_deliveries(spark, results, bronze_root, deliveries)
-    shown = set(completed_deliveries(spark, log))
-    due = sorted({*applied, *(d for d in completed_deliveries(spark, results.log) if d not in shown)})
-    if not due:
-        return []
+    loaded, shown = completed_deliveries(spark, results.log), set(completed_deliveries(spark, log))
+    if deliveries is None:
+        deliveries = [d for d in available_deliveries(spark, bronze_root) if d not in set(loaded)]
+    rewritten: set[int | None] = set()
+
+    def show(due: list[str]) -> None:
+        found = _changed_seasons(spark, results, due, races, again=bool(shown & set(due)))
+        _write_seasons(spark, results, standings_path, found, races, circuits, drivers, constructors)
+        _record(spark, log, due)
+        rewritten.update(found)
+
+    left_over = [d for d in loaded if d not in shown]
+    if left_over:
+        show(left_over)
+    for delivery in sorted(deliveries):
+        apply_deliveries(spark, results, bronze_root, [delivery])
+        show([delivery])
+    return list(rewritten)
+
+
+def _changed_seasons(spark: SparkSession, results: KeyedTable, due: list[str], races: DataFrame,
+                     again: bool) -> list[int | None]:
+    """Seasons of results that differ with and without the ``due`` deliveries, before and
+    after the change. For deliveries applied ``again`` every result they hold counts."""
     versions = _versions(spark, results)
-    delivered = versions.where(F.col("file_date").isin(due)).select("result_id").distinct()
-    # Every stored version of a delivered result: a correction may move it between races.
-    touched_races = versions.join(delivered, "result_id").select("race_id").distinct()
-    found = [r.race_year for r in touched_races.join(races, "race_id").select("race_year")
-             .distinct().collect()]
-    if found:
-        # Races without a season form their own (NULL) season partition.
-        in_scope = F.col("race_year").isin([y for y in found if y is not None])
-        if None in found:
-            in_scope = F.coalesce(in_scope, F.lit(True))
-        rr = build_race_results(current(spark, results), races.where(in_scope), circuits, drivers,
-                                constructors, created_at=F.lit(None).cast("timestamp"))
-        table = driver_standings(rr)
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("race_year").parquet(standings_path))
-        filled = {r.race_year for r in rr.select("race_year").distinct().collect()}
-        nothing = spark.createDataFrame([], table.drop("race_year").schema)
-        for year in set(found) - filled:
-            folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
-            nothing.write.mode("overwrite").parquet(f"{standings_path}/race_year={folder}")
-    _record(spark, log, due)
-    return found
+    is_due = F.col("file_date").isin(due)
+    delivered = versions.where(is_due).select("result_id").distinct()
+    # NULL ids are one key of the table, as in its merge.
+    touched = versions.alias("v").join(delivered.alias("d"), F.expr("v.result_id <=> d.result_id"), "left_semi")
+    if not again:
+        values = F.struct(*[c for c in versions.columns if c not in ("file_date", "generation")])
+        order = F.struct("file_date", "generation")
+        states = touched.groupBy("result_id").agg(
+            F.max_by(values, order).alias("now"), F.max_by(F.when(~is_due, values), F.when(~is_due, order)).alias("was"))
+        changed = states.where(~F.col("now").eqNullSafe(F.col("was")))
+        touched = changed.select(F.explode(F.array("now.race_id", "was.race_id")).alias("race_id"))
+    return [r.race_year for r in touched.select("race_id").distinct().join(races, "race_id")
+            .select("race_year").distinct().collect()]
+
+
+def _write_seasons(spark: SparkSession, results: KeyedTable, standings_path: str, seasons: list[int | None],
+                   races: DataFrame, circuits: DataFrame, drivers: DataFrame, constructors: DataFrame) -> None:
+    """Replace the stored standings of ``seasons`` by those of the current results."""
+    if not seasons:
+        return
+    # Races without a season form their own (NULL) season partition.
+    in_scope = F.col("race_year").isin([y for y in seasons if y is not None])
+    if None in seasons:
+        in_scope = F.coalesce(in_scope, F.lit(True))
+    rr = build_race_results(current(spark, results), races.where(in_scope), circuits, drivers,
+                            constructors, created_at=F.lit(None).cast("timestamp"))
+    table = driver_standings(rr)
+    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("race_year").parquet(standings_path))
+    filled = {r.race_year for r in rr.select("race_year").distinct().collect()}
+    nothing = spark.createDataFrame([], table.drop("race_year").schema)
+    for year in set(seasons) - filled:
+        folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+        nothing.write.mode("overwrite").parquet(f"{standings_path}/race_year={folder}")

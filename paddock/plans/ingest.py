@@ -119,12 +119,11 @@ def ingestion_time(at: str | None = None) -> Column:
 def read_raw(spark: SparkSession, spec: DatasetSpec, path: str | list[str]) -> DataFrame:
     """Read a raw source as delivered (one folder or several), adding ``_delivery``
     from each file's dated folder."""
-    reader = spark.read.schema(spec.schema).option("recursiveFileLookup", True)
     if spec.file_format == "csv":
-        df = reader.option("header", spec.header).csv(path)
+        read = readers.read_csv_header if spec.header else readers.read_csv_folder
     else:
-        df = reader.option("multiLine", spec.multi_line).json(path)
-    return df.withColumn("_delivery", readers.delivery_date_of_file())
+        read = readers.read_json_multiline if spec.multi_line else readers.read_json_lines
+    return read(spark, path, spec.schema).withColumn("_delivery", readers.delivery_date_of_file())
 
 
 def to_silver(spec: DatasetSpec, raw: DataFrame, source: str = "", file_date: str | None = None,

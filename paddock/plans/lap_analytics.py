@@ -194,14 +194,15 @@ def team_pit_stop_season(pit_stops: DataFrame, results: DataFrame, races: DataFr
 
 def pit_stop_position_effect(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
     """Position the lap before and the lap after each stop, and the change."""
-    stops = current_stops(pit_stops)
+    # Each stop asks for two laps, so one pass over the laps answers both.
+    asked = current_stops(pit_stops).select(*ENTRY, "stop", F.col("lap").alias("pit_lap"),
+                                            F.explode(F.array(F.lit(-1), F.lit(1))).alias("side"))
+    asked = asked.withColumn("lap", F.col("pit_lap") + F.col("side"))
     laps = current_laps(lap_times).select(*ENTRY, "lap", "position")
-    before = laps.select(*ENTRY, (F.col("lap") + 1).alias("lap"),
-                         F.col("position").alias("position_before"))
-    after = laps.select(*ENTRY, (F.col("lap") - 1).alias("lap"),
-                        F.col("position").alias("position_after"))
-    keys = [*ENTRY, "lap"]
-    out = stops.join(before, keys, "left").join(after, keys, "left")
+    out = asked.join(laps, [*ENTRY, "lap"], "left").groupBy(*ENTRY, "stop").agg(
+        F.max("pit_lap").alias("lap"),
+        F.max(F.when(F.col("side") == -1, F.col("position"))).alias("position_before"),
+        F.max(F.when(F.col("side") == 1, F.col("position"))).alias("position_after"))
     return out.select(*_ids("stop", "lap", "position_before", "position_after"),
                       (F.col("position_before") - F.col("position_after")).alias("change"))
 
@@ -227,6 +228,26 @@ def stint_summary(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     ).select(*_ids("stint", "first_lap", "last_lap", "laps", "mean_ms"))
 
 
+def on_track_passes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Who passed whom on every lap, without places that changed hands in the pits.
+
+    A pass needs both drivers' positions on the lap and the one before, and no stop of
+    either on those laps. Pairs meet only within one lap of one race, whose field is
+    small, and only passes leave the join.
+    """
+    laps = current_laps(lap_times).where(F.col("position").isNotNull() & F.col("driverId").isNotNull())
+    w = Window.partitionBy(*ENTRY).orderBy("lap")
+    moves = laps.select(*ENTRY, "lap", "position", F.lag("lap").over(w).alias("last"),
+                        F.lag("position").over(w).alias("was")).where(F.col("last") == F.col("lap") - 1)
+    pitted = (current_stops(pit_stops).where(F.col("lap").isNotNull())
+              .select(*ENTRY, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap")).distinct())
+    racing = moves.join(pitted, [*ENTRY, "lap"], "left_anti").select("raceId", "lap", "driverId", "position", "was")
+    a, b = racing.alias("a"), racing.alias("b")
+    passed = a.join(b, F.expr("a.raceId = b.raceId AND a.lap = b.lap AND a.was > b.was AND a.position < b.position"))
+    return passed.select(F.col("a.raceId").alias("race_id"), "a.lap", F.col("a.driverId").alias("passing_driver_id"),
+                         F.col("b.driverId").alias("passed_driver_id"), "a.position")
+
+
 # -- qualifying ----------------------------------------------------------------
 
 def _session_times(qualifying: DataFrame) -> DataFrame:
@@ -235,6 +256,22 @@ def _session_times(qualifying: DataFrame) -> DataFrame:
     return q.withColumn("best_ms", F.least("q1_ms", "q2_ms", "q3_ms"))
 
 
+def qualifying_session_progression(qualifying: DataFrame) -> DataFrame:
+    """One row per entry and knock-out session reached: time, rank and whether it advanced.
+
+    An entry reaches a session if it has a time in it or in a later one; all reach the first.
+    """
+    entries = _session_times(qualifying).where(F.col("raceId").isNotNull())
+    reached = F.when(F.col("q3_ms").isNotNull(), 3).when(F.col("q2_ms").isNotNull(), 2).otherwise(1)
+    rows = entries.withColumn("reached", reached).select(
+        "qualifyId", *ENTRY, "reached", F.posexplode(F.array("q1_ms", "q2_ms", "q3_ms")).alias("at", "time_ms"))
+    rows = rows.withColumn("session", F.col("at") + 1).where(F.col("session") <= F.col("reached"))
+    rank = F.rank().over(Window.partitionBy("raceId", "session").orderBy(F.col("time_ms").asc_nulls_last()))
+    return rows.select(F.col("qualifyId").alias("qualify_id"), *_ids("session", F.col("time_ms").cast("int").alias("time_ms")),
+                       F.when(F.col("time_ms").isNotNull(), rank).alias("session_rank"),
+                       (F.col("session") < F.col("reached")).alias("advanced"))
+
+
 def qualifying_best_time(qualifying: DataFrame) -> DataFrame:
     """Session times in milliseconds and the best of them per qualifying entry.
 
@@ -331,6 +368,8 @@ def race_time_reconciliation(results: DataFrame, lap_times: DataFrame) -> DataFr
 
 
 
+on_track_passes_job = job(on_track_passes, "lap_times", "pit_stops")
+qualifying_session_progression_job = job(qualifying_session_progression, "qualifying")
 fastest_lap_per_race_job = job(fastest_lap_per_race, "lap_times")
 driver_best_lap_per_race_job = job(driver_best_lap_per_race, "lap_times")
 lap_time_stats_per_entry_job = job(lap_time_stats_per_entry, "lap_times")

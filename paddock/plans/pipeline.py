@@ -84,6 +84,12 @@ def run_concurrently(fn, items) -> list:
         return list(pool.map(fn, items))
 
 
+def read_race_results(spark: SparkSession, layers: Layers) -> DataFrame:
+    """The stored gold race results, read by path, so a later session finds them too."""
+    empty = [spark.createDataFrame([], silver_schema(spark, SPECS[name])) for name in GOLD_INPUTS]
+    return read_back(spark, layers.gold("race_results"), gold.build_race_results(*empty).schema)
+
+
 def write_race_results(spark: SparkSession, layers: Layers) -> DataFrame:
     """Build gold race results from the five silver tables and replace the catalog
     table, stored partitioned by season. Returns the table as stored."""
@@ -97,7 +103,8 @@ def write_race_results(spark: SparkSession, layers: Layers) -> DataFrame:
 def write_standings(spark: SparkSession, layers: Layers, kind: str) -> DataFrame:
     """Rank ``driver`` or ``constructor`` standings for all seasons from gold race
     results and replace their own catalog table."""
-    rr = spark.table(layers.table("race_results"))
+    rr = read_race_results(spark, layers)
+    ensure_database(spark, layers.database, f"{layers.root}/gold")
     build = gold.driver_standings if kind == "driver" else gold.constructor_standings
     name = f"{kind}_standings"
     table = build(rr)
@@ -112,6 +119,24 @@ def both_standings(spark: SparkSession, layers: Layers) -> tuple[DataFrame, Data
     return drivers, teams
 
 
+def rebuild_gold(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Replace all gold tables from the stored silver tables, without raw files.
+
+    Returns per gold table and season the number of rows, points and wins, in which the
+    three tables agree.
+    """
+    write_race_results(spark, layers)
+    drivers, teams = both_standings(spark, layers)
+    won = F.count_if(F.col("position") == 1)
+    tables = [("gold_race_results", read_race_results(spark, layers), F.sum("points"), won),
+              ("gold_driver_standings", drivers, F.sum("total_points"), F.sum("wins")),
+              ("gold_constructor_standings", teams, F.sum("total_points"), F.sum("wins"))]
+    parts = [df.groupBy("race_year").agg(F.count(F.lit(1)).alias("row_count"), points.alias("points"), wins.alias("wins"))
+             .select(F.lit(name).alias("table_name"), "race_year", "row_count", "points", "wins")
+             for name, df, points, wins in tables]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def full_refresh(spark: SparkSession, bronze_root: str, layers: Layers, source: str = "",
                  circuits_delivery: str = GOLD_CIRCUITS_DELIVERY) -> DataFrame:
     """Raw files to gold tables in one run.
@@ -161,6 +186,22 @@ def _gold_layers(spark: SparkSession, tables_dir: str, label: str) -> Layers:
     return layers
 
 
+def gold_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the silver tables, then rebuild all gold tables from them alone."""
+    layers = Layers.fresh(spark, "gold-rebuild")
+    silver_from_tables(spark, tables_dir, layers, GOLD_INPUTS)
+    return rebuild_gold(spark, layers)
+
+
+def _season_results(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
+    """Gold race results of one season, without storing any layer: a season's results and
+    ranks depend on its own races only."""
+    silver = {name: to_silver(SPECS[name], read_table(spark, tables_dir, name)) for name in GOLD_INPUTS}
+    silver["circuits"] = silver["circuits"].where(F.col("file_date") == GOLD_CIRCUITS_DELIVERY)
+    silver["races"] = silver["races"].where(F.col("race_year") == year)
+    return gold.build_race_results(*(silver[name] for name in GOLD_INPUTS))
+
+
 def race_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold race results: silver tables written, joined, stored as a catalog table."""
     layers = Layers.fresh(spark, "race-results")
@@ -186,10 +227,9 @@ def race_report_job(spark: SparkSession, tables_dir: str, year: int = 2020,
     Without ``race_name`` the season's first race (by date, then id) is reported,
     looked up from the races table.
     """
-    layers = _gold_layers(spark, tables_dir, "race-report")
     if race_name is None:
         race_name = first_race_name(read_table(spark, tables_dir, "races"), year)
-    return gold.race_report(spark.table(layers.table("race_results")), year, race_name or "")
+    return gold.race_report(_season_results(spark, tables_dir, year), year, race_name or "")
 
 
 def first_race_name(races: DataFrame, year: int) -> str | None:
@@ -201,18 +241,14 @@ def first_race_name(races: DataFrame, year: int) -> str | None:
 
 
 def driver_standings_season_job(spark: SparkSession, tables_dir: str, year: int = 2020) -> DataFrame:
-    """One season of the stored driver standings, all-season ranks unchanged."""
-    layers = _gold_layers(spark, tables_dir, "driver-season")
-    write_standings(spark, layers, "driver")
-    return gold.season(spark.table(layers.table("driver_standings")), year)
+    """One season of the driver standings, ranked as in the table of all seasons."""
+    return gold.driver_standings(_season_results(spark, tables_dir, year))
 
 
 def constructor_standings_season_job(spark: SparkSession, tables_dir: str,
                                      year: int = 2020) -> DataFrame:
-    """One season of the stored constructor standings."""
-    layers = _gold_layers(spark, tables_dir, "constructor-season")
-    write_standings(spark, layers, "constructor")
-    return gold.season(spark.table(layers.table("constructor_standings")), year)
+    """One season of the constructor standings."""
+    return gold.constructor_standings(_season_results(spark, tables_dir, year))
 
 
 def season_champions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

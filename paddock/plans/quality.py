@@ -91,17 +91,15 @@ def duplicate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """
     frames = []
     for table, keys in NATURAL_KEYS.items():
-        df = tables[table]
-        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("key").alias("kind"), "n")
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("row").alias("kind"), "n")
-        is_key = F.col("kind") == "key"
-        stats = per_key.unionByName(per_row).agg(
-            F.coalesce(F.sum(F.when(is_key, F.col("n"))), F.lit(0)).alias("total_rows"),
-            F.count_if(is_key).alias("distinct_keys"),
-            F.count_if(is_key & (F.col("n") > 1)).alias("repeated_keys"),
-            F.count_if(~is_key).alias("distinct_rows"))
+        # Rows meet by key once; whole rows are counted there and rolled up to their key.
+        df = tables[table].repartition(*keys)
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        per_key = per_row.groupBy(*keys).agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("versions"))
+        stats = per_key.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+            F.count(F.lit(1)).alias("distinct_keys"),
+            F.count_if(F.col("n") > 1).alias("repeated_keys"),
+            F.coalesce(F.sum("versions"), F.lit(0)).alias("distinct_rows"))
         frames.append(stats.select(
             F.lit(table).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
             F.col("total_rows").cast("long"), F.col("distinct_keys").cast("long"),

@@ -23,23 +23,24 @@ def delivery_date_of_file() -> Column:
     return F.when(found != "", found)
 
 
-def read_csv_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV with a header line; the header is skipped and columns bind by position."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+def read_csv_header(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """CSV files with a header line, at any depth; the header is skipped and columns bind
+    by position."""
+    return spark.read.schema(schema).option("header", True).option("recursiveFileLookup", True).csv(path)
 
 
-def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_folder(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Every headerless CSV file below ``path`` (any depth) as one table."""
     return (spark.read.schema(schema).option("header", False)
             .option("recursiveFileLookup", True).csv(path))
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Line-delimited JSON; fields bind by exact name. ``schema`` may be DDL text."""
     return spark.read.schema(schema).option("recursiveFileLookup", True).json(path)
 
 
-def read_json_multiline(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_json_multiline(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Multi-line JSON files; a top-level array yields one row per element.
 
     A whole file is one parse unit, so parallelism comes from the number of files.

@@ -12,23 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans.ingest import SPECS
-from paddock.streaming.keyed import delivery_stream, keyed_state, run_keyed_aggregation
+from paddock.streaming.keyed import delivery_stream, keyed_state, run_first_arrivals, run_keyed_aggregation
 
 LAP_KEY = ["raceId", "driverId", "lap"]
 
 
 def lap_times_first_arrival(spark: SparkSession, lap_root: str, work: str,
                             files_per_batch: int | None = None) -> DataFrame:
-    """Each lap once, with the values and date of its earliest delivery; later
-    copies, including re-deliveries weeks later, change nothing."""
+    """Each lap once, as it first arrived, with the date of that delivery; later
+    copies, including re-deliveries weeks later, are dropped."""
     stream = delivery_stream(spark, SPECS["lap_times"], lap_root, files_per_batch)
-    first = F.min_by(F.struct("position", "time", "milliseconds"), "file_date")
-    run_keyed_aggregation(stream, LAP_KEY, [first.alias("v"), F.min("file_date").alias("first_file_date")],
-                          f"{work}/sink", f"{work}/checkpoint")
-    state = keyed_state(spark, f"{work}/sink", LAP_KEY)
-    return state.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
-                        F.col("v.position").alias("position"), F.col("v.time").alias("time"),
-                        F.col("v.milliseconds").alias("milliseconds"), "first_file_date")
+    run_first_arrivals(stream, LAP_KEY, ["position", "time", "milliseconds"], f"{work}/sink", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/sink").select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "position", "time",
+        "milliseconds", F.col("file_date").alias("first_file_date"))
 
 
 def live_race_positions(spark: SparkSession, lap_root: str, work: str,
@@ -36,18 +33,19 @@ def live_race_positions(spark: SparkSession, lap_root: str, work: str,
     """Per race and driver: latest completed lap, position there, laps seen and
     elapsed time over distinct laps.
 
-    The stream keeps each lap's first-delivered row (so repeated laps count
-    once whatever order they arrive in); positions roll up that maintained lap
-    table, and the latest lap is a maximum, so a late lap never moves a driver
-    backwards.
+    The stream keeps each lap's row from its latest delivery, so a repeated lap counts
+    once and a corrected one replaces the earlier row; positions roll up that table,
+    and the latest lap is a maximum, so a late lap never moves a driver backwards.
     """
-    laps = lap_times_first_arrival(spark, lap_root, work, files_per_batch)
-    per_driver = laps.groupBy("race_id", "driver_id").agg(
+    stream = delivery_stream(spark, SPECS["lap_times"], lap_root, files_per_batch)
+    latest = F.max_by(F.struct("position", "milliseconds"), "file_date")
+    run_keyed_aggregation(stream, LAP_KEY, [latest.alias("v")], f"{work}/sink", f"{work}/checkpoint")
+    laps = keyed_state(spark, f"{work}/sink", LAP_KEY).select(*LAP_KEY, "v.*")
+    return laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
         F.max("lap").alias("last_lap"),
         F.max_by("position", "lap").alias("position"),
         F.count(F.lit(1)).alias("laps_seen"),
         F.sum(F.col("milliseconds").cast("long")).alias("elapsed_ms"))
-    return per_driver
 
 
 def pit_stop_lap_windows(spark: SparkSession, pit_root: str, work: str, width: int = 10,

@@ -9,7 +9,8 @@ depend on arrival order: e.g. "the row of the earliest delivery" is
 Each micro-batch's updated keys are written to ``<sink>/batch_id=<n>``,
 replacing that folder: a batch replayed after a failure rewrites the same rows,
 and the checkpoint makes a restarted query resume after the last committed
-batch. The current table is the newest batch's row per key.
+batch. The current table is the newest batch's row per key, or, for first
+arrivals, simply all rows: each key is written once.
 """
 
 from __future__ import annotations
@@ -54,6 +55,26 @@ def run_keyed_aggregation(stream: DataFrame, keys: list[str], aggregates: list[C
     return writer.trigger(processingTime=processing_time or "1 minute").start()
 
 
+def run_first_arrivals(stream: DataFrame, keys: list[str], values: list[str], sink: str, checkpoint: str):
+    """Write each key once, in the batch that first brings it, with the ``values`` of its
+    earliest delivery there; later copies write nothing. Processes everything present.
+
+    The time of a batch is fixed when it is planned and kept for its replays, so a key is
+    new exactly when the first and the last batch that saw it have the same time.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first") == F.col("_last")).select(*keys, "_row.*", "file_date")
+        new.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    arrivals = stream.withColumn("_at", F.current_timestamp()).groupBy(*keys).agg(
+        F.min_by(F.struct(*values), "file_date").alias("_row"), F.min("file_date").alias("file_date"),
+        F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    query = (arrivals.writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
+
+
 def keyed_state(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """The current per-key rows: each key's row from its latest batch."""
     rows = spark.read.parquet(sink)
