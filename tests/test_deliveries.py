@@ -42,7 +42,7 @@ def test_late_deliveries_are_merged_before_and_after_compaction(spark, scratch):
 @pytest.fixture()
 def masters(spark):
     races = spark.createDataFrame(
-        [(1, 2001, "A", 1), (2, 2002, "B", 1)], "race_id long, race_year int, name string, circuit_id long").selectExpr(
+        [(1, 2001, "A", 1), (2, 2002, "B", 1), (3, None, "C", 1)], "race_id long, race_year int, name string, circuit_id long").selectExpr(
         "*", "1 round", "date'2001-01-01' date", "timestamp'2001-01-01' race_timestamp")
     circuits = spark.createDataFrame([(1, "Ring", "Town")], "circuit_id long, name string, location string")
     drivers = spark.createDataFrame([(1, "Ann Other", 7, "X")], "driver_id long, name string, number int, nationality string")
@@ -61,6 +61,11 @@ def test_standings_follow_a_stop_and_a_moved_result(spark, scratch, masters):
     deliver(scratch, "2024-01-14", {"resultId": 1, "raceId": 2, "points": 25.0})
     assert sorted(inc.refresh_standings(spark, results, standings, *masters, scratch)) == [2001, 2002]
     assert [(r.race_year, r.wins) for r in spark.read.parquet(standings).collect()] == [(2002, 1)]
+    # An unchanged copy rewrites nothing; a race without a season has standings of its own.
+    deliver(scratch, "2024-01-21", {"resultId": 1, "raceId": 2, "points": 25.0})
+    deliver(scratch, "2024-01-28", {"resultId": 2, "raceId": 3, "points": 18.0})
+    assert inc.refresh_standings(spark, results, standings, *masters, scratch) == [None]
+    assert {(r.race_year, r.total_points) for r in spark.read.parquet(standings).collect()} == {(2002, 25.0), (None, 18.0)}
 
 
 def test_both_dated_layouts(spark, scratch):
