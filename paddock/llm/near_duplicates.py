@@ -10,11 +10,17 @@ probability of their weighted Jaccard similarity.
 
 Texts that agree on a whole band of coordinates are compared on their sets of
 five-word shingles; links at the similarity threshold join texts into classes.
+
+A bucket of such texts is first compared with its first and last text, which settles
+groups of copies. Where that leaves several classes in a bucket, its texts are also
+matched by their rarest shingles: two texts at the threshold share one of them, while
+pages that have only their template in common don't.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.texts import map_texts, mix, runs, span_hasher, text_bytes
+from paddock.llm.texts import map_texts, mix, pieces, runs, span_hasher, store, text_bytes
 from paddock.operators.graph import connected_components
 from paddock.session import new_run_dir
 from paddock.sources.readers import read_table
@@ -31,6 +37,10 @@ from paddock.sources.readers import read_table
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 20, 4
 COORDINATES = BANDS * ROWS
+#: Cells in which shingles are counted to tell rare ones. Shared cells cost time, not links.
+CELLS = 1 << 20
+#: Texts with a common rare shingle that are matched at once.
+BLOCK_TEXTS = 500
 #: Darts in a unit cell follow a Poisson distribution of mean one.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])
 #: ASCII letters in lower case, 0 between words, all other bytes as they are.
@@ -142,6 +152,77 @@ def _similarity(weigh_repeats: bool):
     return compare
 
 
+def _single_shingles(texts: pa.Array, weigh_repeats: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and hash of each shingle; with ``weigh_repeats`` every repetition has a hash of its own."""
+    owner, elements, counts = shingles(texts)
+    if weigh_repeats:
+        number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        owner, elements = np.repeat(owner, counts), mix(np.repeat(elements, counts) + (number.astype(np.uint64) << np.uint64(50)))
+    return owner, elements
+
+
+def _cell_counts(texts: DataFrame, weigh_repeats: bool) -> np.ndarray:
+    """How many shingles of a one-column table fall into each cell."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for low, high in pieces(batch.column(0)):
+                _, elements = _single_shingles(batch.column(0).slice(low, high - low), weigh_repeats)
+                total += np.bincount((elements % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[at])], names=["cell", "n"])
+
+    found = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def _rare_shingle_pairs(texts: DataFrame, similarity: float, weigh_repeats: bool, folder: str) -> DataFrame:
+    """Pairs ``a`` < ``b`` of texts (``id``, ``text``, ``component``) that may reach the
+    similarity, without those inside a component.
+
+    With all shingles in one order, the first that two texts share has at least as many
+    behind it, in both texts, as they must share besides. So it stands near the front of both,
+    and nearest in the smaller text. Rare shingles come first, to keep the groups small.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_cell_counts(texts.select("text"), weigh_repeats))
+    fields = [T.StructField("size", T.LongType()), T.StructField("front", T.ArrayType(T.LongType()))]
+
+    def build():
+        counts = shared.value
+
+        def compute(batch: pa.Array) -> list:
+            owner, elements = _single_shingles(batch, weigh_repeats)
+            order = np.lexsort((elements, counts[(elements % np.uint64(CELLS)).astype(np.int64)], owner))
+            sizes = np.bincount(owner, minlength=len(batch))
+            place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+            front = place <= (sizes * (1 - similarity) + 1e-6)[owner]
+            ends = np.concatenate(([0], np.cumsum(np.bincount(owner[front], minlength=len(batch)))))
+            return [sizes, pa.ListArray.from_arrays(ends.astype(np.int32), elements[order][front].view(np.int64))]
+
+        return compute
+
+    fronts = map_texts(texts, fields, build, "id", "text").join(texts.select("id", "component"), "id")
+    needed = 2 * similarity / (1 + similarity)
+    rows = store(fronts.select("id", "component", "size", F.posexplode("front").alias("place", "shingle"))
+                 .withColumn("near", F.col("place") <= F.col("size") * (1 - needed) + 1e-6), f"{folder}/fronts")
+    groups = (rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                          F.max("component").alias("high"), F.max("near").alias("any_near"))
+              .where("any_near and low < high").select("shingle", "n"))
+    blocks = store(rows.join(groups, "shingle")
+                   .withColumn("block", F.expr(f"pmod(xxhash64(id), ceil(n / {BLOCK_TEXTS}))"))
+                   .groupBy("shingle", "component", "near", "block")
+                   .agg(F.collect_list(F.struct("id", "size", "place")).alias("members")), f"{folder}/blocks")
+    smaller = blocks.where("near").select("shingle", F.col("component").alias("own"), F.col("members").alias("mine"))
+    fits = f"""filter(members, y -> (x.size, x.id) < (y.size, y.id) and greatest(x.place - x.size, y.place - y.size)
+               + {similarity / (1 + similarity)!r}D * (x.size + y.size) <= 1e-6D)"""
+    return (smaller.join(blocks, "shingle").where("own != component")
+            .select(F.explode("mine").alias("x"), "members").select("x.id", F.explode(F.expr(fits)).alias("y"))
+            .select(F.least("id", "y.id").alias("a"), F.greatest("id", "y.id").alias("b")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, weigh_repeats: bool = False,
                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``class_id`` for every row: the least id among the texts linked with it.
@@ -149,9 +230,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, weig
     Two texts are linked if their five-word shingles have at least the given Jaccard
     similarity; ``weigh_repeats`` counts repeated shingles as often as they occur.
     Equal shingle sets form one class without comparison. Texts without any word, null
-    ones included, share one class. Within a band's bucket every text is compared with the bucket's
-    first and last text only, so a large group of copies costs one or two comparisons
-    a text and band, and classes meet through their common texts.
+    ones included, share one class. Within a band's bucket every text is compared with the
+    bucket's first and last text, so a large group of copies costs one or two comparisons
+    a text and band. If a bucket then still holds several classes, links between them are
+    found through the texts' rarest shingles.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -160,19 +242,35 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, weig
     signed = spark.read.parquet(f"{folder}/signatures")
     distinct = signed.groupBy("same").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     banded = distinct.where(F.col("same") != 0).select("id", F.posexplode("bands").alias("band", "value"))
-    buckets = banded.groupBy("band", "value").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
-        .where(F.col("low") < F.col("high"))
-    pairs = (banded.join(buckets, ["band", "value"])
-             .select("id", F.explode(F.array("low", "high")).alias("other")).where(F.col("id") != F.col("other"))
+    buckets = banded.groupBy("band", "value") \
+        .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where(F.col("low") < F.col("high"))
+    placed = store(banded.join(buckets, ["band", "value"]), f"{folder}/buckets")
+    pairs = (placed.select("id", F.explode(F.array("low", "high")).alias("other")).where(F.col("id") != F.col("other"))
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    links = (pairs.join(left, "a").join(right, "b")
-             .where(_similarity(weigh_repeats)("text_a", "text_b") >= similarity).select("a", "b"))
-    links.write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    members = links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("group"))
-    classes = connected_components(members).select(F.col("node").alias("least"), "component")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+        left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+        return store(pairs.join(left, "a").join(right, "b")
+                     .where(_similarity(weigh_repeats)("text_a", "text_b") >= similarity).select("a", "b"), f"{folder}/{name}")
+
+    def components(links: DataFrame) -> DataFrame:
+        members = links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("group"))
+        return connected_components(members).select(F.col("node").alias("least"), "component")
+
+    links = linked(pairs, "links")
+    classes = components(links)
+    # Up to three texts have all been compared with each other.
+    crowded = placed.where("n > 3").join(classes.withColumnRenamed("least", "id"), "id", "left") \
+        .select("id", "band", "value", F.coalesce("component", "id").alias("component"))
+    mixed = crowded.groupBy("band", "value").agg(F.min("component").alias("first"), F.max("component").alias("last")) \
+        .where(F.col("first") < F.col("last")).select("band", "value")
+    unsettled = store(crowded.join(mixed, ["band", "value"]).select("id", "component").distinct(), f"{folder}/unsettled")
+    if not unsettled.isEmpty():
+        chosen = store(texts.join(unsettled, "id"), f"{folder}/texts")
+        more = linked(_rare_shingle_pairs(chosen, similarity, weigh_repeats, folder), "more-links")
+        if not more.isEmpty():
+            classes = components(links.union(more))
     named = signed.select("id", "same").join(distinct.select("same", F.col("id").alias("least")), "same")
     return named.join(classes, "least", "left").select(
         F.col("id").alias(id_column), F.coalesce("component", "least").alias("class_id"))

@@ -34,6 +34,18 @@ def test_classes_match_all_pairs(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    # Made-up pages: nearly nine tenths of a page's words are the template's. The middle ones have near copies.
+    template = sentence(1, 340)
+    texts = [f"{template} {sentence(100 + i, 46)}" for i in range(600)]
+    copies = {i: i - 20 for i in range(300, 320)}
+    for copy, page in copies.items():
+        texts[copy] = " ".join([*texts[page].split()[:-36], *sentence(900 + copy, 36).split()])
+    for weigh_repeats in (False, True):
+        found = near_duplicate_classes(table(spark, texts), weigh_repeats=weigh_repeats).collect()
+        assert {r["doc_id"]: r["class_id"] for r in found} == {i: copies.get(i, i) for i in range(len(texts))}
+
+
 def test_repeats_match_a_plain_search(spark):
     base = [sentence(i, 40) for i in range(6)]
     texts = [*ODD, *base, base[0], base[1][7:90] + " new end " + base[2][30:], "é" + base[3][:49], base[3][:50] + "x",
