@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.bpe import default_tokenizer, encode_texts
 from paddock.llm.decontamination import remove_overlapping
-from paddock.llm.language import keep_identified, train
+from paddock.llm.language import keep_identified, train, usual_likelihoods
 from paddock.llm.near_duplicates import keep_one_per_class
 from paddock.llm.secret_scan import redact_secrets
 from paddock.session import new_run_dir
@@ -20,7 +20,8 @@ from paddock.sources.readers import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language that the labelled ones teach."""
-    return keep_identified(docs, *train(docs))
+    model = train(docs)
+    return keep_identified(docs, *model, usual=usual_likelihoods(docs, *model))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ Texts are lower-cased, everything but letters becomes a word gap, and n-grams of
 one to three characters (gaps included) are hashed into a fixed number of buckets.
 Training counts buckets per language inside the tasks and sums the counts in Spark;
 only the finished matrix, languages times buckets, is sent to the workers.
+
+The probabilities only compare the learned languages with each other. Whether a text is
+in any of them shows in its likelihood per n-gram, held against that of labelled texts.
 """
 
 from __future__ import annotations
@@ -25,6 +28,11 @@ MAX_LANGUAGES = 1000
 UNKNOWN = "und"
 #: Posterior probability below which a text counts as in no known language.
 MIN_SCORE = 0.5
+#: Deviations below its language's usual likelihood from which a text counts as in another one.
+#: Labelled texts that mix languages or hold notices lie up to 12 below, texts in other languages over 20.
+MAX_DEVIATIONS = 15.0
+#: N-grams of a text whose chance doubles the spread of likelihoods between long texts.
+SHORT = 300
 _GAP = ord(" ")
 
 
@@ -101,21 +109,64 @@ def train(docs: DataFrame, text_column: str = "text", language_column: str = "la
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def predict(texts: pa.Array, languages: list[str], matrix: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The likeliest language of each text and its posterior probability with equal priors."""
+def likelihoods(texts: pa.Array, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood of each text in each language (languages x texts) and its number of n-grams."""
     size = len(texts)
     codes, starts = letters(texts.to_pylist())
-    sums, seen = np.zeros((len(languages), size)), np.zeros(size, np.int64)
+    sums, seen = np.zeros((len(matrix), size)), np.zeros(size, np.int64)
     for at, bucket in bucket_rows(codes, matrix.shape[1]):
         owner = np.minimum(np.searchsorted(starts, at, side="right") - 1, size - 1)
         seen += np.bincount(owner, minlength=size)
         for i, row in enumerate(matrix):
             sums[i] += np.bincount(owner, row[bucket], size)
+    return sums, seen
+
+
+def usual_likelihoods(docs: DataFrame, languages: list[str], matrix: np.ndarray, text_column: str = "text",
+                      language_column: str = "lang") -> np.ndarray:
+    """Mean and spread of the likelihood per n-gram in each language's labelled texts (languages x 2)."""
+    shared = docs.sparkSession.sparkContext.broadcast(matrix)
+    places = {name: i for i, name in enumerate(languages)}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in pieces(batch.column(0)):
+                sums, seen = likelihoods(batch.column(0).slice(low, high - low), shared.value)
+                own = np.array([places.get(name, -1) for name in batch.column(1).slice(low, high - low).to_pylist()])
+                rows = np.flatnonzero((seen > 0) & (own >= 0))
+                each, weight = sums[own[rows], rows] / seen[rows], seen[rows] / (seen[rows] + SHORT)
+                yield pa.RecordBatch.from_arrays([pa.array(own[rows], pa.int32()), pa.array(each), pa.array(weight)],
+                                                 names=["language", "each", "weight"])
+
+    rows = docs.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull()) \
+        .select(text_column, language_column).mapInArrow(measure, "language int, each double, weight double")
+    weighted = F.col("weight") * F.col("each")
+    found = rows.groupBy("language").agg(F.count("*").alias("n"), F.sum("weight").alias("w"), F.sum(weighted).alias("x"),
+                                         F.sum(weighted * F.col("each")).alias("xx")).collect()
+    usual = np.zeros((len(languages), 2))
+    for row in found:
+        mean = row["x"] / row["w"]
+        usual[row["language"]] = mean, max(row["xx"] - row["w"] * mean ** 2, 0) ** 0.5 / row["n"] ** 0.5
+    return usual
+
+
+def predict(texts: pa.Array, languages: list[str], matrix: np.ndarray,
+            usual: np.ndarray | None = None) -> tuple[list[str], np.ndarray]:
+    """The likeliest language of each text and its posterior probability with equal priors.
+
+    With the ``usual`` likelihoods, a text far below those of its language is in no known one.
+    """
+    size = len(texts)
+    sums, seen = likelihoods(texts, matrix)
     if not languages:
         return [UNKNOWN] * size, np.zeros(size)
     score = 1 / np.exp(sums - sums.max(axis=0)).sum(axis=0)
-    names = [languages[best] if n else UNKNOWN for best, n in zip(sums.argmax(axis=0), seen, strict=True)]
-    return names, np.where(seen > 0, score, 0.0)
+    best, told = sums.argmax(axis=0), seen > 0
+    if usual is not None:
+        each, grams = sums.max(axis=0) / np.maximum(seen, 1), np.maximum(seen, 1)
+        told &= each >= usual[best, 0] - MAX_DEVIATIONS * usual[best, 1] * np.sqrt(1 + SHORT / grams) - 1e-6
+    names = [languages[i] if known else UNKNOWN for i, known in zip(best, told, strict=True)]
+    return names, np.where(told, score, 0.0)
 
 
 def identify(docs: DataFrame, languages: list[str], matrix: np.ndarray,
@@ -132,8 +183,12 @@ def identify(docs: DataFrame, languages: list[str], matrix: np.ndarray,
 
 
 def keep_identified(docs: DataFrame, languages: list[str], matrix: np.ndarray,
-                    min_score: float = MIN_SCORE, text_column: str = "text") -> DataFrame:
-    """The rows whose language is told with at least ``min_score``, all columns kept."""
+                    min_score: float = MIN_SCORE, text_column: str = "text",
+                    usual: np.ndarray | None = None) -> DataFrame:
+    """The rows whose language is told with at least ``min_score``, all columns kept.
+
+    Texts in other languages are only told apart with the ``usual_likelihoods``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(matrix)
     at = docs.columns.index(text_column)
 
@@ -141,7 +196,7 @@ def keep_identified(docs: DataFrame, languages: list[str], matrix: np.ndarray,
         for batch in batches:
             for low, high in pieces(batch.column(at)):
                 part = batch.slice(low, high - low)
-                names, score = predict(part.column(at), languages, shared.value)
+                names, score = predict(part.column(at), languages, shared.value, usual)
                 yield part.filter(pa.array((np.array(names) != UNKNOWN) & (score >= min_score)))
 
     return docs.mapInArrow(keep, docs.schema)

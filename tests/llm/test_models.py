@@ -12,7 +12,7 @@ from corpus import ODD, ascii_lower, sentence, table
 from tokenizers import Tokenizer
 
 from paddock.llm.bpe import default_tokenizer, encode_texts, round_trip
-from paddock.llm.language import identify, keep_identified, language_id, train
+from paddock.llm.language import identify, keep_identified, language_id, train, usual_likelihoods
 from paddock.llm.lm_scoring import build_filter, score_texts
 
 
@@ -40,6 +40,21 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in identify(docs, nobody, nothing).collect()} == {"und"}
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
+    # Made-up sentences in languages without labelled rows, and random letters.
+    foreign = ["Вчера вечером мы долго гуляли по берегу реки и говорили о новой книге.",
+               "昨日の夜、私たちは川のほとりを長い間歩きながら新しい本について話しました。",
+               "Wczoraj wieczorem długo spacerowaliśmy brzegiem rzeki i rozmawialiśmy o nowej książce.",
+               "Ieri sera abbiamo passeggiato a lungo sulla riva del fiume parlando degli ultimi libri che gli amici ci "
+               "hanno consigliato, poi siamo tornati a casa perché cominciava a piovere e faceva freddo.",
+               "xqzv kjwpt bvnmq zzgh wqpkd jfhgx vbnqz ptkwj qxzvk hgfjd mnbvq wzxkp"]
+    model = train(docs)
+    usual = usual_likelihoods(docs, *model)
+    assert keep_identified(table(spark, foreign), *model, usual=usual).count() == 0
+    assert keep_identified(docs, *model, usual=usual).count() > 0.99 * keep_identified(docs, *model).count()
+
+
 def test_base_scores_match_a_plain_count(spark):
     texts = [*ODD, *(sentence(i, 40) for i in range(30)), "Unknown words only"]
     docs = table(spark, texts)
