@@ -3,8 +3,9 @@
 Word and word-pair counts are rounded down to powers of two. The filter stores a
 pair (n-gram, level) for every level up to that of its count, so asking for level
 after level until one is missing gives the count back, slightly too high now and
-then. N-grams seen once have no level. The finished filter is broadcast; workers turn
-its answers into smoothed probabilities.
+then. N-grams seen once have no level. The finished filter is broadcast in slices of
+bounded size, which workers probe in turns; they turn its answers into smoothed
+probabilities.
 
 Exact word counts, which the plain one-word score needs, come from a bounded table of
 the most frequent words on every worker and from a join for all other words.
@@ -16,18 +17,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.llm.language import held_out
-from paddock.llm.texts import map_texts, mix, pieces, runs, span_hasher, text_bytes
+from paddock.llm.texts import PIECE_BYTES, map_texts, mix, pieces, runs, span_hasher, store, text_bytes
 from paddock.session import new_run_dir
 from paddock.sources.readers import read_table
 
-#: Bound on the filter that every worker holds. If the n-grams need more, levels are
-#: stored from a higher one on, so the rarest n-grams count as unseen pairs.
+#: Bound on the part of the filter that a worker holds at a time. The filter grows with the n-grams.
 FILTER_BYTES = 64 << 20
+#: Text scored at once if the filter has several slices, as each is then loaded anew.
+SLICED_PIECE_BYTES = 8 << 20
 BITS_PER_ENTRY, PROBES, BLOCKS = 10, 4, 4096
 #: Words whose exact counts every worker holds.
 FREQUENT_WORDS = 1 << 18
@@ -96,39 +99,40 @@ def _bit_places(grams: np.ndarray, level: np.ndarray | int, block_bits: int) ->
 
 
 class FrequencyFilter:
-    """``bits`` has one row of bytes for each block; levels below ``floor`` aren't stored."""
+    """Broadcast slices of ``per_slice`` blocks, each block a row of bytes."""
 
-    def __init__(self, bits: np.ndarray, floor: int):
-        self.bits, self.floor = bits, floor
+    def __init__(self, slices: list[Broadcast], per_slice: int):
+        self.slices, self.per_slice = slices, per_slice
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The middle of the power of two each n-gram's count lies in; 0 if unseen or seen once."""
         level = np.zeros(len(grams), np.int64)
         block = (grams & np.uint64(BLOCKS - 1)).astype(np.int64)
-        asked, probe = np.arange(len(grams)), self.floor
-        while len(asked):
-            there = np.ones(len(asked), bool)
-            for place in _bit_places(grams[asked], probe, self.bits.shape[1] * 8):
-                there &= (self.bits[block[asked], place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-            asked = asked[there]
-            level[asked] = probe
-            probe += 1
-            if probe > 63:
-                break
+        for number, part in enumerate(self.slices):
+            asked, probe = np.flatnonzero(block // self.per_slice == number), 1
+            bits = part.value if len(asked) else None
+            while len(asked) and probe <= 63:
+                there = np.ones(len(asked), bool)
+                row = block[asked] - number * self.per_slice
+                for place in _bit_places(grams[asked], probe, bits.shape[1] * 8):
+                    there &= (bits[row, place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+                asked = asked[there]
+                level[asked] = probe
+                probe += 1
+            if len(self.slices) > 1 and hasattr(part, "_path"):
+                vars(part).pop("_value", None)  # read again from its local file when next asked
         return np.where(level > 0, 1.5 * 2.0 ** level, 0.0)
 
 
 def build_filter(grams: DataFrame, filter_bytes: int = FILTER_BYTES) -> FrequencyFilter:
-    """The filter over ``gram`` and ``n``. Each block is filled by one task from a stream
-    of n-grams; the driver only puts the finished blocks side by side."""
+    """The filter over ``gram`` and ``n``, in slices of at most ``filter_bytes`` or one block.
+    Each block is filled by one task from a stream of n-grams; the driver only puts the
+    finished blocks of a slice side by side."""
+    spark = grams.sparkSession
     leveled = grams.where("n >= 2").select("gram", F.floor(F.log2(F.col("n") + F.lit(0.5))).cast("int").alias("level"))
-    sizes = {r["level"]: r["count"] for r in leveled.groupBy("level").count().collect()}
-    floor = 1
-    entries = sum(level * n for level, n in sizes.items())
-    while entries * BITS_PER_ENTRY > filter_bytes * 8:
-        entries -= sum(n for level, n in sizes.items() if level >= floor)
-        floor += 1
+    entries = leveled.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
     block_bytes = 8 + entries * BITS_PER_ENTRY // (8 * BLOCKS)
+    per_slice = min(max(filter_bytes // block_bytes, 1), BLOCKS)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[int, np.ndarray] = {}
@@ -139,7 +143,7 @@ def build_filter(grams: DataFrame, filter_bytes: int = FILTER_BYTES) -> Frequenc
             edges = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
             for low, high in zip(edges[:-1], edges[1:], strict=True):
                 bits = blocks.setdefault(int(block[low]), np.zeros(block_bytes, np.uint8))
-                for stored in range(floor, int(level[low:high].max()) + 1):
+                for stored in range(1, int(level[low:high].max()) + 1):
                     for place in _bit_places(gram[low:high][level[low:high] >= stored], stored, block_bytes * 8):
                         np.bitwise_or.at(bits, place >> 3, (1 << (place & 7)).astype(np.uint8))
         yield pa.RecordBatch.from_arrays(
@@ -148,12 +152,16 @@ def build_filter(grams: DataFrame, filter_bytes: int = FILTER_BYTES) -> Frequenc
 
     # The remainder of the unsigned hash, as the workers take it.
     low_bits = F.col("gram").bitwiseAND(F.lit(BLOCKS - 1)).cast("int")
-    filled = (leveled.where(F.col("level") >= floor).select(low_bits.alias("block"), "gram", "level")
-              .repartition("block").mapInArrow(fill, "block int, bits binary").toArrow())
-    bits = np.zeros((BLOCKS, block_bytes), np.uint8)
-    for block, row in zip(filled.column("block").to_pylist(), filled.column("bits"), strict=True):
-        bits[block] = np.frombuffer(row.as_buffer(), np.uint8)
-    return FrequencyFilter(bits, floor)
+    filled = store(leveled.select(low_bits.alias("block"), "gram", "level").repartition("block")
+                   .mapInArrow(fill, "block int, bits binary"), f"{new_run_dir(spark, 'frequency-filter')}/blocks")
+    slices = []
+    for first in range(0, BLOCKS, per_slice):
+        part = filled.where(F.col("block").between(first, first + per_slice - 1)).toArrow()
+        bits = np.zeros((min(per_slice, BLOCKS - first), block_bytes), np.uint8)
+        for block, row in zip(part.column("block").to_pylist(), part.column("bits"), strict=True):
+            bits[block - first] = np.frombuffer(row.as_buffer(), np.uint8)
+        slices.append(spark.sparkContext.broadcast(bits))
+    return FrequencyFilter(slices, per_slice)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -176,15 +184,16 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     frequent = words.orderBy(F.desc("n"), "gram").limit(frequent_words).toArrow()
     known = frequent.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(known)
-    shared = spark.sparkContext.broadcast((model, known[order], frequent.column("n").to_numpy()[order]))
+    shared = spark.sparkContext.broadcast((known[order], frequent.column("n").to_numpy()[order]))
     total = train_tokens + distinct + 1
+    ends = model.counts(np.array([_END]))[0]
 
     fields = [T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()),
               T.StructField("frequent_score", T.DoubleType()), T.StructField("score", T.DoubleType()),
               T.StructField("others", T.ArrayType(T.LongType()))]
 
     def build():
-        model, known, exact = shared.value
+        known, exact = shared.value
 
         def compute(texts: pa.Array) -> list:
             owner, grams = tokens(texts)
@@ -196,7 +205,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
             single = np.log10((exact[at[word[found]]] + 1) / total)
             one = model.counts(words)[word]
             before = np.concatenate(([0.0], one[:-1]))
-            before[np.flatnonzero(np.diff(owner, prepend=-1))] = model.counts(np.array([_END]))[0]
+            before[np.flatnonzero(np.diff(owner, prepend=-1))] = ends
             two, asked = np.zeros(len(grams)), (one > 0) & (before > 0)  # no pair is more frequent than its words
             two[asked] = np.minimum(model.counts(pairs(grams, owner)[asked]), before[asked])
             share = np.where(before > 0, PAIR_SHARE, 0.0)
@@ -209,7 +218,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
 
         return compute
 
-    map_texts(docs, fields, build, id_column, text_column).withColumn("row", F.monotonically_increasing_id()) \
+    piece_bytes = PIECE_BYTES if len(model.slices) == 1 else SLICED_PIECE_BYTES
+    map_texts(docs, fields, build, id_column, text_column, piece_bytes).withColumn("row", F.monotonically_increasing_id()) \
         .write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     rare = (scored.select("row", F.explode("others").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))

@@ -31,7 +31,7 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[in
 
 def map_texts(docs: DataFrame, fields: list[T.StructField],
               build: Callable[[], Callable[[pa.Array], list]],
-              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+              id_column: str = "doc_id", text_column: str = "text", piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The id column and ``fields`` computed from each text.
 
     ``build`` runs once per task and returns a function that takes the texts of a
@@ -43,7 +43,7 @@ def map_texts(docs: DataFrame, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = build()
         for batch in batches:
-            for low, high in pieces(batch.column(1)):
+            for low, high in pieces(batch.column(1), piece_bytes):
                 columns = compute(batch.column(1).slice(low, high - low))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low).cast(arrow.field(0).type),

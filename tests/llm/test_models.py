@@ -69,6 +69,9 @@ def test_base_scores_match_a_plain_count(spark):
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == \
             (len(ws), sum(counts[w] > 0 for w in ws), total)
         assert math.isclose(got[i]["base_score"], base, rel_tol=1e-9) and got[i]["score"] < 0
+    whole, sliced = ({r["doc_id"]: r["score"] for r in score_texts(docs, training, filter_bytes=size).collect()}
+                     for size in (1 << 26, 20_000))
+    assert whole == sliced
     assert score_texts(docs, docs.limit(0)).agg({"n_known": "sum"}).first()[0] == 0
     assert score_texts(docs.limit(0), docs).count() == 0
 
@@ -81,6 +84,8 @@ def test_filter_returns_rounded_counts(spark):
     found = build_filter(rows).counts(grams.view(np.uint64))
     exact = np.where(counts > 1, 1.5 * 2.0 ** np.floor(np.log2(counts)), 0)
     assert (found >= exact).all() and (found == exact).mean() > 0.95
+    sliced = build_filter(rows, filter_bytes=12_000)
+    assert len(sliced.slices) > 1 and (sliced.counts(grams.view(np.uint64)) == found).all()
 
 
 def test_tokens_equal_the_tokenizers_library(spark):
