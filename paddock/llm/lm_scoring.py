@@ -3,7 +3,7 @@
 Word and word-pair counts are rounded down to powers of two. The filter stores a
 pair (n-gram, level) for every level up to that of its count, so asking for level
 after level until one is missing gives the count back, slightly too high now and
-then. N-grams seen once have no level. The finished filter is broadcast in slices of
+then. A count of one is the first level. The finished filter is broadcast in slices of
 bounded size, which workers probe in turns; they turn its answers into smoothed
 probabilities.
 
@@ -105,7 +105,7 @@ class FrequencyFilter:
         self.slices, self.per_slice = slices, per_slice
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The middle of the power of two each n-gram's count lies in; 0 if unseen or seen once."""
+        """The middle of the power of two each n-gram's count lies in; 0 if unseen."""
         level = np.zeros(len(grams), np.int64)
         block = (grams & np.uint64(BLOCKS - 1)).astype(np.int64)
         for number, part in enumerate(self.slices):
@@ -121,7 +121,7 @@ class FrequencyFilter:
                 probe += 1
             if len(self.slices) > 1 and hasattr(part, "_path"):
                 vars(part).pop("_value", None)  # read again from its local file when next asked
-        return np.where(level > 0, 1.5 * 2.0 ** level, 0.0)
+        return np.where(level > 1, 1.5 * 2.0 ** (level - 1), level)
 
 
 def build_filter(grams: DataFrame, filter_bytes: int = FILTER_BYTES) -> FrequencyFilter:
@@ -129,30 +129,31 @@ def build_filter(grams: DataFrame, filter_bytes: int = FILTER_BYTES) -> Frequenc
     Each block is filled by one task from a stream of n-grams; the driver only puts the
     finished blocks of a slice side by side."""
     spark = grams.sparkSession
-    leveled = grams.where("n >= 2").select("gram", F.floor(F.log2(F.col("n") + F.lit(0.5))).cast("int").alias("level"))
-    entries = leveled.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
-    block_bytes = 8 + entries * BITS_PER_ENTRY // (8 * BLOCKS)
+    leveled = grams.select("gram", (F.floor(F.log2(F.col("n") + F.lit(0.5))) + 1).cast("int").alias("level"))
+    # The remainder of the unsigned hash, as the workers take it.
+    leveled = leveled.withColumn("block", F.col("gram").bitwiseAND(F.lit(BLOCKS - 1)).cast("int"))
+    fullest = leveled.groupBy("block").agg(F.sum("level").alias("n")).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    block_bytes = 8 + fullest * BITS_PER_ENTRY // 8
     per_slice = min(max(filter_bytes // block_bytes, 1), BLOCKS)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks: dict[int, np.ndarray] = {}
+        row, bits = np.full(BLOCKS, -1), np.zeros((0, block_bytes), np.uint8)
         for batch in batches:
             block, gram, level = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            order = np.argsort(block, kind="stable")
-            block, gram, level = block[order], gram[order].view(np.uint64), level[order]
-            edges = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
-            for low, high in zip(edges[:-1], edges[1:], strict=True):
-                bits = blocks.setdefault(int(block[low]), np.zeros(block_bytes, np.uint8))
-                for stored in range(1, int(level[low:high].max()) + 1):
-                    for place in _bit_places(gram[low:high][level[low:high] >= stored], stored, block_bytes * 8):
-                        np.bitwise_or.at(bits, place >> 3, (1 << (place & 7)).astype(np.uint8))
+            gram, new = gram.view(np.uint64), np.unique(block[row[block] < 0])
+            if len(new):
+                row[new] = len(bits) + np.arange(len(new))
+                bits = np.concatenate((bits, np.zeros((len(new), block_bytes), np.uint8)))
+            for stored in range(1, int(level.max(initial=0)) + 1):
+                deep = level >= stored
+                for place in _bit_places(gram[deep], stored, block_bytes * 8):
+                    np.bitwise_or.at(bits, (row[block[deep]], place >> 3), (1 << (place & 7)).astype(np.uint8))
+        found = np.flatnonzero(row >= 0)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(blocks), pa.int32()), pa.array([b.tobytes() for b in blocks.values()], pa.binary())],
+            [pa.array(found, pa.int32()), pa.array([bits[k].tobytes() for k in row[found]], pa.binary())],
             names=["block", "bits"])
 
-    # The remainder of the unsigned hash, as the workers take it.
-    low_bits = F.col("gram").bitwiseAND(F.lit(BLOCKS - 1)).cast("int")
-    filled = store(leveled.select(low_bits.alias("block"), "gram", "level").repartition("block")
+    filled = store(leveled.select("block", "gram", "level").repartition("block")
                    .mapInArrow(fill, "block int, bits binary"), f"{new_run_dir(spark, 'frequency-filter')}/blocks")
     slices = []
     for first in range(0, BLOCKS, per_slice):
@@ -176,7 +177,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "lm-scoring")
-    count_grams(training.select(text_column)).where("size = 1 or n >= 2").write.parquet(f"{folder}/grams")
+    count_grams(training.select(text_column)).write.parquet(f"{folder}/grams")
     grams = spark.read.parquet(f"{folder}/grams")
     model = build_filter(grams, filter_bytes)
     words = grams.where("size = 1").select("gram", "n")

@@ -84,6 +84,8 @@ def test_filter_returns_rounded_counts(spark):
     found = build_filter(rows).counts(grams.view(np.uint64))
     exact = np.where(counts > 1, 1.5 * 2.0 ** np.floor(np.log2(counts)), 0)
     assert (found >= exact).all() and (found == exact).mean() > 0.95
+    once = spark.createDataFrame([(int(g), 1) for g in grams], "gram long, n long")
+    assert (build_filter(once).counts(grams.view(np.uint64)) >= 1).all()
     sliced = build_filter(rows, filter_bytes=12_000)
     assert len(sliced.slices) > 1 and (sliced.counts(grams.view(np.uint64)) == found).all()
 
