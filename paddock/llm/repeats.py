@@ -1,37 +1,43 @@
 """Removal of long repeated passages by a logarithmic family of suffix arrays.
 
-A suffix is indexed only where its first bytes have the smallest hash of their
-surroundings, so two texts that share a string of ``LENGTH`` bytes share an indexed
-suffix inside it, and a twelfth of the positions are enough.
-
-Every batch of texts becomes a suffix array: its indexed suffixes in the order of
-their hashed beginnings. The arrays are dealt out by hash range. A task scans each
-arriving array against the levels it already holds, as in a merge, and then merges levels of
-like size, so a suffix is merged a logarithmic number of times. Suffixes found in more
-than one text are then compared byte by byte with their surroundings, and every
-string of ``LENGTH`` bytes that an earlier text also has is cut out.
+A suffix is considered only where its first bytes have the smallest hash of their
+surroundings. Two texts that share a string of ``LENGTH`` bytes then share such a suffix
+inside it, and a twelfth of the positions are enough. Suffixes whose beginning no other
+text has are left out first; only hashes of beginnings travel for that.
+
+The rest is dealt out by beginning. Every batch becomes a suffix array, sorted by text. Arrays
+of like size are merged, and each merge is scanned for long matches between neighbours, which
+are then extended to the left. So a suffix is merged a logarithmic number of times, and one that
+earlier texts cover in full leaves the index at once: a passage that very many texts
+share stays a few entries. Every string of ``LENGTH`` bytes that an earlier text also has is cut out.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paddock.llm.texts import mix, pieces, span_hasher, store, text_bytes
 from paddock.session import new_run_dir
 from paddock.sources.readers import read_table
 
 LENGTH, BEGINNING = 50, 28
+#: Bytes before a suffix at which a string of LENGTH bytes that holds its beginning can start.
+REACH = LENGTH - BEGINNING
 #: Positions of a string of LENGTH bytes at which a beginning fits into it.
-_FITS = LENGTH - BEGINNING + 1
+_FITS = REACH + 1
 #: Bits kept of a beginning's hash; two beginnings with one hash only cost a comparison.
 HASH_BITS = 48
+#: Text whose suffixes one task compares.
+RANGE_BYTES = 32 << 20
+#: Suffixes that a batch gathers before it becomes an array.
+SCANNED_TOGETHER = 500_000
 
 
 def indexed_suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -57,25 +63,131 @@ def indexed_suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
             (hashes[chosen] >> np.uint64(64 - HASH_BITS)).astype(np.int64), data, starts)
 
 
+class SuffixArray(NamedTuple):
+    """Suffixes with the bytes around them: REACH before their start and LENGTH from it.
+
+    ``at`` is the start in the text. Bit j of ``valid`` tells that the string starting j bytes
+    before the suffix lies inside the text, and of ``open`` that no text with a smaller id is
+    known to have that string.
+    """
+
+    around: np.ndarray
+    ids: np.ndarray
+    at: np.ndarray
+    valid: np.ndarray
+    open: np.ndarray
+
+    def take(self, rows: np.ndarray) -> SuffixArray:
+        return SuffixArray(*(column[rows] for column in self))
+
+    def in_order(self) -> SuffixArray:
+        """Sorted by the suffixes' text."""
+        words = np.zeros((len(self.ids), -(-LENGTH // 8) * 8), np.uint8)
+        words[:, :LENGTH] = self.around[:, REACH:]
+        return self.take(np.lexsort(words.view(">u8").astype(np.uint64).T[::-1]))
+
+    def shared_with_last(self) -> np.ndarray:
+        """How many bytes each suffix has in common with the one before it."""
+        differ = np.ones((len(self.ids), LENGTH + 1), bool)
+        differ[1:, :LENGTH] = self.around[1:, REACH:] != self.around[:-1, REACH:]
+        differ[:1, 0] = True
+        return np.argmax(differ, axis=1)
+
+    def spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Id, start and end of the bytes covered by strings that are no longer open."""
+        closed = self.valid & ~self.open
+        some = np.flatnonzero(closed)
+        closed, at = closed[some], self.at[some]
+        high = np.frexp(closed.astype(float))[1] - 1
+        low = np.frexp((closed & -closed.astype(np.int64)).astype(float))[1] - 1
+        return self.ids[some], at - high, at - low + LENGTH
+
+
+def joined(arrays: list[SuffixArray]) -> SuffixArray:
+    return SuffixArray(*(np.concatenate(columns) for columns in zip(*arrays, strict=True)))
+
+
+def surroundings(data: np.ndarray, starts: np.ndarray, owner: np.ndarray, at: np.ndarray, ids: np.ndarray) -> SuffixArray:
+    """The suffixes at the positions ``at`` of the texts that begin at ``starts`` in ``data``."""
+    begin, end = starts[owner], starts[owner + 1] - 1
+    padded = np.concatenate((np.zeros(REACH, np.uint8), data, np.zeros(LENGTH, np.uint8)))
+    around = np.lib.stride_tricks.sliding_window_view(padded, REACH + LENGTH)[at]
+    offset = np.arange(-REACH, LENGTH)
+    around[(offset < (begin - at)[:, None]) | (offset >= (end - at)[:, None])] = 0
+    most, least = np.minimum(at - begin, REACH), np.maximum(at + LENGTH - end, 0)
+    valid = np.where(most >= least, (2 << most) - (1 << least), 0).astype(np.uint32)
+    return SuffixArray(around, ids, at - begin, valid, valid.copy())
+
+
+def _after_smaller(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which rows have the key of a row with a smaller id."""
+    later = np.zeros(len(keys), bool)
+    if len(keys):
+        order = np.argsort(keys, kind="stable")
+        firsts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+        least = np.minimum.reduceat(ids[order], firsts)
+        later[order] = ids[order] > np.repeat(least, np.diff(firsts, append=len(order)))
+    return later
+
+
+def scan(array: SuffixArray) -> SuffixArray:
+    """The array in order, with all strings closed that one of its texts with a smaller id has too.
+
+    A string that starts j bytes before a suffix is shared by neighbours that have LENGTH - j bytes
+    in common and the same j bytes before them.
+    """
+    array = array.in_order()
+    common = array.shared_with_last() >= BEGINNING
+    near = np.flatnonzero(common | np.append(common[1:], False))
+    group = array.take(near)
+    left = np.zeros((_FITS, len(near)), np.uint64)
+    for j in range(1, _FITS):
+        left[j] = mix(left[j - 1] * np.uint64(31) + group.around[:, REACH - j] + np.uint64(1))
+
+    def strings(shared: np.ndarray, before: np.ndarray, j: int) -> np.ndarray:
+        runs = np.cumsum(shared < LENGTH - j).astype(np.uint64)
+        return mix(before + runs * np.uint64(0x9E3779B97F4A7C15))
+
+    # Equal surroundings settle all strings at once; only the first of each kind are compared further.
+    whole = mix(strings(group.shared_with_last(), left[REACH], 0) + group.valid)
+    settled = _after_smaller(whole, group.ids)
+    group.open[settled] = 0
+    rest = np.flatnonzero(~settled)
+    shared = group.take(rest).shared_with_last()
+    for j in range(_FITS):
+        inside = group.valid[rest] >> np.uint32(j) & np.uint32(1) == 1
+        some = rest[inside]
+        repeated = _after_smaller(strings(shared, left[j][rest], j)[inside], group.ids[some])
+        group.open[some[repeated]] &= ~np.uint32(1 << j)
+    array.open[near] = group.open
+    return array
+
+
 class IndexFamily:
-    """Suffix arrays of geometrically growing size. An entry is a hashed beginning, the
-    id of a text that has it, and whether another text has it as well."""
+    """Suffix arrays of geometrically growing size, and the ``spans`` found when they met."""
 
     def __init__(self):
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def add(self, hashes: np.ndarray, ids: np.ndarray, shared: np.ndarray) -> None:
-        """Scan a sorted array against every level, then merge levels of like size."""
-        shared = shared.copy()
-        for old, _, old_shared in self.levels:
-            for one, other, found in ((hashes, old, shared), (old, hashes, old_shared)):
-                at = np.minimum(np.searchsorted(other, one), len(other) - 1)
-                found |= other[at] == one
-        self.levels.append((hashes, ids, shared))
-        while len(self.levels) > 1 and len(self.levels[-2][0]) < 2 * len(self.levels[-1][0]):
-            merged = [np.concatenate(columns) for columns in zip(self.levels.pop(), self.levels.pop(), strict=True)]
-            order = np.argsort(merged[0], kind="stable")
-            self.levels.append(tuple(column[order] for column in merged))
+        self.levels: list[SuffixArray] = []
+        self.spans: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def add(self, array: SuffixArray) -> None:
+        """Take in the array of a new batch and merge levels of like size."""
+        self.levels.append(array)
+        while len(self.levels) > 1 and len(self.levels[-2].ids) < 2 * len(self.levels[-1].ids):
+            self._merge()
+
+    def _merge(self) -> None:
+        both = scan(joined([self.levels.pop(), self.levels.pop()]))
+        covered = both.open == 0
+        self.spans.append(both.take(covered).spans())
+        self.levels.append(both.take(~covered))
+
+    def finish(self) -> None:
+        """Merge what is left, so that every two suffixes have met."""
+        while len(self.levels) > 1:
+            self._merge()
+        self.spans += [level.spans() for level in self.levels]
+        self.levels = []
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -91,249 +203,176 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel())
 
 
-def _suffix_arrays(texts: DataFrame, ranges: int) -> DataFrame:
-    """One row per batch and hash range: the sorted suffix array as packed numbers.
+def _shared_beginnings(texts: DataFrame, ranges: int) -> DataFrame:
+    """``id`` and ``places`` (packed) of the suffixes whose beginning more than one text has.
 
-    A suffix that several texts of a batch share is known to be shared; those entries
-    are marked and spread over all ranges, and one of them stands for the batch
-    in the index. So a passage that very many texts have stays a small entry.
+    An id can have several rows, and a place can stand in two of them. Hashes travel as sorted packed
+    arrays, one for each batch and hash range. Those that several texts of a batch have are known to
+    be shared: they are spread over all ranges, and one of them stands for the batch in its own range.
     """
-    schema = "part int, hashes binary, ids binary, settled boolean"
-
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for low, high in pieces(batch.column(1)):
-                owner, _, hashes, _, _ = indexed_suffixes(batch.column(1).slice(low, high - low))
-                found.append((hashes, batch.column(0).slice(low, high - low).to_numpy()[owner]))
-            if not found:
-                continue
-            hashes, ids = (np.concatenate(c) for c in zip(*found, strict=True))
+                owner, at, hashes, _, starts = indexed_suffixes(batch.column(1).slice(low, high - low))
+                found.append((hashes, batch.column(0).slice(low, high - low).to_numpy()[owner], at - starts[owner]))
+            hashes, ids, at = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
             order = np.lexsort((ids, hashes))
-            hashes, ids = hashes[order], ids[order]
-            new = np.diff(hashes, prepend=-1) != 0
-            once = np.flatnonzero(new | (np.diff(ids, prepend=0) != 0))
-            hashes, ids, new = hashes[once], ids[once], new[once]
-            several = ~new | np.append(~new[1:], False)
-            rows: list[tuple] = []
+            hashes, ids, at = hashes[order], ids[order], at[order]
+            first = np.diff(hashes, prepend=-1) != 0
+            several = _shared(hashes, ids)
             edges = np.searchsorted((hashes >> HASH_BITS - 32) * ranges >> 32, np.arange(ranges + 1))
-            for p in range(ranges):
-                here = slice(edges[p], edges[p + 1])
-                kept = new[here]
-                if kept.any():
-                    rows.append((p, _pack(hashes[here][kept]), _pack(ids[here][kept]), False))
+            rows = []
+            for part, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+                here = np.arange(a, b)[(first | ~several)[a:b]]
+                if len(here):
+                    rows.append((part, _pack(hashes[here]), _pack(ids[here]), _pack(at[here])))
             spread = np.flatnonzero(several)
             for some in np.array_split(spread, 1 + len(spread) // 10_000):
                 if len(some):
-                    rows.append((int(hashes[some].sum() % ranges), _pack(hashes[some]), _pack(ids[some]), True))
+                    rows.append((int(hashes[some].sum() % ranges), None, _pack(ids[some]), _pack(at[some])))
             if rows:
-                part, packed, owners, settled = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part, pa.int32()), pa.array(packed, pa.binary()), pa.array(owners, pa.binary()),
-                     pa.array(settled)], names=["part", "hashes", "ids", "settled"])
+                yield _batch(rows, "part int, hashes binary, ids binary, places binary")
 
-    return texts.mapInArrow(index, schema)
-
-
-def shared_suffixes(texts: DataFrame) -> DataFrame:
-    """``id`` and ``hashes`` (packed) of the indexed suffixes that more than one text has.
-
-    An id can have several rows, and a suffix can stand in two of them."""
-    ranges = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def rows(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(ids, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        edges = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1, append=ids[-1:] + 1))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids[edges[:-1]]),
-             pa.array([hashes[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())],
-            names=["id", "hashes"])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family = IndexFamily()
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = []
         for batch in batches:
-            for _, hashes, ids, settled in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                hashes, ids = _unpack(hashes), _unpack(ids)
-                if settled:
-                    yield rows(hashes, ids)
+            for _, hashes, ids, at in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if hashes is None:
+                    yield from _by_id(_unpack(ids), _unpack(at))
                 else:
-                    family.add(hashes, ids, np.zeros(len(ids), bool))
-        for hashes, ids, shared in family.levels:
-            if shared.any():
-                yield rows(hashes[shared], ids[shared])
-
-    return _suffix_arrays(texts, ranges).repartition("part").mapInArrow(scan, "id long, hashes binary")
+                    arrays.append((_unpack(hashes), _unpack(ids), _unpack(at)))
+        if arrays:
+            hashes, ids, at = (np.concatenate(c) for c in zip(*arrays, strict=True))
+            order = np.lexsort((ids, hashes))
+            shared = order[_shared(hashes[order], ids[order])]
+            yield from _by_id(ids[shared], at[shared])
 
+    return (texts.mapInArrow(index, "part int, hashes binary, ids binary, places binary")
+            .repartition(ranges, "part").mapInArrow(meet, "id long, places binary"))
 
-def _surroundings(candidates: DataFrame) -> DataFrame:
-    """For each shared suffix of a text: where the strings that hold its beginning
-    start (``place``), its hash, and a hash of all bytes of these strings together."""
-    schema = "id long, place int, beginning long, around long"
-    reach = LENGTH - BEGINNING
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high in pieces(batch.column(1)):
-                owner, at, hashes, data, starts = indexed_suffixes(batch.column(1).slice(low, high - low))
-                wanted = batch.column(2).slice(low, high - low).to_pylist()
-                keep, edges = np.zeros(len(at), bool), np.searchsorted(owner, np.arange(len(wanted) + 1))
-                for i, parts in enumerate(wanted):
-                    here = slice(edges[i], edges[i + 1])
-                    keep[here] = np.isin(hashes[here], np.frombuffer(b"".join(parts), np.int64))
-                owner, at, hashes = owner[keep], at[keep], hashes[keep]
-                begin = np.maximum(at - reach, starts[owner])
-                end = np.minimum(at + LENGTH, starts[owner + 1] - 1)
-                # Cut-off surroundings only equal ones cut off alike.
-                around = mix(span_hasher(data)(begin, end) + (at - begin).astype(np.uint64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(batch.column(0).slice(low, high - low).to_numpy()[owner]),
-                     pa.array((at - starts[owner] - reach).astype(np.int32)), pa.array(hashes),
-                     pa.array(around.view(np.int64))], names=["id", "place", "beginning", "around"])
+def _shared(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by hash and id, have a hash that another id has too."""
+    if not len(hashes):
+        return np.zeros(0, bool)
+    firsts = np.flatnonzero(np.diff(hashes, prepend=-1))
+    sizes = np.diff(firsts, append=len(hashes))
+    return np.repeat(ids[firsts] != ids[firsts + sizes - 1], sizes)
 
-    return candidates.select("id", "text", "hashes").mapInArrow(compare, schema)
 
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(column, kinds[kind]) for column, (_, kind) in zip(
+        zip(*rows, strict=True), fields, strict=True)], names=[name for name, _ in fields])
 
-def _repeated_strings(candidates: DataFrame) -> DataFrame:
-    """``id`` and ``spans`` of the strings of LENGTH bytes around the ``places`` of a
-    text that also stand around the places of a text with a smaller id.
 
-    As with suffixes, hashes travel as sorted packed arrays dealt out by hash range. Of the
-    texts of a batch with the same string only the first one goes there; the others
-    are known to repeat it. So a very common string is a small entry too.
-    """
-    ranges = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def strings(texts: pa.Array, places: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        data, starts = text_bytes(texts)
-        owner = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
-        low = np.maximum(starts[owner] + places.flatten().to_numpy(), starts[owner])
-        high = np.minimum(starts[owner] + places.flatten().to_numpy() + _FITS, starts[owner + 1] - LENGTH)
-        steps = np.bincount(low, minlength=len(data)) - np.bincount(high, minlength=len(data))
-        at = np.flatnonzero(np.cumsum(steps))
-        owner = np.searchsorted(starts, at, side="right") - 1
-        return span_hasher(data)(at, at + LENGTH), owner, at - starts[owner]
+def _by_id(ids: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The places of each id as one row."""
+    if len(ids):
+        order = np.argsort(ids, kind="stable")
+        ids, places = ids[order], places[order].astype(np.int64)
+        edges = np.flatnonzero(np.append(True, np.diff(ids) != 0))
+        yield _batch([(ids[a], places[a:b].tobytes()) for a, b in zip(edges, [*edges[1:], len(ids)], strict=True)],
+                     "id long, places binary")
+
+
+def _long_matches(candidates: DataFrame, ranges: int) -> DataFrame:
+    """``id``, ``start`` and ``end`` of the strings around the ``places`` of a text that also
+    stand around the places of a text with a smaller id. Spans of one text may overlap."""
+    fields = "part int, around binary, ids binary, places binary, valid binary, open binary"
+
+    def deal(arrays: list[SuffixArray]) -> pa.RecordBatch:
+        array = scan(joined(arrays))
+        covered = array.open == 0
+        ids, start, end = array.take(covered).spans()
+        rows = [(int(ids[some].sum() % ranges), None, _pack(ids[some]), _pack(start[some]), _pack(end[some]), None)
+                for some in np.array_split(np.arange(len(ids)), 1 + len(ids) // 10_000) if len(some)]
+        array = array.take(~covered)
+        beginning = np.zeros((len(array.ids), -(-BEGINNING // 8) * 8), np.uint8)
+        beginning[:, :BEGINNING] = array.around[:, REACH:LENGTH]
+        key = np.zeros(len(array.ids), np.uint64)
+        for word in beginning.view(np.uint64).T:
+            key = mix(key * np.uint64(31) + word)
+        part = ((key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(ranges + 1))
+        for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+            if a < b:
+                here = array.take(order[a:b])
+                rows.append((p, pa.compress(here.around.tobytes(), "zstd", asbytes=True), *map(_pack, here[1:])))
+        return _batch(rows, fields)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
-            found = []
             for low, high in pieces(batch.column(1)):
-                part = batch.slice(low, high - low)
-                hashes, owner, start = strings(part.column(1), part.column(2))
-                found.append(((hashes >> np.uint64(1)).view(np.int64), part.column(0).to_numpy()[owner], start))
-            if not found:
-                continue
-            hashes, ids, start = (np.concatenate(c) for c in zip(*found, strict=True))
-            later, order = _later(hashes, ids)
-            hashes, ids, start = hashes[order], ids[order], start[order]
-            rows = []
-            if later.any():
-                rows.append((int(hashes[later][0] % ranges), None, _pack(ids[later]), _pack(start[later])))
-            hashes, ids, start = (c[~later] for c in (hashes, ids, start))
-            edges = np.searchsorted((hashes >> 31) * ranges >> 32, np.arange(ranges + 1))
-            rows += [(p, _pack(hashes[a:b]), _pack(ids[a:b]), _pack(start[a:b]))
-                     for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
-            if rows:
-                part, packed, owners, begins = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part, pa.int32()), *(pa.array(c, pa.binary()) for c in (packed, owners, begins))],
-                    names=["part", "hashes", "ids", "starts"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, open_ = [], []
+                ids, texts, places = (c.slice(low, high - low) for c in batch.columns)
+                data, starts = text_bytes(texts)
+                places = [np.unique(np.frombuffer(b"".join(p), np.int64)) for p in places.to_pylist()]
+                owner = np.repeat(np.arange(len(places)), [len(p) for p in places])
+                at = np.concatenate(places) + starts[owner]
+                for some in np.array_split(np.arange(len(at)), 1 + len(at) // SCANNED_TOGETHER):
+                    waiting.append(surroundings(data, starts, owner[some], at[some], ids.to_numpy()[owner[some]]))
+                    size += len(some)
+                    if size >= SCANNED_TOGETHER:
+                        yield deal(waiting)
+                        waiting, size = [], 0
+        if size:
+            yield deal(waiting)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        family = IndexFamily()
         for batch in batches:
-            for _, hashes, ids, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if hashes is None:
-                    known.append((_unpack(ids), _unpack(start)))
+            arrays = []
+            for _, around, ids, *columns in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                ids = _unpack(ids)
+                if around is None:
+                    family.spans.append((ids, _unpack(columns[0]), _unpack(columns[1])))
                 else:
-                    open_.append((_unpack(hashes), _unpack(ids), _unpack(start)))
-        if open_:
-            hashes, ids, start = (np.concatenate(c) for c in zip(*open_, strict=True))
-            later, order = _later(hashes, ids)
-            known.append((ids[order][later], start[order][later]))
-        if known:
-            ids, start = (np.concatenate(c) for c in zip(*known, strict=True))
-            order = np.lexsort((start, ids))
-            ids, start = ids[order], start[order]
-            edges = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1, append=ids[-1:] + 1))
+                    size = len(ids) * (REACH + LENGTH)
+                    text = np.frombuffer(pa.decompress(around, size, "zstd", asbytes=True), np.uint8)
+                    at, valid, open_ = map(_unpack, columns)
+                    family.add(SuffixArray(text.reshape(-1, REACH + LENGTH), ids, at,
+                                           valid.astype(np.uint32), open_.astype(np.uint32)))
+            yield from given(family)
+        family.finish()
+        yield from given(family)
+
+    def given(family: IndexFamily) -> Iterator[pa.RecordBatch]:
+        for ids, start, end in family.spans:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[edges[:-1]]),
-                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array((start << 32) + start + LENGTH))],
-                names=["id", "spans"])
-
-    packed = candidates.select("id", "text", "places").mapInArrow(
-        cut, "part int, hashes binary, ids binary, starts binary")
-    return packed.repartition("part").mapInArrow(compare, "id long, spans array<long>")
-
+                [pa.array(ids), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], names=["id", "start", "end"])
+        family.spans = []
 
-def _later(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order by hash and id, and which entries in it follow a smaller id with the same hash."""
-    order = np.lexsort((ids, hashes))
-    if not len(order):
-        return np.zeros(0, bool), order
-    firsts = np.flatnonzero(np.diff(hashes[order], prepend=-1))
-    least = np.repeat(ids[order][firsts], np.diff(firsts, append=len(order)))
-    return ids[order] > least, order
-
-
-def _joined_spans(spans: DataFrame) -> DataFrame:
-    """Overlapping and touching spans of each ``id`` joined; a span is start * 2**32 + end."""
-    schema = "id long, spans array<struct<start: int, end: int>>"
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for parts in batch.column(1):
-                both = np.sort(parts.values.flatten().to_numpy())
-                start, end = both >> 32, np.maximum.accumulate(both & 0xFFFFFFFF)
-                new = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
-                rows.append([{"start": a, "end": b} for a, b in zip(
-                    start[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist(), strict=True)])
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], names=["id", "spans"])
-
-    return spans.groupBy("id").agg(F.collect_list("spans").alias("spans")).mapInArrow(join, schema)
+    return (candidates.select("id", "text", "places").mapInArrow(index, fields)
+            .repartition(ranges, "part").mapInArrow(meet, "id long, start int, end int"))
 
 
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id``, ``text`` and ``spans`` (byte ``start`` and ``end``) of the texts with strings
-    of ``LENGTH`` bytes that also occur in a text with a smaller id.
+    """``id`` and ``spans`` (byte ``start`` and ``end``, in no order, some overlapping) of the texts
+    with strings of ``LENGTH`` bytes that also occur in a text with a smaller id.
 
     Ids are integers and name one text each; rows with a null id, and null and short
-    texts, have no spans. Strings are told apart by 63-bit hashes.
+    texts, have no spans.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "repeats")
-
-    def stored(name: str, table: DataFrame) -> DataFrame:
-        return store(table, f"{folder}/{name}")
-
+    folder = new_run_dir(docs.sparkSession, "repeats")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")) \
         .where(F.col("id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    # A copy of an earlier text goes as a whole, whatever it holds.
-    digests = texts.select("id", F.md5(F.col("text").cast("binary")).alias("digest"))
-    firsts = stored("firsts", digests.groupBy("digest").agg(
-        F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"))
-    copies = stored("copies", digests.join(firsts, "digest").where("id > first").select("id"))
-    shared = shared_suffixes(texts).join(copies, "id", "left_anti").groupBy("id").agg(
-        F.collect_list("hashes").alias("hashes"))
-    candidates = stored("candidates", texts.join(shared, "id"))
-    around = stored("around", _surroundings(candidates))
-    # Equal surroundings in an earlier text settle all strings around a suffix at once.
-    kinds = stored("kinds", around.groupBy("beginning", "around").agg(F.min("id").alias("first")))
-    judged = stored("judged", around.join(kinds, ["beginning", "around"]).select(
-        "id", "place", F.when(F.col("id") == F.col("first"), F.col("beginning")).alias("beginning")))
-    start, end = F.greatest("place", F.lit(0)).cast("long"), F.col("place") + 2 * LENGTH - BEGINNING
-    settled = judged.where("beginning IS NULL").groupBy("id").agg(
-        F.collect_list(F.shiftleft(start, 32) + end).alias("spans"))
-    # Where surroundings differ, their strings are compared one by one.
-    several = kinds.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
-    places = judged.join(several, "beginning").groupBy("id").agg(F.collect_list("place").alias("places"))
-    single = stored("single", _repeated_strings(candidates.join(places, "id")))
-    spans = stored("spans", _joined_spans(settled.unionByName(single)))
-    whole = texts.join(copies, "id", "left_semi").select(
-        "id", "text", F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end"))).alias("spans"))
-    return candidates.join(spans, "id").select("id", "text", "spans").unionByName(whole)
+    # A copy of an earlier text goes as a whole, whatever it holds, and shows nothing that the earlier text doesn't.
+    digests = store(texts.select("id", F.octet_length("text").alias("end"), F.md5(F.col("text").cast("binary")).alias("digest")),
+                    f"{folder}/digests")
+    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = store(digests.join(firsts, "digest").where("id > first").select("id", "end"), f"{folder}/copies")
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                 (digests.agg(F.sum("end")).first()[0] or 0) // RANGE_BYTES)
+    originals = texts.join(copies, "id", "left_anti")
+    places = store(_shared_beginnings(originals, ranges), f"{folder}/places")
+    candidates = originals.join(places.groupBy("id").agg(F.collect_list("places").alias("places")), "id")
+    spans = store(_long_matches(candidates, ranges), f"{folder}/spans")
+    return (spans.unionByName(copies.select("id", F.lit(0).alias("start"), "end")).groupBy("id")
+            .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
 def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -360,14 +399,15 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                     [part.column(0), pa.array(removed, pa.int64()), pa.array(count, pa.int64()), pa.array(digest)],
                     names=["id", "n_removed", "n_spans", "cut_sha256"])
 
-    changed = repeated_spans(docs, id_column, text_column).mapInArrow(
-        cut, "id long, n_removed long, n_spans long, cut_sha256 string")
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    whole = docs.select(F.col(id_column), F.octet_length(text).cast("long").alias("n_bytes"),
-                        F.sha2(text.cast("binary"), 256).alias("whole_sha256"))
+    texts = docs.select(F.col(id_column).alias("own"), F.col(id_column).cast("long").alias("id"),
+                        F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    changed = texts.join(repeated_spans(docs, id_column, text_column), "id").select("id", "text", "spans").mapInArrow(
+        cut, "id long, n_removed long, n_spans long, cut_sha256 string").dropDuplicates(["id"])
+    whole = texts.select("own", "id", F.octet_length("text").cast("long").alias("n_bytes"),
+                         F.sha2(F.col("text").cast("binary"), 256).alias("whole_sha256"))
     none = F.lit(0).cast("long")
-    return whole.join(changed, whole[id_column] == changed["id"], "left").select(
-        id_column, "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
+    return whole.join(changed, "id", "left").select(
+        F.col("own").alias(id_column), "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
         F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256"))
 
 

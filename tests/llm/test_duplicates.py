@@ -2,14 +2,18 @@
 
 import collections
 import hashlib
+import random
 import re
 
+import numpy as np
+import pytest
 from corpus import ODD, ascii_lower, sentence, table
+from pyspark.sql import functions as F
 
 from paddock.llm.cleaning import quality
 from paddock.llm.decontamination import find_overlaps, remove_overlapping
 from paddock.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
-from paddock.llm.repeats import cut_repeats
+from paddock.llm.repeats import IndexFamily, cut_repeats, scan, surroundings
 
 
 def replaced(text: str, every: int) -> str:
@@ -46,25 +50,72 @@ def test_near_copies_among_pages_of_one_template(spark):
         assert {r["doc_id"]: r["class_id"] for r in found} == {i: copies.get(i, i) for i in range(len(texts))}
 
 
-def test_repeats_match_a_plain_search(spark):
-    base = [sentence(i, 40) for i in range(6)]
-    texts = [*ODD, *base, base[0], base[1][7:90] + " new end " + base[2][30:], "é" + base[3][:49], base[3][:50] + "x",
-             "line " * 30, sentence(9, 5) + base[4] + base[4], "x" * 300, "yx" + "x" * 200,
-             2 * f"some words before it all {base[5][20:80]} and others after that, "]
+def plain_cuts(texts: list, length: int = 50) -> dict:
+    """What ``cut_repeats`` has to return for texts with the ids 0, 1, 2 and so on."""
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
-        strings = [data[k:k + 50] for k in range(len(data) - 49)]
-        gone = {k + j for k, s in enumerate(strings) if s in seen for j in range(50)}
-        seen.update(strings)
-        runs = sum(k - 1 not in gone for k in gone)
-        kept = bytes(b for k, b in enumerate(data) if k not in gone)
-        expected[i] = (len(data), len(gone), runs, hashlib.sha256(kept).hexdigest())
+        gone = np.zeros(len(data) + 1, int)
+        own = [data[k:k + length] for k in range(len(data) - length + 1)]
+        for k, string in enumerate(own):
+            if string in seen:
+                gone[k:k + length] = 1
+        seen.update(own)
+        kept = bytes(b for b, g in zip(data, gone, strict=False) if not g)
+        expected[i] = (len(data), int(gone.sum()), int((np.diff(gone, prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_repeats_match_a_plain_search(spark):
+    rng = random.Random(7)
+    shared = [sentence(i, 14) for i in range(6)]
+    texts = [*ODD, *(" ".join(rng.choice([sentence(900 + i, 9), *shared])[rng.randrange(30):] for _ in range(5)) for i in range(60)),
+             shared[0][:50], shared[0][1:51], shared[0][:49], (shared[1] + "\0") * 3, "ab" * 90, "ab" * 40, "\0" * 80, "\0" * 90]
+    base = [sentence(i, 40) for i in range(6)]
+    texts += [*base, base[0], base[1][7:90] + " new end " + base[2][30:], "é" + base[3][:49], base[3][:50] + "x",
+              "line " * 30, sentence(9, 5) + base[4] + base[4], "x" * 300, "yx" + "x" * 200,
+              2 * f"some words before it all {base[5][20:80]} and others after that, "]
     docs = table(spark, texts)
-    assert {r["doc_id"]: tuple(r)[1:] for r in cut_repeats(docs).collect()} == expected
+    assert {r["doc_id"]: tuple(r)[1:] for r in cut_repeats(docs).collect()} == plain_cuts(texts)
     assert cut_repeats(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 4, 200])
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_repeats_over_few_and_many_partitions(spark, partitions, coalesce):
+    passage = "The same sentence stands here twice and is quite long, too. "
+    texts = [passage * 2, passage * 2, "Something else. " + passage, None]
+    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": coalesce}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        docs = table(spark, texts).select(F.col("doc_id").alias("id"), "text", "hashes")
+        assert {r["id"]: tuple(r)[1:] for r in cut_repeats(docs, "id").collect()} == plain_cuts(texts)
+        assert cut_repeats(docs.unionAll(docs), "id").count() == 8
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_levels_meet_once_each():
+    """Arrays taken in one by one find what one scan over all of them finds."""
+    rng = np.random.default_rng(3)
+    data = rng.integers(97, 99, 4000, np.uint8)
+    data[2000:2300], data[3000:3200] = data[100:400], data[150:350]
+    starts = np.arange(0, 4001, 400)
+    at = np.arange(0, 3990, 3)
+    owner = np.searchsorted(starts, at, side="right") - 1
+    family = IndexFamily()
+    for some in np.array_split(np.arange(len(at)), 23):
+        family.add(scan(surroundings(data, starts, owner[some], at[some], owner[some])))
+    assert len(family.levels) < 10
+    family.finish()
+    whole = scan(surroundings(data, starts, owner, at, owner)).spans()
+    found = [np.concatenate(c) for c in zip(*family.spans, strict=True)]
+    assert len(whole[0]) and sorted(zip(*found, strict=True)) == sorted(zip(*whole, strict=True))
+
+
 def test_overlaps_tolerate_replaced_words(spark):
     item = sentence(1, 25)
     texts = [*ODD, f"before {item} after", f"a b {replaced(item, 5)} c", f"a {replaced(item, 3)}", item.upper(),
