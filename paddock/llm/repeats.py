@@ -35,7 +35,7 @@ _FITS = REACH + 1
 #: Bits kept of a beginning's hash; two beginnings with one hash only cost a comparison.
 HASH_BITS = 48
 #: Text whose suffixes one task compares.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 8 << 20
 #: Suffixes that a batch gathers before it becomes an array.
 SCANNED_TOGETHER = 500_000
 
