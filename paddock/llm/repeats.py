@@ -37,7 +37,9 @@ HASH_BITS = 48
 #: Text whose suffixes one task compares.
 RANGE_BYTES = 8 << 20
 #: Suffixes that a batch gathers before it becomes an array.
-SCANNED_TOGETHER = 500_000
+GATHERED = 500_000
+#: Text that is searched for suffixes at once.
+INDEXED_BYTES = 1 << 20
 
 
 def indexed_suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -210,29 +212,36 @@ def _shared_beginnings(texts: DataFrame, ranges: int) -> DataFrame:
     arrays, one for each batch and hash range. Those that several texts of a batch have are known to
     be shared: they are spread over all ranges, and one of them stands for the batch in its own range.
     """
+    def deal(found: list[tuple]) -> pa.RecordBatch:
+        hashes, ids, at = (np.concatenate(c) for c in zip(*found, strict=True))
+        order = np.lexsort((ids, hashes))
+        hashes, ids, at = hashes[order], ids[order], at[order]
+        first = np.diff(hashes, prepend=-1) != 0
+        several = _shared(hashes, ids)
+        edges = np.searchsorted((hashes >> HASH_BITS - 32) * ranges >> 32, np.arange(ranges + 1))
+        rows = []
+        for part, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+            here = np.arange(a, b)[(first | ~several)[a:b]]
+            if len(here):
+                rows.append((part, _pack(hashes[here]), _pack(ids[here]), _pack(at[here])))
+        spread = np.flatnonzero(several)
+        for some in np.array_split(spread, 1 + len(spread) // 10_000):
+            if len(some):
+                rows.append((int(hashes[some].sum() % ranges), None, _pack(ids[some]), _pack(at[some])))
+        return _batch(rows, "part int, hashes binary, ids binary, places binary")
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
-            found = []
-            for low, high in pieces(batch.column(1)):
+            for low, high in pieces(batch.column(1), INDEXED_BYTES):
                 owner, at, hashes, _, starts = indexed_suffixes(batch.column(1).slice(low, high - low))
-                found.append((hashes, batch.column(0).slice(low, high - low).to_numpy()[owner], at - starts[owner]))
-            hashes, ids, at = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
-            order = np.lexsort((ids, hashes))
-            hashes, ids, at = hashes[order], ids[order], at[order]
-            first = np.diff(hashes, prepend=-1) != 0
-            several = _shared(hashes, ids)
-            edges = np.searchsorted((hashes >> HASH_BITS - 32) * ranges >> 32, np.arange(ranges + 1))
-            rows = []
-            for part, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                here = np.arange(a, b)[(first | ~several)[a:b]]
-                if len(here):
-                    rows.append((part, _pack(hashes[here]), _pack(ids[here]), _pack(at[here])))
-            spread = np.flatnonzero(several)
-            for some in np.array_split(spread, 1 + len(spread) // 10_000):
-                if len(some):
-                    rows.append((int(hashes[some].sum() % ranges), None, _pack(ids[some]), _pack(at[some])))
-            if rows:
-                yield _batch(rows, "part int, hashes binary, ids binary, places binary")
+                waiting.append((hashes, batch.column(0).slice(low, high - low).to_numpy()[owner], at - starts[owner]))
+                size += len(at)
+                if size >= GATHERED:
+                    yield deal(waiting)
+                    waiting, size = [], 0
+        if size:
+            yield deal(waiting)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = []
@@ -313,10 +322,10 @@ def _long_matches(candidates: DataFrame, ranges: int) -> DataFrame:
                 places = [np.unique(np.frombuffer(b"".join(p), np.int64)) for p in places.to_pylist()]
                 owner = np.repeat(np.arange(len(places)), [len(p) for p in places])
                 at = np.concatenate(places) + starts[owner]
-                for some in np.array_split(np.arange(len(at)), 1 + len(at) // SCANNED_TOGETHER):
+                for some in np.array_split(np.arange(len(at)), 1 + len(at) // GATHERED):
                     waiting.append(surroundings(data, starts, owner[some], at[some], ids.to_numpy()[owner[some]]))
                     size += len(some)
-                    if size >= SCANNED_TOGETHER:
+                    if size >= GATHERED:
                         yield deal(waiting)
                         waiting, size = [], 0
         if size:
