@@ -12,9 +12,9 @@ Texts that agree on a whole band of coordinates are compared on their sets of
 five-word shingles; links at the similarity threshold join texts into classes.
 
 A bucket of such texts is first compared with its first and last text, which settles
-groups of copies. Where that leaves several classes in a bucket, its texts are also
-matched by their rarest shingles: two texts at the threshold share one of them, while
-pages that have only their template in common don't.
+groups of copies. Where that leaves several classes in a bucket, its texts are looked at
+more closely: what most of them have is left out, and the rest is signed again. So pages
+that have only their template in common don't meet any more.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.texts import map_texts, mix, pieces, runs, span_hasher, store, text_bytes
+from paddock.llm.texts import map_texts, mix, runs, span_hasher, store, text_bytes
 from paddock.operators.graph import connected_components
 from paddock.session import new_run_dir
 from paddock.sources.readers import read_table
@@ -37,10 +37,10 @@ from paddock.sources.readers import read_table
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 20, 4
 COORDINATES = BANDS * ROWS
-#: Cells in which shingles are counted to tell rare ones. Shared cells cost time, not links.
-CELLS = 1 << 20
-#: Texts with a common rare shingle that are matched at once.
-BLOCK_TEXTS = 500
+#: Texts whose numbers fit beside a shingle's hash into 64 bits.
+OWNERS = 1 << 14
+#: Buckets of a text in a crowd, each from one coordinate of its own shingles.
+OWN_BUCKETS = 40
 #: Darts in a unit cell follow a Poisson distribution of mean one.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])
 #: ASCII letters in lower case, 0 between words, all other bytes as they are.
@@ -52,6 +52,10 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     A text of fewer words is one shingle of all of them; one without words has none.
     """
+    if len(texts) > OWNERS:
+        parts = [shingles(texts.slice(low, OWNERS)) for low in range(0, len(texts), OWNERS)]
+        owner, elements, counts = (np.concatenate(c) for c in zip(*parts, strict=True))
+        return owner + np.repeat(np.arange(len(parts)) * OWNERS, [len(part[0]) for part in parts]), elements, counts
     data, starts = text_bytes(texts)
     folded = _FOLD[data]
     begin, end = runs(folded > 0)
@@ -161,119 +165,120 @@ def _single_shingles(texts: pa.Array, weigh_repeats: bool) -> tuple[np.ndarray,
     return owner, elements
 
 
-def _cell_counts(texts: DataFrame, weigh_repeats: bool) -> np.ndarray:
-    """How many shingles of a one-column table fall into each cell."""
+def _elements(texts: DataFrame, weigh_repeats: bool) -> DataFrame:
+    """The shingles of each text (``id``, ``text``) as an array without repeats."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
+    def compute(batch: pa.Array) -> list:
+        owner, elements = _single_shingles(batch, weigh_repeats)
+        ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(batch)))))
+        return [pa.ListArray.from_arrays(ends.astype(np.int32), elements.view(np.int64))]
+
+    return map_texts(texts, [T.StructField("elements", T.ArrayType(T.LongType()))], lambda: compute, "id", "text")
+
+
+def _own_buckets(texts: DataFrame) -> DataFrame:
+    """Buckets of one coordinate each, from a signature of the ``own`` shingles of every text."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in pieces(batch.column(0)):
-                _, elements = _single_shingles(batch.column(0).slice(low, high - low), weigh_repeats)
-                total += np.bincount((elements % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[at])], names=["cell", "n"])
+            own = batch.column(1)
+            owner = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+            found = dart_signatures(owner, own.flatten().to_numpy().view(np.uint64), np.ones(len(owner)), len(own))[:, :OWN_BUCKETS]
+            rows, bands = np.nonzero(found)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(bands.astype(np.int32)),
+                                              pa.array(found[rows, bands].view(np.int64))], names=["id", "band", "value"])
 
-    found = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CELLS, np.int64)
-    counts[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    return counts
+    return texts.select("id", "own").mapInArrow(sign, T.StructType([
+        texts.schema["id"], T.StructField("band", T.IntegerType()), T.StructField("value", T.LongType())]))
 
 
-def _rare_shingle_pairs(texts: DataFrame, similarity: float, weigh_repeats: bool, folder: str) -> DataFrame:
-    """Pairs ``a`` < ``b`` of texts (``id``, ``text``, ``component``) that may reach the
-    similarity, without those inside a component.
+def _shared_buckets(banded: DataFrame) -> DataFrame:
+    """The rows of buckets with several texts, with the bucket's first and last text and its size."""
+    buckets = banded.groupBy("band", "value").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where(F.col("low") < F.col("high"))
+    return banded.join(buckets, ["band", "value"])
 
-    With all shingles in one order, the first that two texts share has at least as many
-    behind it, in both texts, as they must share besides. So it stands near the front of both,
-    and nearest in the smaller text. Rare shingles come first, to keep the groups small.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(_cell_counts(texts.select("text"), weigh_repeats))
-    fields = [T.StructField("size", T.LongType()), T.StructField("front", T.ArrayType(T.LongType()))]
 
-    def build():
-        counts = shared.value
+def _closer_look(texts: DataFrame, unsettled: DataFrame, weigh_repeats: bool, folder: str) -> tuple[DataFrame, DataFrame]:
+    """New buckets for the texts of ``unsettled`` ones, and pairs (``id``, ``other``) worth a comparison.
 
-        def compute(batch: pa.Array) -> list:
-            owner, elements = _single_shingles(batch, weigh_repeats)
-            order = np.lexsort((elements, counts[(elements % np.uint64(CELLS)).astype(np.int64)], owner))
-            sizes = np.bincount(owner, minlength=len(batch))
-            place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
-            front = place <= (sizes * (1 - similarity) + 1e-6)[owner]
-            ends = np.concatenate(([0], np.cumsum(np.bincount(owner[front], minlength=len(batch)))))
-            return [sizes, pa.ListArray.from_arrays(ends.astype(np.int32), elements[order][front].view(np.int64))]
+    A text is seen beside the others of its most crowded bucket. Shingles that most of them have say
+    nothing about who is close to whom, so buckets are made from the others. Two texts that are similar without
+    sharing any of these are both close to what is common, and so to the text that strays least from it.
+    """
+    homes = unsettled.groupBy("id").agg(F.max(F.struct("n", "band", "value")).alias("home"))
+    rows = store(_elements(texts.join(homes, "id").select("id", "text"), weigh_repeats).join(homes, "id"), f"{folder}/elements")
+    sizes = rows.groupBy("home").agg(F.count("*").alias("texts"))
+    common = (rows.select("home", F.explode("elements").alias("element")).groupBy("home", "element").agg(F.count("*").alias("have"))
+              .join(sizes, "home").where("2 * have > texts").groupBy("home").agg(F.collect_list("element").alias("common")))
+    own = F.array_except("elements", F.coalesce("common", F.array().cast("array<long>")))
+    seen = store(rows.join(common, "home", "left").select("id", "home", own.alias("own"), (
+        2 * F.size(own) + F.coalesce(F.size("common"), F.lit(0)) - F.size("elements")).alias("strays")), f"{folder}/own")
+    middle = seen.groupBy("home").agg(F.min(F.struct("strays", "id"))["id"].alias("other"))
+    placed = store(_shared_buckets(_own_buckets(seen)), f"{folder}/buckets")
+    return placed, seen.join(middle, "home").select("id", "other").unionByName(_with_ends(placed))
 
-        return compute
 
-    fronts = map_texts(texts, fields, build, "id", "text").join(texts.select("id", "component"), "id")
-    needed = 2 * similarity / (1 + similarity)
-    rows = store(fronts.select("id", "component", "size", F.posexplode("front").alias("place", "shingle"))
-                 .withColumn("near", F.col("place") <= F.col("size") * (1 - needed) + 1e-6), f"{folder}/fronts")
-    groups = (rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                          F.max("component").alias("high"), F.max("near").alias("any_near"))
-              .where("any_near and low < high").select("shingle", "n"))
-    blocks = store(rows.join(groups, "shingle")
-                   .withColumn("block", F.expr(f"pmod(xxhash64(id), ceil(n / {BLOCK_TEXTS}))"))
-                   .groupBy("shingle", "component", "near", "block")
-                   .agg(F.collect_list(F.struct("id", "size", "place")).alias("members")), f"{folder}/blocks")
-    smaller = blocks.where("near").select("shingle", F.col("component").alias("own"), F.col("members").alias("mine"))
-    fits = f"""filter(members, y -> (x.size, x.id) < (y.size, y.id) and greatest(x.place - x.size, y.place - y.size)
-               + {similarity / (1 + similarity)!r}D * (x.size + y.size) <= 1e-6D)"""
-    return (smaller.join(blocks, "shingle").where("own != component")
-            .select(F.explode("mine").alias("x"), "members").select("x.id", F.explode(F.expr(fits)).alias("y"))
-            .select(F.least("id", "y.id").alias("a"), F.greatest("id", "y.id").alias("b")).distinct())
+def _with_ends(placed: DataFrame) -> DataFrame:
+    return placed.select("id", F.explode(F.array("low", "high")).alias("other"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, weigh_repeats: bool = False,
                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``class_id`` for every row: the least id among the texts linked with it.
+    """``class_id`` and ``n_links`` for every row; the class is the least id among the texts linked with it.
 
     Two texts are linked if their five-word shingles have at least the given Jaccard
     similarity; ``weigh_repeats`` counts repeated shingles as often as they occur.
     Equal shingle sets form one class without comparison. Texts without any word, null
     ones included, share one class. Within a band's bucket every text is compared with the
     bucket's first and last text, so a large group of copies costs one or two comparisons
-    a text and band. If a bucket then still holds several classes, links between them are
-    found through the texts' rarest shingles.
+    a text and band. Buckets that then still hold several classes are looked at more closely until
+    that finds no further link. ``n_links`` counts the texts with other shingles to which the row's text was found similar.
     """
-    spark = docs.sparkSession
+    folder = new_run_dir(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    folder = new_run_dir(spark, "near-duplicates")
-    _signature_rows(texts, weigh_repeats).write.parquet(f"{folder}/signatures")
-    signed = spark.read.parquet(f"{folder}/signatures")
+    signed = store(_signature_rows(texts, weigh_repeats), f"{folder}/signatures")
     distinct = signed.groupBy("same").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     banded = distinct.where(F.col("same") != 0).select("id", F.posexplode("bands").alias("band", "value"))
-    buckets = banded.groupBy("band", "value") \
-        .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where(F.col("low") < F.col("high"))
-    placed = store(banded.join(buckets, ["band", "value"]), f"{folder}/buckets")
-    pairs = (placed.select("id", F.explode(F.array("low", "high")).alias("other")).where(F.col("id") != F.col("other"))
-             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    placed = store(_shared_buckets(banded), f"{folder}/buckets")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
+        ordered = pairs.where(F.col("id") != F.col("other")).select(
+            F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
         left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-        return store(pairs.join(left, "a").join(right, "b")
+        return store(ordered.join(left, "a").join(right, "b")
                      .where(_similarity(weigh_repeats)("text_a", "text_b") >= similarity).select("a", "b"), f"{folder}/{name}")
 
     def components(links: DataFrame) -> DataFrame:
         members = links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("group"))
-        return connected_components(members).select(F.col("node").alias("least"), "component")
+        return store(connected_components(members).select(F.col("node").alias("id"), "component"), f"{folder}/classes-{look}")
 
-    links = linked(pairs, "links")
+    look, links = 0, linked(_with_ends(placed), "links")
     classes = components(links)
-    # Up to three texts have all been compared with each other.
-    crowded = placed.where("n > 3").join(classes.withColumnRenamed("least", "id"), "id", "left") \
-        .select("id", "band", "value", F.coalesce("component", "id").alias("component"))
-    mixed = crowded.groupBy("band", "value").agg(F.min("component").alias("first"), F.max("component").alias("last")) \
-        .where(F.col("first") < F.col("last")).select("band", "value")
-    unsettled = store(crowded.join(mixed, ["band", "value"]).select("id", "component").distinct(), f"{folder}/unsettled")
-    if not unsettled.isEmpty():
-        chosen = store(texts.join(unsettled, "id"), f"{folder}/texts")
-        more = linked(_rare_shingle_pairs(chosen, similarity, weigh_repeats, folder), "more-links")
-        if not more.isEmpty():
-            classes = components(links.union(more))
+    while True:
+        # Up to three texts have all been compared with each other.
+        crowded = placed.where("n > 3").join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = crowded.groupBy("band", "value").agg(F.min("component").alias("first"), F.max("component").alias("last")) \
+            .where(F.col("first") < F.col("last")).select("band", "value")
+        unsettled = store(crowded.join(mixed, ["band", "value"]).select("id", "band", "value", "n"), f"{folder}/unsettled-{look}")
+        if unsettled.isEmpty():
+            break
+        look += 1
+        placed, pairs = _closer_look(texts, unsettled, weigh_repeats, f"{folder}/look-{look}")
+        own, other = (classes.select(F.col("id").alias(c), F.col("component").alias(f"class_{c}")) for c in ("id", "other"))
+        apart = pairs.distinct().join(own, "id", "left").join(other, "other", "left").where(
+            F.coalesce("class_id", "id") != F.coalesce("class_other", "other"))
+        more = linked(apart.select("id", "other"), f"links-{look}")
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        classes = components(links)
+    counts = links.select(F.explode(F.array("a", "b")).alias("least")).groupBy("least").agg(F.count("*").alias("n_links"))
     named = signed.select("id", "same").join(distinct.select("same", F.col("id").alias("least")), "same")
-    return named.join(classes, "least", "left").select(
-        F.col("id").alias(id_column), F.coalesce("component", "least").alias("class_id"))
+    return named.join(classes.withColumnRenamed("id", "least"), "least", "left").join(counts, "least", "left").select(
+        F.col("id").alias(id_column), F.coalesce("component", "least").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
 def keep_one_per_class(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
