@@ -34,15 +34,13 @@ def race_timestamp(date: str | Column, time: str | Column) -> Column:
 def clock_to_ms(text: str | Column) -> Column:
     """A lap or session time ``m:ss.SSS`` (one or more minute digits) as milliseconds.
 
-    Any other text, the empty string, ``\\N`` and NULL give NULL.
+    Any other text, the empty string, ``\\N``, NULL and times beyond a 32-bit number give NULL.
     """
     t = _c(text)
-    pattern = r"^(\d+):(\d{2})\.(\d{3})$"
-    minutes = F.regexp_extract(t, pattern, 1).cast("long")
-    seconds = F.regexp_extract(t, pattern, 2).cast("long")
-    millis = F.regexp_extract(t, pattern, 3).cast("long")
+    pattern = r"\A(\d+):(\d{2})\.(\d{3})\z"
+    minutes, seconds, millis = (F.regexp_extract(t, pattern, part).try_cast("decimal(38,0)") for part in (1, 2, 3))
     total = minutes * 60000 + seconds * 1000 + millis
-    return F.when(t.rlike(pattern), total.cast("int"))
+    return F.when(t.rlike(pattern), total.try_cast("int"))
 
 
 def ms_to_clock(ms: str | Column) -> Column:

@@ -1,21 +1,12 @@
 """Incremental loading of dated deliveries into keyed silver tables.
 
-A keyed table lives in one folder:
-
-* ``deltas/generation=<g>/file_date=<d>/``: the rows of delivery ``d``, one per key;
-* ``base/<g>/``: a compacted copy of the table, made of all deltas of generations before ``g``;
-* ``_log/``: one row per completed delivery.
-
-The current table is, per key, the row of the greatest ``file_date`` among the
-newest base and the deltas since: a merge by key, resolved by Spark as one
-shuffle on the key. Applying a delivery writes only that delivery's partition,
-so the cost of a load grows with the delivery, not with the table. Pending
-deliveries are applied one at a time in date order, each recorded once it is
-written, and the table is stored merged after every few of them, so that reads
-don't visit all old deliveries. Re-applying a delivery replaces its own partition with
-the same rows. A restart applies every delivery that isn't recorded, so an
-interruption at any point converges to the same table, and a delivery that arrives
-after later-dated ones, or after a compaction, is merged like any other.
+A keyed table is plain Parquet with one partition per delivery, holding the delivery's
+row of each key. The current table is the latest row of every key, one shuffle on the key. So the
+cost of a load grows with the delivery, not with the table; applying a delivery again replaces its own
+partition with the same rows; and one that arrives after later-dated ones is merged like any other.
+
+Pending deliveries are applied one at a time in date order, each recorded once it is
+written. A restart applies every delivery that isn't recorded.
 """
 
 from __future__ import annotations
@@ -24,12 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.operators.latest import latest_rows
 from paddock.plans.gold import build_race_results, driver_standings
 from paddock.plans.ingest import SPECS, DatasetSpec, read_raw
-from paddock.sources.readers import dated_delivery_path, path_exists
+from paddock.sources.readers import delivery_folders, path_exists
 
 LOG_SCHEMA = StructType([StructField("file_date", StringType(), False),
                          StructField("applied_at", StringType(), False)])
@@ -44,16 +35,13 @@ class KeyedTable:
     root: str
 
     @property
-    def deltas(self) -> str:
-        return f"{self.root}/deltas"
+    def rows(self) -> str:
+        return f"{self.root}/rows"
 
     @property
     def log(self) -> str:
         return f"{self.root}/_log"
 
-    def base(self, generation: int) -> str:
-        return f"{self.root}/base/{generation}"
-
 
 def results_table(root: str) -> KeyedTable:
     return KeyedTable(SPECS["results"], ("result_id",), root)
@@ -72,15 +60,8 @@ def lap_times_table(root: str) -> KeyedTable:
 
 
 def available_deliveries(spark: SparkSession, bronze_root: str) -> list[str]:
-    """Delivery dates present below a source folder, oldest first.
-
-    Listed by Spark from file paths alone (file contents are not read), so it
-    works on any file system the cluster uses.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .load(bronze_root).select(F.col("path").alias("p")))
-    dated = files.select(F.regexp_extract("p", r".*/(?:file_date=)?(\d{4}-\d{2}-\d{2})/", 1).alias("d"))
-    return sorted(r.d for r in dated.where(F.col("d") != "").distinct().collect())
+    """Delivery dates present below a source folder, oldest first."""
+    return sorted(delivery_folders(spark, bronze_root))
 
 
 def completed_deliveries(spark: SparkSession, log: str) -> list[str]:
@@ -97,86 +78,42 @@ def _record(spark: SparkSession, log: str, deliveries: list[str]) -> None:
      .coalesce(1).write.mode("append").parquet(log))
 
 
-def _delivery_rows(spark: SparkSession, table: KeyedTable, bronze_root: str,
-                   deliveries: list[str]) -> DataFrame:
-    paths = [dated_delivery_path(spark, bronze_root, d) for d in deliveries]
-    rows = read_raw(spark, table.spec, paths).select(*table.spec.project(),
-                                                     F.col("_delivery").alias("file_date"))
-    # Copies of a key within one delivery are identical: keep one.
-    return rows.dropDuplicates([*table.keys, "file_date"])
-
-
 def apply_deliveries(spark: SparkSession, table: KeyedTable, bronze_root: str,
-                     deliveries: list[str] | None = None, per_job: int = 1, merge_after: int = 25) -> list[str]:
+                     deliveries: list[str] | None = None, per_job: int = 1) -> list[str]:
     """Apply deliveries in date order; returns the ones applied by this call.
 
     Without ``deliveries``, every available delivery that isn't recorded is
     applied, whatever its date. Named deliveries are (re)applied even if already recorded.
     ``per_job`` is how many deliveries one Spark job writes, for loading a long history;
-    they are recorded in the log only after their data is written. With ``merge_after``
-    or more deliveries since the table was last stored merged, it is stored so again.
+    they are recorded in the log only after their data is written.
     """
+    folders = delivery_folders(spark, bronze_root)
     if deliveries is None:
-        done = set(completed_deliveries(spark, table.log))
-        deliveries = [d for d in available_deliveries(spark, bronze_root) if d not in done]
+        deliveries = sorted(set(folders) - set(completed_deliveries(spark, table.log)))
     deliveries = sorted(deliveries)
-    base = _latest_base(spark, table)
-    generation = F.lit(base).alias("generation")
     for start in range(0, len(deliveries), per_job):
         chunk = deliveries[start:start + per_job]
-        rows = _delivery_rows(spark, table, bronze_root, chunk)
-        # Rebalanced, not repartitioned, on the delivery: a large delivery (the
-        # first one carries all earlier history) is split across several tasks.
-        (rows.select("*", generation).hint("rebalance", "file_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("generation", "file_date").parquet(table.deltas))
+        rows = read_raw(spark, table.spec, [folders[d] for d in chunk]).select(
+            *table.spec.project(), F.col("_delivery").alias("file_date"))
+        # Copies of a key within one delivery are identical: keep one. Rebalanced, not repartitioned, on the
+        # delivery: a large delivery (the first one carries all earlier history) is split across several tasks.
+        (rows.dropDuplicates([*table.keys, "file_date"]).hint("rebalance", "file_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(table.rows))
         _record(spark, table.log, chunk)
-    if deliveries and _open_deliveries(spark, table, base) >= merge_after:
-        compact(spark, table)
     return deliveries
 
 
-def _open_deliveries(spark: SparkSession, table: KeyedTable, base: int) -> int:
-    """Deliveries written since base ``base``, counted from file paths."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table.deltas)
-    parts = files.select(F.regexp_extract("path", r"/generation=(\d+)/", 1).cast("int").alias("g"),
-                         F.regexp_extract("path", r"/file_date=([^/]+)/", 1).alias("d"))
-    return parts.where(F.col("g") >= base).distinct().count()
-
-
-def _latest_base(spark: SparkSession, table: KeyedTable) -> int:
-    """Generation of the newest base; 0 without one."""
-    if not path_exists(spark, f"{table.root}/base"):
-        return 0
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{table.root}/base")
-    return files.agg(F.max(F.regexp_extract("path", r"/base/(\d+)/", 1).cast("int"))).first()[0] or 0
-
-
-def _versions(spark: SparkSession, table: KeyedTable, since: int = 0) -> DataFrame:
-    """Delivered rows of the generations from ``since`` on, with their ``generation``."""
-    schema = _row_schema(spark, table).add("generation", IntegerType())
-    if not path_exists(spark, table.deltas):
+def delivered_rows(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """The rows of all applied deliveries."""
+    schema = _row_schema(spark, table)
+    if not path_exists(spark, table.rows):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table.deltas).select(*schema.names).where(F.col("generation") >= since)
+    return spark.read.schema(schema).parquet(table.rows).select(*schema.names)
 
 
 def current(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """The table as of all applied deliveries: per key, the latest delivery's row."""
-    schema, base = _row_schema(spark, table), _latest_base(spark, table)
-    rows = _versions(spark, table, base)
-    if base:
-        stored = spark.read.schema(schema).parquet(table.base(base))
-        rows = rows.unionByName(stored.select("*", F.lit(-1).alias("generation")))
-    # A delivery applied again after a compaction replaces its rows in the base.
-    rows = rows.withColumn("_version", F.struct("file_date", "generation"))
-    return latest_rows(rows, table.keys, "_version").select(*schema.names)
-
-
-def compact(spark: SparkSession, table: KeyedTable) -> int:
-    """Write the current table as a new base, so later reads skip the deltas so far;
-    returns its generation."""
-    generation = _latest_base(spark, table) + 1
-    current(spark, table).write.mode("overwrite").parquet(table.base(generation))
-    return generation
+    return latest_rows(delivered_rows(spark, table), table.keys)
 
 
 def _row_schema(spark: SparkSession, table: KeyedTable) -> StructType:
@@ -206,18 +143,21 @@ def refresh_standings(spark: SparkSession, results: KeyedTable, standings_path:
         deliveries = [d for d in available_deliveries(spark, bronze_root) if d not in set(loaded)]
     rewritten: set[int | None] = set()
 
-    def show(due: list[str]) -> None:
-        found = _changed_seasons(spark, results, due, races, again=bool(shown & set(due)))
+    def show(due: list[str], left: list[int | None]) -> None:
+        found = sorted({*left, *_changed_seasons(spark, results, due, races, again=bool(shown & set(due)))},
+                       key=lambda year: (year is None, year))
         _write_seasons(spark, results, standings_path, found, races, circuits, drivers, constructors)
         _record(spark, log, due)
         rewritten.update(found)
 
     left_over = [d for d in loaded if d not in shown]
     if left_over:
-        show(left_over)
+        show(left_over, [])
     for delivery in sorted(deliveries):
+        # Rows that a delivery held before it is applied again may be gone afterwards.
+        left = _changed_seasons(spark, results, [delivery], races, again=True) if delivery in shown else []
         apply_deliveries(spark, results, bronze_root, [delivery])
-        show([delivery])
+        show([delivery], left)
     return list(rewritten)
 
 
@@ -225,16 +165,16 @@ def _changed_seasons(spark: SparkSession, results: KeyedTable, due: list[str], r
                      again: bool) -> list[int | None]:
     """Seasons of results that differ with and without the ``due`` deliveries, before and
     after the change. For deliveries applied ``again`` every result they hold counts."""
-    versions = _versions(spark, results)
+    versions = delivered_rows(spark, results)
     is_due = F.col("file_date").isin(due)
     delivered = versions.where(is_due).select("result_id").distinct()
     # NULL ids are one key of the table, as in its merge.
     touched = versions.alias("v").join(delivered.alias("d"), F.expr("v.result_id <=> d.result_id"), "left_semi")
     if not again:
-        values = F.struct(*[c for c in versions.columns if c not in ("file_date", "generation")])
-        order = F.struct("file_date", "generation")
+        values = F.struct(*[c for c in versions.columns if c != "file_date"])
         states = touched.groupBy("result_id").agg(
-            F.max_by(values, order).alias("now"), F.max_by(F.when(~is_due, values), F.when(~is_due, order)).alias("was"))
+            F.max_by(values, "file_date").alias("now"),
+            F.max_by(F.when(~is_due, values), F.when(~is_due, F.col("file_date"))).alias("was"))
         changed = states.where(~F.col("now").eqNullSafe(F.col("was")))
         touched = changed.select(F.explode(F.array("now.race_id", "was.race_id")).alias("race_id"))
     return [r.race_year for r in touched.select("race_id").distinct().join(races, "race_id")

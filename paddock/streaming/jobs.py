@@ -17,11 +17,13 @@ from paddock.streaming.keyed import delivery_stream, keyed_state, run_first_arri
 LAP_KEY = ["raceId", "driverId", "lap"]
 
 
-def lap_times_first_arrival(spark: SparkSession, lap_root: str, work: str,
-                            files_per_batch: int | None = None) -> DataFrame:
+def lap_times_first_arrival(spark: SparkSession, lap_root: str, work: str) -> DataFrame:
     """Each lap once, as it first arrived, with the date of that delivery; later
-    copies, including re-deliveries weeks later, are dropped."""
-    stream = delivery_stream(spark, SPECS["lap_times"], lap_root, files_per_batch)
+    copies, including re-deliveries weeks later, are dropped.
+
+    All deliveries present are one batch, in which the earliest date wins, whatever the order of their files.
+    """
+    stream = delivery_stream(spark, SPECS["lap_times"], lap_root)
     run_first_arrivals(stream, LAP_KEY, ["position", "time", "milliseconds"], f"{work}/sink", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/sink").select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "position", "time",

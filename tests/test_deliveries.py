@@ -22,21 +22,18 @@ def points(spark, table) -> dict:
     return {r.result_id: r.points for r in inc.current(spark, table).collect()}
 
 
-def test_late_deliveries_are_merged_before_and_after_compaction(spark, scratch):
+def test_late_and_repeated_deliveries_are_merged(spark, scratch):
     table = inc.results_table(new_run_dir(spark, "late"))
     deliver(scratch, "2024-01-14", {"resultId": 1, "raceId": 1, "points": 25.0})
     assert inc.apply_deliveries(spark, table, scratch) == ["2024-01-14"]
     deliver(scratch, "2024-01-07", {"resultId": 1, "raceId": 1, "points": 18.0}, {"resultId": 2, "raceId": 1, "points": 15.0})
     assert inc.apply_deliveries(spark, table, scratch) == ["2024-01-07"]
     assert points(spark, table) == {1: 25.0, 2: 15.0}
-    inc.compact(spark, table)
     deliver(scratch, "2024-01-10", {"resultId": 2, "raceId": 1, "points": 12.0}, {"resultId": 3, "raceId": 1, "points": 10.0})
     assert inc.apply_deliveries(spark, table, scratch) == ["2024-01-10"]
     deliver(scratch, "2024-01-14", {"resultId": 1, "raceId": 1, "points": 24.0})
     inc.apply_deliveries(spark, table, scratch, ["2024-01-14"])
     assert points(spark, table) == {1: 24.0, 2: 12.0, 3: 10.0}
-    inc.compact(spark, table)
-    assert points(spark, table) == {1: 24.0, 2: 12.0, 3: 10.0}
 
 
 @pytest.fixture()

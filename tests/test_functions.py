@@ -10,9 +10,9 @@ from paddock.functions.text import fold_text
 
 def test_clock_to_ms(spark):
     df = spark.createDataFrame([("1:23.456",), ("12:00.001",), ("\\N",), ("",), (None,),
-                                ("1:2.345",), ("83.456",)], "t string")
+                                ("1:2.345",), ("83.456",), ("1:23.456\n",), ("9" * 50 + ":00.000",), ("99999:00.000",)], "t string")
     got = [r.ms for r in df.select(clock_to_ms("t").alias("ms")).collect()]
-    assert got == [83456, 720001, None, None, None, None, None]
+    assert got == [83456, 720001] + [None] * 8
 
 
 def test_ms_to_clock(spark):
