@@ -4,7 +4,7 @@ repeated keys) and on the smallest regular tables."""
 import pytest
 
 import compare
-from paddock.plans import driver_graphs, features, history, search, standings_history
+from paddock.plans import cube, driver_graphs, features, history, pit_strategy, search, standings_history
 from paddock.plans import lap_analytics as laps
 from paddock.plans import pipeline
 from paddock.plans import quality
@@ -30,6 +30,9 @@ JOBS = {
     "results_correction_audit": quality.results_correction_audit_job,
     "circuits_history_versions": history.circuits_history_versions_job,
     "driver_name_search": search.driver_name_search_job,
+    "points_cube": cube.points_cube_job,
+    "pit_lane_overlaps": pit_strategy.pit_lane_overlaps_job,
+    "common_stop_patterns": pit_strategy.common_stop_patterns_job,
     "race_entry_features": features.race_entry_features_job,
     "standings_version_history": standings_history.standings_version_history_job,
     "teammate_components": driver_graphs.teammate_components_job,
