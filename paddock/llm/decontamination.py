@@ -2,7 +2,8 @@
 
 A seed hashes five words of a stretch and ignores the others, so a replaced word in
 an ignored place doesn't hide a copied passage. The two masks together hit every
-stretch of 12 to 20 words in which at most a fifth of the words was replaced. Seeds of texts and
+stretch of 12 to 20 words in which at most a fifth of the words was replaced. Shorter items have masks
+of their own, as long as the run of words that so many replacements must leave. Seeds of texts and
 benchmark items are joined; each hit gives an alignment, which is then compared word
 by word.
 """
@@ -18,6 +19,10 @@ from paddock.sources.readers import read_table
 
 #: Word offsets that each mask reads.
 MASKS = ((0, 1, 2, 4, 5), (0, 2, 4, 7, 8))
+#: Least and greatest number of words of an item, and the masks it is searched with.
+ITEM_MASKS = ((1, 1, ((0,),)), (2, 5, ((0, 1),)), (6, 11, ((0, 1, 2),)), (12, None, MASKS))
+#: Items of fewer words stand in many texts by chance, and don't condemn one.
+TELLING_WORDS = 6
 #: An alignment counts if this share of the words in a stretch of this length is equal.
 SIMILARITY, STRETCH = 0.8, 20
 #: Benchmark seeds sent to every executor at once; more are searched in turns.
@@ -37,11 +42,11 @@ def _seeds(hashes: str, mask: tuple[int, ...]) -> Column:
         F.lit(mask[-1]), first, *(F.get(hashes, i + offset) for offset in mask[1:])))
 
 
-def _seed_rows(table: DataFrame, hashes: str, position: str, *keep: str) -> DataFrame:
-    """One row per seed, with its position in the text."""
-    first = F.greatest(F.size(hashes) - MASKS[0][-1], F.lit(0))
+def _seed_rows(table: DataFrame, masks: tuple[tuple[int, ...], ...], hashes: str, position: str, *keep: str) -> DataFrame:
+    """One row per seed of one or two masks, with its position in the text."""
+    first = F.greatest(F.size(hashes) - masks[0][-1], F.lit(0))
     exploded = table.select(*keep, first.alias("_first"),
-                            F.posexplode(F.concat(*(_seeds(hashes, m) for m in MASKS))).alias("_at", "seed"))
+                            F.posexplode(F.concat(*(_seeds(hashes, m) for m in masks))).alias("_at", "seed"))
     at = F.when(F.col("_at") < F.col("_first"), F.col("_at")).otherwise(F.col("_at") - F.col("_first"))
     return exploded.select(*keep, at.alias(position), "seed")
 
@@ -52,27 +57,30 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     """Texts that hold a benchmark passage: id, item, ``start_word`` of the item in the
     text, ``n_equal`` words of the item found there, and ``similarity`` of the best stretch.
 
-    One row per text and item, with the best alignment (the first of equals). Items
-    shorter than a mask are too short to tell from chance and never match; null texts
+    One row per text and item, with the best alignment (the first of equals). Items of
+    any length are found, those under five words only unchanged; null texts
     and items match nothing. The benchmark is searched in as many turns as its seeds
     need to stay below ``broadcast_bytes`` each.
     """
-    items = benchmark.select(F.col(item_column).alias("item_id"), _word_hashes(item_text).alias("item")) \
-        .where(F.size("item") > MASKS[0][-1])
-    words = items.agg(F.sum(F.size("item"))).first()[0] or 0
-    turns = 1 + words * len(MASKS) * _SEED_BYTES // broadcast_bytes
+    items = benchmark.select(F.col(item_column).alias("item_id"), _word_hashes(item_text).alias("item"))
     hashed = docs.select(F.col(id_column).alias("id"), _word_hashes(text_column).alias("words"))
-    seeds = _seed_rows(hashed, "words", "at", "id", "words")
+    kinds = [items.where(F.size("item").between(least, most) if most else F.size("item") >= least) for least, most, _ in ITEM_MASKS]
     found = []
-    for turn in range(turns):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn)
-        wanted = _seed_rows(part.withColumn("length", F.size("item")), "item", "item_at", "item_id", "length")
-        hits = seeds.join(F.broadcast(wanted), "seed").select(
-            "id", "item_id", (F.col("at") - F.col("item_at")).alias("start"),
-            F.transform(F.sequence(F.lit(0), F.col("length") - 1),
-                        lambda i: F.get("words", F.col("at") - F.col("item_at") + i)).alias("aligned"))
-        once = hits.groupBy("id", "item_id", "start").agg(F.first("aligned").alias("aligned"))
-        found.append(once.join(F.broadcast(part), "item_id"))
+    for kind, (_, most, masks) in zip(kinds, ITEM_MASKS, strict=True):
+        words = kind.agg(F.sum(F.size("item"))).first()[0] or 0
+        if most and not words:
+            continue
+        turns = 1 + words * len(masks) * _SEED_BYTES // broadcast_bytes
+        seeds = _seed_rows(hashed, masks, "words", "at", "id", "words")
+        for turn in range(turns):
+            part = kind.where(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn)
+            wanted = _seed_rows(part.withColumn("length", F.size("item")), masks, "item", "item_at", "item_id", "length")
+            hits = seeds.join(F.broadcast(wanted), "seed").select(
+                "id", "item_id", (F.col("at") - F.col("item_at")).alias("start"),
+                F.transform(F.sequence(F.lit(0), F.col("length") - 1),
+                            lambda i: F.get("words", F.col("at") - F.col("item_at") + i)).alias("aligned"))
+            once = hits.groupBy("id", "item_id", "start").agg(F.first("aligned").alias("aligned"))
+            found.append(once.join(F.broadcast(part), "item_id"))
     compared = reduce(DataFrame.unionByName, found).select(
         "id", "item_id", "start",
         F.zip_with("aligned", "item", lambda a, b: a.eqNullSafe(b).cast("int")).alias("equal"))
@@ -91,8 +99,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
 
 def remove_overlapping(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
-    """The rows whose text holds no benchmark passage, all columns kept."""
-    found = find_overlaps(docs, benchmark, id_column, text_column).select(F.col(id_column).alias("_found")).distinct()
+    """The rows whose text holds no passage of a benchmark item of ``TELLING_WORDS`` or more, all columns kept.
+
+    A null text holds none.
+    """
+    telling = benchmark.where(F.size(_word_hashes("text")) >= TELLING_WORDS)
+    found = find_overlaps(docs, telling, id_column, text_column).select(F.col(id_column).alias("_found")).distinct()
     return docs.join(found, docs[id_column].eqNullSafe(found["_found"]), "left_anti")
 
 

@@ -187,6 +187,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     order = np.argsort(known)
     shared = spark.sparkContext.broadcast((known[order], frequent.column("n").to_numpy()[order]))
     total = train_tokens + distinct + 1
+    # Chances are taken from rounded counts, so their sum has to be made of these too.
+    level = F.floor(F.log2(F.col("n") + F.lit(0.5)))
+    rounded_total = (words.agg(F.sum(F.when(F.col("n") == 1, 1.0).otherwise(1.5 * F.pow(F.lit(2.0), level)))).first()[0] or 0) + distinct + 1
     ends = model.counts(np.array([_END]))[0]
 
     fields = [T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()),
@@ -210,7 +213,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
             two, asked = np.zeros(len(grams)), (one > 0) & (before > 0)  # no pair is more frequent than its words
             two[asked] = np.minimum(model.counts(pairs(grams, owner)[asked]), before[asked])
             share = np.where(before > 0, PAIR_SHARE, 0.0)
-            chance = share * two / np.maximum(before, 1) + (1 - share) * (one + 1) / total
+            # The least count that a pair can have, over the greatest of its first word: all pairs add up to one at most.
+            least, most = np.where(two > 1, two / 1.5, two), np.where(before > 1, before / 0.75 - 1, 1)
+            chance = share * least / most + (1 - share) * (one + 1) / rounded_total
             others = np.bincount(owner[~found], minlength=size)
             return [np.bincount(owner, minlength=size), np.bincount(owner[found], minlength=size),
                     np.bincount(owner[found], single, size), np.bincount(owner, np.log10(chance), size),

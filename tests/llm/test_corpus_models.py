@@ -76,6 +76,12 @@ def test_base_scores_match_a_plain_count(spark):
     assert score_texts(docs.limit(0), docs).count() == 0
 
 
+def test_no_text_is_more_than_certain(spark):
+    for texts in ([None] * 4, ["a"] * 7, ["a b"] * 5 + ["a c"] * 2, ["a a a a a a a"] * 3):
+        docs = table(spark, texts)
+        assert all(r["score"] < 0 for r in score_texts(docs, docs).collect())
+
+
 def test_filter_returns_rounded_counts(spark):
     rng = np.random.default_rng(1)
     grams = rng.integers(-2**63, 2**63, 3000)

@@ -131,6 +131,30 @@ def test_overlaps_tolerate_replaced_words(spark):
     assert find_overlaps(docs, benchmark.limit(0)).count() == 0 == find_overlaps(docs.limit(0), benchmark).count()
 
 
+def test_overlaps_match_a_plain_search_for_items_of_any_length(spark):
+    rng = random.Random(12)
+    items = [sentence(400 + size, size) for size in [*range(1, 14), 19, 20, 26]]
+    texts = []
+    for item in items:
+        for changes in range(4):
+            words = item.split()
+            for at in rng.sample(range(len(words)), min(changes, len(words))):
+                words[at] = "changed"
+            texts.append(" ".join([sentence(len(texts), rng.randrange(9)), *words, sentence(900 + len(texts), 3)]))
+
+    def similarity(text: str, item: str) -> float:
+        own, wanted = ([w for w in re.split(r"[\W_]+", t.lower()) if w] for t in (text, item))
+        stretch, best = min(len(wanted), 20), 0
+        for start in range(1 - len(wanted), len(own)):
+            equal = [0 <= start + i < len(own) and own[start + i] == w for i, w in enumerate(wanted)]
+            best = max(best, *(sum(equal[i:i + stretch]) for i in range(len(wanted) - stretch + 1)))
+        return best / stretch
+
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_overlaps(table(spark, texts), benchmark).collect()}
+    assert found == {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if similarity(text, item) >= 0.8}
+
+
 def test_quality_measures_match_a_plain_count(spark):
     text = "\n".join(sentence(i, 12) + "." for i in range(6))
     menu = "Home | News | Shop | About | Login"
