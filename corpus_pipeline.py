@@ -19,23 +19,24 @@ from paddock.sources.readers import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language that the labelled ones teach."""
+    """Drops documents in no language that the labelled ones teach, and those without any letter:
+    null and empty texts go here."""
     model = train(docs)
     return keep_identified(docs, *model, usual=usual_likelihoods(docs, *model))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of every group of exact and near copies."""
+    """Keeps the document with the least id of every group of exact and near copies."""
     return keep_one_per_class(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold passages of the benchmark."""
+    """Drops documents that hold passages of the benchmark; null items match nothing."""
     return remove_overlapping(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blanks out secrets in the texts; every document stays."""
+    """Blanks out secrets in the texts and counts their characters again; every document stays."""
     kind = docs.schema["n_chars"].dataType
     return redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast(kind))
 
