@@ -39,6 +39,8 @@ BANDS, ROWS = 20, 4
 COORDINATES = BANDS * ROWS
 #: Texts whose numbers fit beside a shingle's hash into 64 bits.
 OWNERS = 1 << 14
+#: Text that is signed at once.
+SIGNED_BYTES = 1 << 20
 #: Buckets of a text in a crowd, each from one coordinate of its own shingles.
 OWN_BUCKETS = 40
 #: Darts in a unit cell follow a Poisson distribution of mean one.
@@ -135,7 +137,7 @@ def _signature_rows(docs: DataFrame, weigh_repeats: bool) -> DataFrame:
 
         return compute
 
-    return map_texts(docs, fields, build, "id", "text")
+    return map_texts(docs, fields, build, "id", "text", SIGNED_BYTES)
 
 
 def _similarity(weigh_repeats: bool):
@@ -173,7 +175,7 @@ def _elements(texts: DataFrame, weigh_repeats: bool) -> DataFrame:
         ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(batch)))))
         return [pa.ListArray.from_arrays(ends.astype(np.int32), elements.view(np.int64))]
 
-    return map_texts(texts, [T.StructField("elements", T.ArrayType(T.LongType()))], lambda: compute, "id", "text")
+    return map_texts(texts, [T.StructField("elements", T.ArrayType(T.LongType()))], lambda: compute, "id", "text", SIGNED_BYTES)
 
 
 def _own_buckets(texts: DataFrame) -> DataFrame:
