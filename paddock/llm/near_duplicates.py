@@ -39,6 +39,8 @@ BANDS, ROWS = 20, 4
 COORDINATES = BANDS * ROWS
 #: Texts whose numbers fit beside a shingle's hash into 64 bits.
 OWNERS = 1 << 14
+#: Pairs of whole texts that a worker holds at once.
+PAIRS_AT_ONCE = 500
 #: Text that is signed at once.
 SIGNED_BYTES = 1 << 20
 #: Buckets of a text in a crowd, each from one coordinate of its own shingles.
@@ -250,7 +252,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, weig
         right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
         left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
         return store(ordered.join(left, "a").join(right, "b")
-                     .where(_similarity(weigh_repeats)("text_a", "text_b") >= similarity).select("a", "b"), f"{folder}/{name}")
+                     .where(_similarity(weigh_repeats)("text_a", "text_b") >= similarity).select("a", "b"),
+                     f"{folder}/{name}", batch_rows=PAIRS_AT_ONCE)
 
     def components(links: DataFrame) -> DataFrame:
         members = links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("group"))

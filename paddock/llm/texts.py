@@ -53,20 +53,26 @@ def map_texts(docs: DataFrame, fields: list[T.StructField],
     return docs.select(id_column, text_column).mapInArrow(run, schema)
 
 
-def store(table: DataFrame, path: str) -> DataFrame:
+def store(table: DataFrame, path: str, batch_rows: int | None = None) -> DataFrame:
     """Write a table between two steps of a job and read it back.
 
     The shuffle files of the step are removed with its end, not at some later garbage
     collection: nothing needs them once the table stands in the shared folder.
+    ``batch_rows`` is how many rows Python workers receive at once, for rows that are large.
     """
-    spark, setting = table.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    conf = table.sparkSession.conf
+    wanted = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    if batch_rows:
+        wanted["spark.sql.execution.arrow.maxRecordsPerBatch"] = str(batch_rows)
+    before = {name: conf.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            conf.set(name, value)
         table.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(setting, before)
-    return spark.read.parquet(path)
+        for name, value in before.items():
+            conf.set(name, value)
+    return table.sparkSession.read.parquet(path)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
