@@ -1,5 +1,5 @@
-"""Streaming jobs: lap-time dedup, live race positions, pit-stop windows and
-season standings from results deliveries.
+"""Streaming jobs: lap-time dedup, live race positions, pit-stop windows, out-laps
+after pit stops and season standings from results deliveries.
 
 Every job takes the delivery folder of its source and a working folder, runs
 its stream until the available input is processed (or keeps running), and
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans.ingest import SPECS
 from paddock.streaming.keyed import delivery_stream, keyed_state, run_first_arrivals, run_keyed_aggregation
+from paddock.streaming.out_laps import run_out_laps
 
 LAP_KEY = ["raceId", "driverId", "lap"]
 
@@ -67,6 +68,20 @@ def pit_stop_lap_windows(spark: SparkSession, pit_root: str, work: str, width: i
         F.count(F.lit(1)).alias("stops"), F.countDistinct("driverId").alias("drivers"))
 
 
+def pit_stop_out_laps(spark: SparkSession, pit_root: str, lap_root: str, work: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Each pit stop with the lap that followed it, reported by the batch in which the
+    second of the two arrives; ``complete_date`` is the later of their delivery dates.
+
+    A stop or lap counts as it first arrived (within a batch: with its earliest date).
+    Stops without a lap number, or whose next lap never comes, are not reported.
+    """
+    stops = delivery_stream(spark, SPECS["pit_stops"], pit_root, files_per_batch)
+    laps = delivery_stream(spark, SPECS["lap_times"], lap_root, files_per_batch)
+    run_out_laps(stops, laps, f"{work}/sink", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/sink").drop("batch_id")
+
+
 def season_points_from_stream(spark: SparkSession, results_root: str, races: DataFrame,
                               work: str, files_per_batch: int | None = None) -> DataFrame:
     """Season points, wins and entries per driver id from the results stream.
