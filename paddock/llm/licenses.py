@@ -26,24 +26,59 @@ NOTICES = {
     "cc-by-nc": "CC BY-NC",
 }
 
-# License texts and longer notices, in template markup.
+# What the BSD licenses have in common; holders' names are replaceable.
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: <<var;match=".{0,1}">>
+    Redistributions of source code must retain the above copyright notice, this list of conditions
+    and the following disclaimer. <<var;match=".{0,1}">> Redistributions in binary form must reproduce
+    the above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution."""
+_BSD_DISCLAIMER = """This software is provided by <<var;match=".{1,12}">> "as is" and any express or implied
+    warranties, including, but not limited to, the implied warranties of merchantability and fitness for
+    a particular purpose are disclaimed. In no event shall <<var;match=".{1,12}">> be liable for any
+    direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited
+    to, procurement of substitute goods or services; loss of use, data, or profits; or business
+    interruption) however caused and on any theory of liability, whether in contract, strict liability, or
+    tort (including negligence or otherwise) arising in any way out of the use of this software, even if
+    advised of the possibility of such damage"""
+
+# Whole licenses, and the notices that longer licenses ask for, in template markup.
 TEMPLATES = {
-    "gpl-3": """GNU General Public License<<beginOptional>> as published by the Free Software
-        Foundation<<endOptional>>, <<beginOptional>>either <<endOptional>>version 3""",
-    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of
-        <<var;match="this software|this software and associated documentation files">>
-        <<beginOptional>>(the "Software")<<endOptional>>, to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software""",
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+        <<beginOptional>>and associated documentation files<<endOptional>> (the "Software"), to deal in the
+        Software without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+        Software is furnished to do so, subject to the following conditions: The above copyright notice and
+        this permission notice <<beginOptional>>(including the next paragraph)<<endOptional>> shall be included
+        in all copies or substantial portions of the Software. The Software is provided "as is", without
+        warranty of any kind, express or implied, including but not limited to the warranties of
+        merchantability, fitness for a particular purpose and noninfringement. In no event shall
+        <<var;match=".{1,12}">> be liable for any claim, damages or other liability, whether in an action of
+        contract, tort or otherwise, arising from, out of or in connection with the Software or the use or
+        other dealings in the Software""",
     "isc": """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this
-        software for any purpose with or without fee is hereby granted, provided that the above
-        copyright notice and this permission notice appear in all copies""",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: <<var;match=".{0,3}">>
-        Redistributions of source code must retain the above copyright notice""",
+        software for any purpose with or without fee is hereby granted, provided that the above copyright
+        notice and this permission notice appear in all copies. The software is provided "as is" and
+        <<var;match=".{1,12}">> disclaims all warranties with regard to this software including all implied
+        warranties of merchantability and fitness. In no event shall <<var;match=".{1,12}">> be liable for any
+        special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of
+        use, data or profits, whether in an action of contract, negligence or other tortious action, arising
+        out of or in connection with the use or performance of this software""",
+    "bsd-2": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "bsd-3": f"""{_BSD_CONDITIONS} <<var;match=".{{0,1}}">> Neither the name of <<var;match=".{{1,12}}">> nor the
+        names of <<var;match="its|the">> contributors may be used to endorse or promote products derived from
+        this software without specific prior written permission. {_BSD_DISCLAIMER}""",
     "apache-2": """Licensed under the Apache License, Version 2<<beginOptional>>.0<<endOptional>>
         (the "License"); you may not use <<var;match="this file|this work">> except in compliance
         with the License""",
+    "gpl-3": """GNU General Public License<<beginOptional>> as published by the Free Software
+        Foundation<<endOptional>>, <<beginOptional>>either <<endOptional>>version 3""",
+    "agpl-3": """GNU Affero General Public License<<beginOptional>> as published by the Free Software
+        Foundation<<endOptional>>, <<beginOptional>>either <<endOptional>>version 3""",
+    "lgpl-3": """GNU Lesser General Public License<<beginOptional>> as published by the Free Software
+        Foundation<<endOptional>>, <<beginOptional>>either <<endOptional>>version 3""",
+    "mpl-2": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
+        of the MPL was not distributed with this file, You can obtain one at""",
 }
 
 _MARKUP = re.compile(r'<<beginOptional>>|<<endOptional>>|<<var;match="([^"]*)">>')

@@ -9,7 +9,7 @@ import zlib
 import pytest
 from corpus import ODD, ascii_lower, sentence, table
 
-from paddock.llm.licenses import compile_template, license_places, scan_licenses, words_of
+from paddock.llm.licenses import TEMPLATES, compile_template, license_places, scan_licenses, words_of
 from paddock.llm.secret_scan import _BASE62, redact_secrets, scan_secrets
 from paddock.llm.sharding import Shard, assign_shards, even_tree, place, with_new_region
 
@@ -48,6 +48,23 @@ def test_counted_words_and_wrong_markup():
             compile_template(wrong)
 
 
+def test_licenses_are_accepted_whole_and_told_apart(spark):
+    def filled(label):
+        """A license's text with its markup resolved, in the usual capitals and layout."""
+        plain = re.sub("<<(begin|end)Optional>>", "", TEMPLATES[label])
+        plain = re.sub(r'<<var;match="\.\{0,1\}">>', "*", plain).replace('<<var;match="its|the">>', "its")
+        return re.sub(r'<<var;match="\.\{1,12\}">>', "THE COPYRIGHT HOLDERS AND CONTRIBUTORS", plain)
+
+    whole = ["mit", "isc", "bsd-2", "bsd-3"]
+    mit = filled("mit")
+    limited = mit.replace('The Software is provided', 'The Software shall be used for Good, not Evil. The Software is provided')
+    texts = [f"Copyright (c) Someone\n\n{filled(label)}.\n" for label in whole]
+    texts += [limited, mit[:400], "GNU Lesser General Public License, version 3", mit + "\n" + filled("bsd-3")]
+    got = {r["doc_id"]: r["labels"] for r in scan_licenses(table(spark, texts)).collect()}
+    assert limited != mit
+    assert [got[i] for i in range(len(texts))] == [*whole, "", "", "lgpl-3", "bsd-3,mit"]
+
+
 def test_secret_spans_match_plain_patterns(spark):
     # All credentials here are made up for the test.
     texts = [*ODD, 'é Password = "abcdefghijkl" x', "token: short secret=0123456789abcdef", "AKIA" * 6 + " AKIAshort",
