@@ -1,7 +1,7 @@
 """Line-first text cleaning with built-in functions only.
 
-Every line is judged on its own: by its punctuation, as navigation and as
-boilerplate. Failing lines are removed, and a text that loses too much is rejected.
+Every line is judged on its own: by its punctuation, as navigation, as a list of
+links and as boilerplate. Failing lines are removed, and a text that loses too much is rejected.
 Whole texts with too few or too many repeated words are rejected outright.
 """
 
@@ -18,23 +18,39 @@ MAX_REPEATED = 30  # percent of words
 MAX_LOST = 50  # percent of characters
 _SPACE = "[\\x20\\x09-\\x0D]+"
 _SYMBOLS = "[#*$%&|<>]"
+LIST_WORDS = 40  # from here on, a line without any punctuation is a list of keywords
 
 #: Wording of notices that surround a page's own text.
 BOILERPLATE = ("all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy",
                "use cookies", "enable javascript", "subscribe to our newsletter", "click here", "lorem ipsum",
                "sign up for", "follow us on")
 
+#: Lines that only lead elsewhere.
+MENU_LINES = ("home", "menu", "search", "log in", "login", "sign in", "sign up", "register", "read more", "learn more",
+              "show more", "next", "previous", "next page", "previous page", "back to top", "skip to content",
+              "skip to main content", "share", "print", "contact us", "about us", "site map", "sitemap")
+
+
+def _n_words(line: Column) -> Column:
+    return F.size(F.split(F.trim(line), _SPACE))
+
 
 def punctuation_fails(line: Column) -> Column:
-    """Many symbols, or words shouted with doubled marks, for the line's words."""
+    """Many symbols or doubled marks for the line's words, or very many words without any punctuation."""
     marks = F.regexp_count(line, F.lit("[#*$%&<>]+|[!?]{2,}"))
-    return marks * 3 > F.size(F.split(F.trim(line), _SPACE))
+    return (marks * 3 > _n_words(line)) | ((_n_words(line) >= LIST_WORDS) & ~line.rlike("\\p{Punct}|\\p{IsPunctuation}"))
 
 
 def navigation_fails(line: Column) -> Column:
-    """Menu entries or table cells: separators between nearly every few words."""
-    bars = F.regexp_count(line, F.lit("[|»›·•]"))
-    return (bars >= 2) & (bars * 5 > F.size(F.split(F.trim(line), _SPACE)))
+    """A menu's label, or entries and table cells: separators or wide gaps between nearly every few words."""
+    bars = F.regexp_count(line, F.lit("[|»›·•]|\\x20>\\x20|(?<=[^\\x20\\t])(\\t|\\x20{3,})(?=[^\\x20\\t])"))
+    return ((bars >= 2) & (bars * 5 > _n_words(line))) | F.lower(F.trim(line)).isin(*MENU_LINES)
+
+
+def links_fail(line: Column) -> Column:
+    """Web addresses make up more than half of the line."""
+    rest = F.regexp_replace(line, "(https?://|www\\.)[^\\x20\\x09-\\x0D]+", "")
+    return F.char_length(rest) * 2 < F.char_length(line)
 
 
 def boilerplate_fails(line: Column) -> Column:
@@ -44,8 +60,8 @@ def boilerplate_fails(line: Column) -> Column:
 
 def clean_lines(text: Column) -> Column:
     """The text's lines that pass every rule, in order."""
-    return F.filter(F.split(text, "\n"),
-                    lambda line: ~(punctuation_fails(line) | navigation_fails(line) | boilerplate_fails(line)))
+    return F.filter(F.split(text, "\n"), lambda line: ~(
+        punctuation_fails(line) | navigation_fails(line) | links_fail(line) | boilerplate_fails(line)))
 
 
 def _pair_up(hashes: str, distance: int) -> Column:

@@ -9,6 +9,7 @@ import zlib
 import pytest
 from corpus import ODD, ascii_lower, sentence, table
 
+from paddock.llm.cleaning import quality
 from paddock.llm.licenses import TEMPLATES, compile_template, license_places, scan_licenses, words_of
 from paddock.llm.secret_scan import _BASE62, redact_secrets, scan_secrets
 from paddock.llm.sharding import Shard, assign_shards, even_tree, place, with_new_region
@@ -128,3 +129,16 @@ def test_empty_tables(spark):
     for result in (scan_licenses(empty), scan_secrets(empty), redact_secrets(empty),
                    assign_shards(empty, tree, with_new_region(tree))):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("line, stays", [
+    ("A plain sentence about one thing.", True), ("", True), ("Chapter 3", True), ("Costs rose 5% & fell again later on.", True),
+    ("### $$$ buy *** now", False), ("WIN!!! NOW!!!", False), ("word " * 40, False), ("word " * 39, True),
+    ("word " * 40 + "end.", True), ("слово " * 40 + "»", True),
+    ("Home | News | Sport | Contact", False), ("Home > Shoes > Boots", False), ("News   Sport   Weather", False),
+    ("  Read more ", False), ("Read more about this in the second part.", True),
+    ("See https://example.org/a/long/path/to/a/page", False), ("The page https://example.org has a longer account of it.", True),
+    ("All rights reserved 2020", False), ("He said that all rights reserved to the crown " + "were long gone, " * 20, True)])
+def test_each_line_rule(spark, line, stays):
+    kept = quality(table(spark, [f"First line.\n{line}\nLast line."])).first()["clean_text"]
+    assert kept == (f"First line.\n{line}\nLast line." if stays else "First line.\nLast line.")
