@@ -43,6 +43,8 @@ OWNERS = 1 << 14
 PAIRS_AT_ONCE = 500
 #: Text that is signed at once.
 SIGNED_BYTES = 1 << 20
+#: Shingles and darts of texts in a crowd that are signed at once.
+SIGNED_ELEMENTS = 1 << 19
 #: Buckets of a text in a crowd, each from one coordinate of its own shingles.
 OWN_BUCKETS = 40
 #: Darts in a unit cell follow a Poisson distribution of mean one.
@@ -185,12 +187,15 @@ def _own_buckets(texts: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = batch.column(1)
-            owner = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
-            found = dart_signatures(owner, own.flatten().to_numpy().view(np.uint64), np.ones(len(owner)), len(own))[:, :OWN_BUCKETS]
-            rows, bands = np.nonzero(found)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(bands.astype(np.int32)),
-                                              pa.array(found[rows, bands].view(np.int64))], names=["id", "band", "value"])
+            work = np.cumsum(batch.column(1).value_lengths().to_numpy() + COORDINATES * 8)
+            ends = [*np.flatnonzero(np.diff(work // SIGNED_ELEMENTS)) + 1, len(work)]
+            for low, high in zip([0, *ends[:-1]], ends, strict=True):
+                ids, own = (column.slice(low, high - low) for column in batch.columns)
+                owner = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+                found = dart_signatures(owner, own.flatten().to_numpy().view(np.uint64), np.ones(len(owner)), len(own))[:, :OWN_BUCKETS]
+                rows, bands = np.nonzero(found)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(bands.astype(np.int32)),
+                                                  pa.array(found[rows, bands].view(np.int64))], names=["id", "band", "value"])
 
     return texts.select("id", "own").mapInArrow(sign, T.StructType([
         texts.schema["id"], T.StructField("band", T.IntegerType()), T.StructField("value", T.LongType())]))
