@@ -78,7 +78,7 @@ def pit_stop_out_laps(spark: SparkSession, pit_root: str, lap_root: str, work: s
     """
     stops = delivery_stream(spark, SPECS["pit_stops"], pit_root, files_per_batch)
     laps = delivery_stream(spark, SPECS["lap_times"], lap_root, files_per_batch)
-    run_out_laps(stops, laps, f"{work}/sink", f"{work}/checkpoint")
+    run_out_laps(stops, laps, f"{work}/sink", f"{work}/arrivals", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/sink").drop("batch_id")
 
 

@@ -1,60 +1,62 @@
 """Two streams that meet: pit stops and the laps after them.
 
-Stops and laps run through one stateful step, keyed by race and driver. Its state
-holds one driver's stops and laps of one race, so it stays small for each key, and
-it is checkpointed. A plain stream-stream join can't take its place: a repeated
-record must count with its earliest delivery, also when both come in one batch.
+Both arrive in one stream of records. Each batch is first stored as it came, which is all that
+later batches need to know, and then joined: a stop is reported by the batch that completes it.
+A plain stream-stream join can't take its place: a repeated record must count with its
+earliest delivery, also when both come in one batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-MATCHES = ("race_id bigint, driver_id bigint, stop string, lap int, stop_ms int, out_lap_ms int, "
-           "complete_date string")
-STATE = ("stops array<struct<stop: string, lap: int, ms: int, date: string>>, "
-         "laps array<struct<lap: int, ms: int, date: string>>")
-
-
-def _met(stops: dict, laps: dict) -> dict:
-    """The stops whose next lap is known, with the values to report."""
-    return {stop: (stop, lap, ms, laps[lap + 1][0], max(date, laps[lap + 1][1]))
-            for stop, (lap, ms, date) in stops.items() if lap is not None and lap + 1 in laps}
-
-
-def match_out_laps(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add one race and driver's new records to what is known; give the stops that newly met their lap."""
-    known = state.get if state.exists else ([], [])
-    stops, laps = ({record[0]: tuple(record[1:]) for record in records} for records in known)
-    before = _met(stops, laps)
-    rows = pd.concat(batches).sort_values("file_date")
-    for stop, *numbers, date in rows[["stop", "lap", "milliseconds", "file_date"]].itertuples(index=False):
-        lap, ms = (None if pd.isna(n) else int(n) for n in numbers)
-        if pd.isna(stop):
-            laps.setdefault(lap, (ms, date))
-        else:
-            stops.setdefault(stop, (lap, ms, date))
-    state.update(([(stop, *values) for stop, values in stops.items()], [(lap, *values) for lap, values in laps.items()]))
-    new = [(*key, *match) for stop, match in _met(stops, laps).items() if stop not in before]
-    columns = ["race_id", "driver_id", "stop", "lap", "stop_ms", "out_lap_ms", "complete_date"]
-    yield pd.DataFrame(new, columns=columns).astype({"stop_ms": "Int32", "out_lap_ms": "Int32"})
-
-
-def run_out_laps(stops: DataFrame, laps: DataFrame, sink: str, checkpoint: str) -> None:
-    """Process everything present; each batch's matches replace ``<sink>/batch_id=<n>``,
-    so a batch that runs again after a failure repeats no row."""
+
+RECORD = ["raceId", "driverId", "stop", "lap", "milliseconds", "file_date"]
+ENTRY = ["raceId", "driverId"]
+
+
+def _first(values: Column) -> Column:
+    """The values of the record that arrived first; within a batch, of the earliest delivery."""
+    return F.min_by(values, F.struct("batch_id", F.col("file_date").isNull(), "file_date"))
+
+
+def completed_stops(records: DataFrame, batch_id: int) -> DataFrame:
+    """The stops that met the lap after them in batch ``batch_id``, from all records up to it."""
+    arrived = records.where(F.col("batch_id") <= batch_id)
+    if batch_id > 0:
+        # Only a driver's race with new records can have newly completed stops.
+        new = records.where(F.col("batch_id") == batch_id).select(*ENTRY).distinct()
+        arrived = arrived.alias("a").join(new.alias("n"), _same_entry("a", "n"), "left_semi")
+    stops = (arrived.where("stop IS NOT NULL").groupBy(*ENTRY, "stop")
+             .agg(_first(F.struct("lap", "milliseconds", "file_date", "batch_id")).alias("s")).where("s.lap IS NOT NULL"))
+    laps = arrived.where("stop IS NULL AND lap IS NOT NULL")
+    # The stops are the small side: hashing them spares sorting all laps.
+    met = laps.alias("l").join(stops.hint("shuffle_hash").alias("p"),
+                               _same_entry("l", "p") & (F.col("l.lap") == F.col("p.s.lap") + 1))
+    pairs = met.groupBy("p.raceId", "p.driverId", "p.stop").agg(
+        F.first("p.s").alias("s"), F.min_by(
+            F.struct("l.milliseconds", "l.file_date", "l.batch_id"),
+            F.struct("l.batch_id", F.col("l.file_date").isNull(), "l.file_date")).alias("o"))
+    return pairs.where(F.greatest("s.batch_id", "o.batch_id") == batch_id).select(
+        F.col("raceId").cast("long").alias("race_id"), F.col("driverId").cast("long").alias("driver_id"), "stop",
+        F.col("s.lap").alias("lap"), F.col("s.milliseconds").alias("stop_ms"), F.col("o.milliseconds").alias("out_lap_ms"),
+        F.greatest("s.file_date", "o.file_date").alias("complete_date"))
+
+
+def _same_entry(left: str, right: str) -> Column:
+    same = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in ENTRY]
+    return same[0] & same[1]
+
+
+def run_out_laps(stops: DataFrame, laps: DataFrame, sink: str, arrivals: str, checkpoint: str) -> None:
+    """Process everything present. Each batch's records replace ``<arrivals>/batch_id=<n>`` and its matches
+    ``<sink>/batch_id=<n>``, so a batch that runs again after a failure repeats no row."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    fields = ["raceId", "driverId", "stop", "lap", "milliseconds", "file_date"]
-    records = stops.where(F.col("stop").isNotNull()).select(*fields).unionByName(
-        laps.withColumn("stop", F.lit(None).cast("string")).select(*fields))
-    matches = records.groupBy("raceId", "driverId").applyInPandasWithState(
-        match_out_laps, MATCHES, STATE, "append", GroupStateTimeout.NoTimeout)
-    (matches.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        batch.write.mode("overwrite").parquet(f"{arrivals}/batch_id={batch_id}")
+        records = batch.sparkSession.read.parquet(arrivals)
+        completed_stops(records, batch_id).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    records = stops.where(F.col("stop").isNotNull()).select(*RECORD).unionByName(
+        laps.withColumn("stop", F.lit(None).cast("string")).select(*RECORD))
+    (records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

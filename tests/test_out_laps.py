@@ -36,3 +36,11 @@ def test_records_meet_once_whichever_comes_first(spark, scratch):
                 (1, 8, "1", 3, None, 91000, "2021-03-01")]
     assert run() == expected
     assert run() == expected  # nothing new has arrived
+
+
+def test_batches_remember_by_their_files_alone(spark, scratch):
+    """However many laps have arrived, no state store holds them between batches."""
+    work = new_run_dir(spark, "out-laps-files")
+    deliver(scratch, "2021-03-01", stops=[(7, "1", 5, 21000)], laps=[(7, 6, 88000)])
+    assert pit_stop_out_laps(spark, f"{scratch}/pit_stops", f"{scratch}/lap_times", work).count() == 1
+    assert not os.path.exists(f"{work}/checkpoint/state")
