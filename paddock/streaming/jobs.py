@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans.ingest import SPECS
-from paddock.streaming.keyed import delivery_stream, keyed_state, run_first_arrivals, run_keyed_aggregation
+from paddock.streaming.keyed import delivery_stream, keyed_state, run_first_arrivals, run_keyed_rows
 from paddock.streaming.out_laps import run_out_laps
 
 LAP_KEY = ["raceId", "driverId", "lap"]
@@ -41,9 +41,8 @@ def live_race_positions(spark: SparkSession, lap_root: str, work: str,
     and the latest lap is a maximum, so a late lap never moves a driver backwards.
     """
     stream = delivery_stream(spark, SPECS["lap_times"], lap_root, files_per_batch)
-    latest = F.max_by(F.struct("position", "milliseconds"), "file_date")
-    run_keyed_aggregation(stream, LAP_KEY, [latest.alias("v")], f"{work}/sink", f"{work}/checkpoint")
-    laps = keyed_state(spark, f"{work}/sink", LAP_KEY).select(*LAP_KEY, "v.*")
+    run_keyed_rows(stream, LAP_KEY, ["position", "milliseconds"], f"{work}/sink", f"{work}/checkpoint")
+    laps = keyed_state(spark, f"{work}/sink", LAP_KEY)
     return laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
         F.max("lap").alias("last_lap"),
         F.max_by("position", "lap").alias("position"),
@@ -60,9 +59,8 @@ def pit_stop_lap_windows(spark: SparkSession, pit_root: str, work: str, width: i
     """
     stream = delivery_stream(spark, SPECS["pit_stops"], pit_root, files_per_batch)
     key = ["raceId", "driverId", "stop"]
-    run_keyed_aggregation(stream, key, [F.min_by("lap", "file_date").alias("lap")],
-                          f"{work}/sink", f"{work}/checkpoint")
-    stops = keyed_state(spark, f"{work}/sink", key).where(F.col("lap").isNotNull())
+    run_keyed_rows(stream, key, ["lap"], f"{work}/sink", f"{work}/checkpoint", earliest=True)
+    stops = keyed_state(spark, f"{work}/sink", key, earliest=True).where(F.col("lap").isNotNull())
     windowed = stops.withColumn("window_start", (F.floor(F.col("lap") / width) * width).cast("int"))
     return windowed.groupBy(F.col("raceId").alias("race_id"), "window_start").agg(
         F.count(F.lit(1)).alias("stops"), F.countDistinct("driverId").alias("drivers"))
@@ -91,10 +89,9 @@ def season_points_from_stream(spark: SparkSession, results_root: str, races: Dat
     joined to the (static) races.
     """
     stream = delivery_stream(spark, SPECS["results"], results_root, files_per_batch)
-    latest = F.max_by(F.struct("raceId", "driverId", "points", "position"), "file_date")
-    run_keyed_aggregation(stream, ["resultId"], [latest.alias("r")], f"{work}/sink",
-                          f"{work}/checkpoint")
-    current = keyed_state(spark, f"{work}/sink", ["resultId"]).select("resultId", "r.*")
+    run_keyed_rows(stream, ["resultId"], ["raceId", "driverId", "points", "position"], f"{work}/sink",
+                   f"{work}/checkpoint")
+    current = keyed_state(spark, f"{work}/sink", ["resultId"])
     kept = current.where(F.col("driverId").isNotNull()).join(races.select("raceId", "year"), "raceId")
     return kept.groupBy(F.col("year").alias("race_year"), F.col("driverId").alias("driver_id")).agg(
         F.sum(F.coalesce(F.col("points"), F.lit(0.0)).cast("double")).alias("points"),
