@@ -1,7 +1,7 @@
 """Incremental loading of dated deliveries into keyed silver tables.
 
 A keyed table is plain Parquet with one partition per delivery, holding the delivery's
-row of each key. The current table is the latest row of every key, one shuffle on the key. So the
+rows. The current table is the latest row of every key, one shuffle on the key. So the
 cost of a load grows with the delivery, not with the table; applying a delivery again replaces its own
 partition with the same rows; and one that arrives after later-dated ones is merged like any other.
 
@@ -73,21 +73,23 @@ def completed_deliveries(spark: SparkSession, log: str) -> list[str]:
 
 
 def _record(spark: SparkSession, log: str, deliveries: list[str]) -> None:
-    done = spark.createDataFrame([(d,) for d in deliveries], "file_date string")
+    done = spark.range(0, 1, 1, 1).select(F.explode(F.array(*map(F.lit, deliveries))).alias("file_date"))
     (done.select("file_date", F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("applied_at"))
-     .coalesce(1).write.mode("append").parquet(log))
+     .write.mode("append").parquet(log))
 
 
 def apply_deliveries(spark: SparkSession, table: KeyedTable, bronze_root: str,
-                     deliveries: list[str] | None = None, per_job: int = 1) -> list[str]:
+                     deliveries: list[str] | None = None, per_job: int = 1,
+                     folders: dict[str, str] | None = None) -> list[str]:
     """Apply deliveries in date order; returns the ones applied by this call.
 
     Without ``deliveries``, every available delivery that isn't recorded is
     applied, whatever its date. Named deliveries are (re)applied even if already recorded.
     ``per_job`` is how many deliveries one Spark job writes, for loading a long history;
-    they are recorded in the log only after their data is written.
+    they are recorded in the log only after their data is written. ``folders`` are those of the
+    deliveries by date, if already listed.
     """
-    folders = delivery_folders(spark, bronze_root)
+    folders = folders or delivery_folders(spark, bronze_root)
     if deliveries is None:
         deliveries = sorted(set(folders) - set(completed_deliveries(spark, table.log)))
     deliveries = sorted(deliveries)
@@ -95,10 +97,12 @@ def apply_deliveries(spark: SparkSession, table: KeyedTable, bronze_root: str,
         chunk = deliveries[start:start + per_job]
         rows = read_raw(spark, table.spec, [folders[d] for d in chunk]).select(
             *table.spec.project(), F.col("_delivery").alias("file_date"))
-        # Copies of a key within one delivery are identical: keep one. Rebalanced, not repartitioned, on the
-        # delivery: a large delivery (the first one carries all earlier history) is split across several tasks.
-        (rows.dropDuplicates([*table.keys, "file_date"]).hint("rebalance", "file_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(table.rows))
+        # Written as they come, without a shuffle: readers pick one row per key, so copies do no harm.
+        if len(chunk) == 1:
+            rows.drop("file_date").write.mode("overwrite").parquet(f"{table.rows}/file_date={chunk[0]}")
+        else:
+            (rows.hint("rebalance", "file_date").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(table.rows))
         _record(spark, table.log, chunk)
     return deliveries
 
@@ -139,8 +143,9 @@ def refresh_standings(spark: SparkSession, results: KeyedTable, standings_path:
     """
     log = f"{standings_path.rstrip('/')}_log"
     loaded, shown = completed_deliveries(spark, results.log), set(completed_deliveries(spark, log))
+    folders = delivery_folders(spark, bronze_root)
     if deliveries is None:
-        deliveries = [d for d in available_deliveries(spark, bronze_root) if d not in set(loaded)]
+        deliveries = [d for d in sorted(folders) if d not in set(loaded)]
     rewritten: set[int | None] = set()
 
     def show(due: list[str], left: list[int | None]) -> None:
@@ -156,7 +161,7 @@ def refresh_standings(spark: SparkSession, results: KeyedTable, standings_path:
     for delivery in sorted(deliveries):
         # Rows that a delivery held before it is applied again may be gone afterwards.
         left = _changed_seasons(spark, results, [delivery], races, again=True) if delivery in shown else []
-        apply_deliveries(spark, results, bronze_root, [delivery])
+        apply_deliveries(spark, results, bronze_root, [delivery], folders=folders)
         show([delivery], left)
     return list(rewritten)
 

@@ -72,3 +72,12 @@ def test_both_dated_layouts(spark, scratch):
             file.write("{}\n")
     assert readers.dated_delivery_path(spark, f"{scratch}/a", "2024-01-07").endswith("a/2024-01-07")
     assert readers.dated_delivery_path(spark, f"{scratch}/b", "2024-01-07").endswith("b/file_date=2024-01-07")
+
+
+def test_a_delivery_is_stored_without_a_shuffle_and_its_copies_count_once(spark, scratch):
+    table = inc.results_table(new_run_dir(spark, "copies"))
+    deliver(scratch, "2024-01-07", *[{"resultId": 1, "raceId": 1, "points": 25.0}] * 3)
+    folders = readers.delivery_folders(spark, scratch)
+    assert inc.apply_deliveries(spark, table, scratch, folders=folders) == ["2024-01-07"]
+    assert inc.delivered_rows(spark, table).count() == 3
+    assert [tuple(r) for r in inc.current(spark, table).select("result_id", "points", "file_date").collect()] == [(1, 25.0, "2024-01-07")]
