@@ -4,7 +4,7 @@ repeated keys) and on the smallest regular tables."""
 import pytest
 
 import compare
-from paddock.plans import cube, driver_graphs, features, history, pit_strategy, search, standings_history
+from paddock.plans import cube, driver_graphs, features, history, pit_strategy, race_archive, search, standings_history
 from paddock.plans import lap_analytics as laps
 from paddock.plans import pipeline
 from paddock.plans import quality
@@ -36,6 +36,7 @@ JOBS = {
     "race_entry_features": features.race_entry_features_job,
     "standings_version_history": standings_history.standings_version_history_job,
     "teammate_components": driver_graphs.teammate_components_job,
+    "race_archive_documents": race_archive.race_archive_documents_job,
 }
 for module in (results, laps):
     for attr in dir(module):
