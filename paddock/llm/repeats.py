@@ -38,6 +38,8 @@ HASH_BITS = 48
 RANGE_BYTES = 8 << 20
 #: Suffixes that a batch gathers before it becomes an array.
 GATHERED = 500_000
+#: Sorted suffixes whose surroundings are compared at once; more if one beginning has more.
+COMPARED = 50_000
 #: Text that is searched for suffixes at once.
 INDEXED_BYTES = 1 << 20
 
@@ -65,6 +67,12 @@ def indexed_suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
             (hashes[chosen] >> np.uint64(64 - HASH_BITS)).astype(np.int64), data, starts)
 
 
+def hash_range(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Where hashed beginnings meet. Indexed suffixes have the least hashes around them, so most hashes
+    are small; their low bits are even."""
+    return hashes % ranges
+
+
 class SuffixArray(NamedTuple):
     """Suffixes with the bytes around them: REACH before their start and LENGTH from it.
 
@@ -135,14 +143,33 @@ def _after_smaller(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def scan(array: SuffixArray) -> SuffixArray:
     """The array in order, with all strings closed that one of its texts with a smaller id has too.
 
-    A string that starts j bytes before a suffix is shared by neighbours that have LENGTH - j bytes
-    in common and the same j bytes before them.
+    Only suffixes with equal beginnings can share one, so a stretch of the array is settled at a time.
     """
     array = array.in_order()
-    common = array.shared_with_last() >= BEGINNING
+    common = np.zeros(len(array.ids), bool)
+    for low in range(0, len(common), COMPARED):
+        before = max(low - 1, 0)
+        here = SuffixArray(*(column[before:low + COMPARED] for column in array))
+        common[low:low + COMPARED] = here.shared_with_last()[low - before:] >= BEGINNING
     near = np.flatnonzero(common | np.append(common[1:], False))
-    group = array.take(near)
-    left = np.zeros((_FITS, len(near)), np.uint64)
+    for some in stretches(near, ~common[near]):
+        array.open[some] = _still_open(array.take(some))
+    return array
+
+
+def stretches(rows: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """The rows in pieces of about COMPARED that begin where ``first`` is true."""
+    firsts = np.flatnonzero(first)
+    return np.split(rows, firsts[1:][np.diff(firsts // COMPARED) > 0])
+
+
+def _still_open(group: SuffixArray) -> np.ndarray:
+    """The strings of sorted suffixes that none of them with a smaller id has too.
+
+    A string that starts j bytes before a suffix is shared by neighbours that have LENGTH - j bytes
+    in common and the same j bytes before them.
+    """
+    left = np.zeros((_FITS, len(group.ids)), np.uint64)
     for j in range(1, _FITS):
         left[j] = mix(left[j - 1] * np.uint64(31) + group.around[:, REACH - j] + np.uint64(1))
 
@@ -161,8 +188,7 @@ def scan(array: SuffixArray) -> SuffixArray:
         some = rest[inside]
         repeated = _after_smaller(strings(shared, left[j][rest], j)[inside], group.ids[some])
         group.open[some[repeated]] &= ~np.uint32(1 << j)
-    array.open[near] = group.open
-    return array
+    return group.open
 
 
 class IndexFamily:
@@ -214,11 +240,13 @@ def _shared_beginnings(texts: DataFrame, ranges: int) -> DataFrame:
     """
     def deal(found: list[tuple]) -> pa.RecordBatch:
         hashes, ids, at = (np.concatenate(c) for c in zip(*found, strict=True))
-        order = np.lexsort((ids, hashes))
+        found.clear()
+        home = hash_range(hashes, ranges)
+        order = np.lexsort((ids, hashes, home))
         hashes, ids, at = hashes[order], ids[order], at[order]
         first = np.diff(hashes, prepend=-1) != 0
         several = _shared(hashes, ids)
-        edges = np.searchsorted((hashes >> HASH_BITS - 32) * ranges >> 32, np.arange(ranges + 1))
+        edges = np.searchsorted(home[order], np.arange(ranges + 1))
         rows = []
         for part, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
             here = np.arange(a, b)[(first | ~several)[a:b]]
@@ -262,7 +290,7 @@ def _shared_beginnings(texts: DataFrame, ranges: int) -> DataFrame:
 
 
 def _shared(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which rows, sorted by hash and id, have a hash that another id has too."""
+    """Which rows have a hash that another id has too; equal hashes stand together, sorted by id."""
     if not len(hashes):
         return np.zeros(0, bool)
     firsts = np.flatnonzero(np.diff(hashes, prepend=-1))
@@ -293,7 +321,9 @@ def _long_matches(candidates: DataFrame, ranges: int) -> DataFrame:
     fields = "part int, around binary, ids binary, places binary, valid binary, open binary"
 
     def deal(arrays: list[SuffixArray]) -> pa.RecordBatch:
-        array = scan(joined(arrays))
+        array = joined(arrays)
+        arrays.clear()
+        array = scan(array)
         covered = array.open == 0
         ids, start, end = array.take(covered).spans()
         rows = [(int(ids[some].sum() % ranges), None, _pack(ids[some]), _pack(start[some]), _pack(end[some]), None)
@@ -410,8 +440,9 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     texts = docs.select(F.col(id_column).alias("own"), F.col(id_column).cast("long").alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    changed = texts.join(repeated_spans(docs, id_column, text_column), "id").select("id", "text", "spans").mapInArrow(
-        cut, "id long, n_removed long, n_spans long, cut_sha256 string").dropDuplicates(["id"])
+    changed = store(texts.join(repeated_spans(docs, id_column, text_column), "id").select("id", "text", "spans").mapInArrow(
+        cut, "id long, n_removed long, n_spans long, cut_sha256 string"), f"{new_run_dir(docs.sparkSession, 'cuts')}/texts") \
+        .dropDuplicates(["id"])
     whole = texts.select("own", "id", F.octet_length("text").cast("long").alias("n_bytes"),
                          F.sha2(F.col("text").cast("binary"), 256).alias("whole_sha256"))
     none = F.lit(0).cast("long")

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 PIECE_BYTES = 2 << 20
+#: What a Python worker receives at once while a table is stored.
+BATCH_BYTES = 2 * PIECE_BYTES
 
 
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
@@ -58,10 +60,12 @@ def store(table: DataFrame, path: str, batch_rows: int | None = None) -> DataFra
 
     The shuffle files of the step are removed with its end, not at some later garbage
     collection: nothing needs them once the table stands in the shared folder.
-    ``batch_rows`` is how many rows Python workers receive at once, for rows that are large.
+    Python workers receive BATCH_BYTES at once, so that neither they nor the executor, which keeps a
+    batch outside its heap, hold ten thousand long texts. ``batch_rows`` also limits the rows.
     """
     conf = table.sparkSession.conf
-    wanted = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    wanted = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+              "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
     if batch_rows:
         wanted["spark.sql.execution.arrow.maxRecordsPerBatch"] = str(batch_rows)
     before = {name: conf.get(name) for name in wanted}

@@ -6,14 +6,16 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import ODD, ascii_lower, sentence, table
 from pyspark.sql import functions as F
 
+from paddock.llm import repeats
 from paddock.llm.cleaning import quality
 from paddock.llm.decontamination import find_overlaps, remove_overlapping
 from paddock.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
-from paddock.llm.repeats import IndexFamily, cut_repeats, scan, surroundings
+from paddock.llm.repeats import IndexFamily, cut_repeats, hash_range, indexed_suffixes, scan, surroundings
 
 
 def replaced(text: str, every: int) -> str:
@@ -98,6 +100,25 @@ def test_repeats_over_few_and_many_partitions(spark, partitions, coalesce):
             spark.conf.set(name, value)
 
 
+def test_hashed_beginnings_spread_evenly():
+    _, _, hashes, _, _ = indexed_suffixes(pa.array([sentence(i, 2000) for i in range(40)]))
+    sizes = np.bincount(hash_range(np.unique(hashes), 50), minlength=50)
+    assert sizes.min() > 100 and sizes.max() < 1.5 * sizes.mean()
+
+
+def test_a_scan_in_stretches_finds_the_same(monkeypatch):
+    text = np.random.default_rng(5).integers(97, 99, 900, np.uint8)
+    data = np.concatenate((text, text[100:700], text[300:]))
+    starts = np.array([0, 901, 1501, len(data) + 1])
+    at = np.arange(len(data) - 60)
+    owner = np.searchsorted(starts, at, side="right") - 1
+    whole = scan(surroundings(data, starts, owner, at, owner))
+    monkeypatch.setattr(repeats, "COMPARED", 7)
+    pieces = scan(surroundings(data, starts, owner, at, owner))
+    assert (whole.open != whole.valid).any()
+    assert all((a == b).all() for a, b in zip(whole, pieces, strict=True))
+
+
 def test_levels_meet_once_each():
     """Arrays taken in one by one find what one scan over all of them finds."""
     rng = np.random.default_rng(3)
