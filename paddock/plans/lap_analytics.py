@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import clock_to_ms
 from paddock.operators.latest import (current_laps, current_qualifying, current_results,
-                                      current_stops, with_race)
+                                      current_stops, tasks_for, with_race)
 from paddock.sources.tables import job, load
 
 ENTRY = ["raceId", "driverId"]
@@ -241,7 +241,12 @@ def on_track_passes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
                         F.lag("position").over(w).alias("was")).where(F.col("last") == F.col("lap") - 1)
     pitted = (current_stops(pit_stops).where(F.col("lap").isNotNull())
               .select(*ENTRY, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap")).distinct())
+    tasks = tasks_for(lap_times)
+    if tasks:
+        moves = moves.repartition(tasks, *ENTRY, "lap")
     racing = moves.join(pitted, [*ENTRY, "lap"], "left_anti").select("raceId", "lap", "driverId", "position", "was")
+    if tasks:
+        racing = racing.repartition(tasks, "raceId", "lap")
     a, b = racing.alias("a"), racing.alias("b")
     passed = a.join(b, F.expr("a.raceId = b.raceId AND a.lap = b.lap AND a.was > b.was AND a.position < b.position"))
     return passed.select(F.col("a.raceId").alias("race_id"), "a.lap", F.col("a.driverId").alias("passing_driver_id"),

@@ -15,4 +15,5 @@ def test_lap_partitions_follow_the_rows(spark, monkeypatch):
     many = latest.current_laps(laps)
     assert many.rdd.getNumPartitions() == 20
     assert passes and sorted(many.collect()) == sorted(few.collect())
-    assert sorted(on_track_passes(laps, stops).collect()) == passes
+    spread = on_track_passes(laps, stops)
+    assert spread.rdd.getNumPartitions() == 20 and sorted(spread.collect()) == passes
