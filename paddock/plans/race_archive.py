@@ -44,9 +44,9 @@ def race_documents(races: DataFrame, circuits: DataFrame, results: DataFrame, dr
 
 
 def publish_documents(documents: DataFrame, path: str) -> DataFrame:
-    """Replace the published documents: JSON, one race a line, in one folder per season. Returns them read back."""
+    """Replace the published documents: gzipped JSON, one race a line, in one folder per season. Returns them read back."""
     (documents.withColumn("season", F.col("race_year")).hint("rebalance", "season").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").option("ignoreNullFields", "false").partitionBy("season").json(path))
+     .options(partitionOverwriteMode="static", ignoreNullFields="false", compression="gzip").partitionBy("season").json(path))
     return documents.sparkSession.read.schema(documents.schema).json(path).select(*documents.columns)
 
 
