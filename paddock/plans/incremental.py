@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.operators.latest import latest_rows
-from paddock.plans.gold import build_race_results, driver_standings
+from paddock.plans.gold import DRIVER_STANDING_KEYS, build_race_results, driver_standings, standings
 from paddock.plans.ingest import SPECS, DatasetSpec, read_raw
+from paddock.session import new_run_dir
 from paddock.sources.readers import delivery_folders, path_exists
 
 LOG_SCHEMA = StructType([StructField("file_date", StringType(), False),
@@ -132,61 +133,108 @@ def refresh_standings(spark: SparkSession, results: KeyedTable, standings_path:
                       races: DataFrame, circuits: DataFrame, drivers: DataFrame,
                       constructors: DataFrame, bronze_root: str,
                       deliveries: list[str] | None = None) -> list[int | None]:
-    """Apply pending results deliveries (or the named ones) one at a time, rewriting after
-    each the gold driver standings of the seasons whose results it changed; returns the
+    """Apply pending results deliveries (or the named ones) and rewrite, for one delivery after
+    the other, the gold driver standings of the seasons whose results it changed; returns the
     rewritten seasons.
 
     Standings are stored partitioned by season, and only changed seasons are
     overwritten; a season that lost its last result becomes empty. The standings have
     a log of their own, so a stop after results were loaded leaves their seasons due
-    for the next call.
+    for the next call. What each new delivery changes is computed for all of them together, so
+    that the results are not read again for every delivery.
     """
     log = f"{standings_path.rstrip('/')}_log"
     loaded, shown = completed_deliveries(spark, results.log), set(completed_deliveries(spark, log))
     folders = delivery_folders(spark, bronze_root)
     if deliveries is None:
-        deliveries = [d for d in sorted(folders) if d not in set(loaded)]
+        deliveries = [d for d in folders if d not in set(loaded)]
+    masters = (races, circuits, drivers, constructors)
     rewritten: set[int | None] = set()
 
-    def show(due: list[str], left: list[int | None]) -> None:
-        found = sorted({*left, *_changed_seasons(spark, results, due, races, again=bool(shown & set(due)))},
-                       key=lambda year: (year is None, year))
-        _write_seasons(spark, results, standings_path, found, races, circuits, drivers, constructors)
-        _record(spark, log, due)
-        rewritten.update(found)
-
-    left_over = [d for d in loaded if d not in shown]
-    if left_over:
-        show(left_over, [])
-    for delivery in sorted(deliveries):
+    new = [d for d in deliveries if d not in shown]
+    if new:
+        apply_deliveries(spark, results, bronze_root, new, folders=folders)
+    due = sorted({*new, *loaded} - shown)
+    if due:
+        rewritten |= _show_in_turn(spark, results, standings_path, log, due, masters)
+    for delivery in sorted(set(deliveries) & shown):
         # Rows that a delivery held before it is applied again may be gone afterwards.
-        left = _changed_seasons(spark, results, [delivery], races, again=True) if delivery in shown else []
+        left = _seasons_held(spark, results, delivery, races)
         apply_deliveries(spark, results, bronze_root, [delivery], folders=folders)
-        show([delivery], left)
+        found = left | _seasons_held(spark, results, delivery, races)
+        _write_seasons(spark, results, standings_path, found, *masters)
+        _record(spark, log, [delivery])
+        rewritten |= found
     return list(rewritten)
 
 
-def _changed_seasons(spark: SparkSession, results: KeyedTable, due: list[str], races: DataFrame,
-                     again: bool) -> list[int | None]:
-    """Seasons of results that differ with and without the ``due`` deliveries, before and
-    after the change. For deliveries applied ``again`` every result they hold counts."""
+def _seasons_held(spark: SparkSession, results: KeyedTable, delivery: str, races: DataFrame) -> set[int | None]:
+    """Seasons of all versions of the results that a delivery holds."""
     versions = delivered_rows(spark, results)
-    is_due = F.col("file_date").isin(due)
-    delivered = versions.where(is_due).select("result_id").distinct()
+    delivered = versions.where(F.col("file_date") == delivery).select("result_id").distinct()
     # NULL ids are one key of the table, as in its merge.
     touched = versions.alias("v").join(delivered.alias("d"), F.expr("v.result_id <=> d.result_id"), "left_semi")
-    if not again:
-        values = F.struct(*[c for c in versions.columns if c != "file_date"])
-        states = touched.groupBy("result_id").agg(
-            F.max_by(values, "file_date").alias("now"),
-            F.max_by(F.when(~is_due, values), F.when(~is_due, F.col("file_date"))).alias("was"))
-        changed = states.where(~F.col("now").eqNullSafe(F.col("was")))
-        touched = changed.select(F.explode(F.array("now.race_id", "was.race_id")).alias("race_id"))
-    return [r.race_year for r in touched.select("race_id").distinct().join(races, "race_id")
-            .select("race_year").distinct().collect()]
-
-
-def _write_seasons(spark: SparkSession, results: KeyedTable, standings_path: str, seasons: list[int | None],
+    return {r.race_year for r in touched.select("race_id").distinct().join(races, "race_id")
+            .select("race_year").distinct().collect()}
+
+
+def _result_spans(versions: DataFrame, due: list[str]) -> DataFrame:
+    """The result versions that count at some time while the ``due`` deliveries are added in turn.
+
+    A version counts from ``step`` (0: before the first due delivery, 1: with it) until the step
+    ``until`` that brings a later-dated one. ``was`` is the version that it replaced.
+    """
+    row = F.struct(*[c for c in versions.columns if c != "file_date"])
+    later = Window.partitionBy("result_id").orderBy(F.desc("file_date")).rowsBetween(Window.unboundedPreceding, -1)
+    step = F.array_position(F.array(*map(F.lit, due)), F.col("file_date")).cast("int")
+    return (versions.withColumn("step", step).withColumn("until", F.min("step").over(later))
+            .where("until IS NULL OR until > step")
+            .withColumn("now", row).withColumn("was", F.lag("now").over(Window.partitionBy("result_id").orderBy("step"))))
+
+
+def _show_in_turn(spark: SparkSession, results: KeyedTable, standings_path: str, log: str, due: list[str],
+                  masters: tuple[DataFrame, DataFrame, DataFrame, DataFrame]) -> set[int | None]:
+    """Rewrite the changed seasons of one loaded delivery after the other; returns them."""
+    spans = _result_spans(delivered_rows(spark, results), due)
+    changed = spans.where("step > 0 AND NOT now <=> was").select(
+        "step", F.explode(F.array("now.race_id", "was.race_id")).alias("race_id")).distinct()
+    # At most one row per delivery and season, however many results there are.
+    seasons = [(due[r.step - 1], r.step, r.race_year) for r in changed.join(masters[0], "race_id")
+               .select("step", "race_year").distinct().collect()]
+    after = spark.createDataFrame(seasons, "delivery string, at int, season int")
+    rr = build_race_results(spans, *masters, created_at=F.lit(None).cast("timestamp"), keep=("step", "until"))
+    counted = rr.join(F.broadcast(after), F.expr("race_year <=> season AND at >= step AND (until IS NULL OR at < until)"))
+    table = standings(counted, ["delivery", *DRIVER_STANDING_KEYS], ["delivery", "race_year"])
+    computed = new_run_dir(spark, "standings-due")
+    table.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(computed)
+    stored = spark.read.schema(table.schema).parquet(computed)
+    filled = {(r.delivery, r.race_year) for r in stored.select("delivery", "race_year").distinct().collect()}
+
+    schema = table.drop("delivery").schema
+    for delivery in due:
+        found = {season for date, _, season in seasons if date == delivery}
+        kept = {season for season in found if (delivery, season) in filled}
+        if kept:
+            _replace_seasons(spark.read.schema(schema).parquet(f"{computed}/delivery={delivery}"), standings_path)
+        _empty_seasons(spark, standings_path, found - kept, schema)
+        _record(spark, log, [delivery])
+    return {season for _, _, season in seasons}
+
+
+def _replace_seasons(table: DataFrame, standings_path: str) -> None:
+    """Overwrite the stored standings of the seasons in ``table``, and of no others."""
+    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("race_year").parquet(standings_path))
+
+
+def _empty_seasons(spark: SparkSession, standings_path: str, seasons: set[int | None], schema: StructType) -> None:
+    nothing = spark.createDataFrame([], schema).drop("race_year")
+    for year in seasons:
+        folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+        nothing.write.mode("overwrite").parquet(f"{standings_path}/race_year={folder}")
+
+
+def _write_seasons(spark: SparkSession, results: KeyedTable, standings_path: str, seasons: set[int | None],
                    races: DataFrame, circuits: DataFrame, drivers: DataFrame, constructors: DataFrame) -> None:
     """Replace the stored standings of ``seasons`` by those of the current results."""
     if not seasons:
@@ -198,10 +246,6 @@ def _write_seasons(spark: SparkSession, results: KeyedTable, standings_path: str
     rr = build_race_results(current(spark, results), races.where(in_scope), circuits, drivers,
                             constructors, created_at=F.lit(None).cast("timestamp"))
     table = driver_standings(rr)
-    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("race_year").parquet(standings_path))
+    _replace_seasons(table, standings_path)
     filled = {r.race_year for r in rr.select("race_year").distinct().collect()}
-    nothing = spark.createDataFrame([], table.drop("race_year").schema)
-    for year in set(seasons) - filled:
-        folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
-        nothing.write.mode("overwrite").parquet(f"{standings_path}/race_year={folder}")
+    _empty_seasons(spark, standings_path, seasons - filled, table.schema)

@@ -65,6 +65,24 @@ def test_standings_follow_a_stop_and_a_moved_result(spark, scratch, masters):
     assert {(r.race_year, r.total_points) for r in spark.read.parquet(standings).collect()} == {(2002, 25.0), (None, 18.0)}
 
 
+def test_pending_deliveries_change_the_standings_in_turn_with_few_jobs_each(spark, scratch, masters):
+    root = new_run_dir(spark, "in-turn")
+    results, standings = inc.results_table(f"{root}/results"), f"{root}/standings"
+    deliver(scratch, "2024-01-20", {"resultId": 1, "raceId": 1, "points": 25.0})
+    assert inc.refresh_standings(spark, results, standings, *masters, scratch) == [2001]
+    # Late ones: an older version of a known result, then a result that moves from one season to the other.
+    deliver(scratch, "2024-01-01", {"resultId": 1, "raceId": 2, "points": 1.0}, {"resultId": 2, "raceId": 2, "points": 18.0})
+    for day in range(2, 12):
+        deliver(scratch, f"2024-01-{day:02}", {"resultId": 2, "raceId": 1 + day % 2, "points": float(day)})
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("in-turn", "standings")
+    assert sorted(inc.refresh_standings(spark, results, standings, *masters, scratch)) == [2001, 2002]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs.getJobIdsForGroup("in-turn")) < 11 * 8
+    assert [(r.race_year, r.total_points, r.wins) for r in spark.read.parquet(standings).orderBy("race_year").collect()] == [
+        (2001, 25.0, 1), (2002, 11.0, 1)]
+
+
 def test_both_dated_layouts(spark, scratch):
     for folder in ("a/2024-01-07", "b/file_date=2024-01-07"):
         os.makedirs(f"{scratch}/{folder}")
