@@ -47,3 +47,13 @@ def test_partitioned_overwrite_removes_absent_partitions(spark, scratch):
     write_parquet_partitioned(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path, "k")
     write_parquet_partitioned(spark.createDataFrame([(3, "c")], "k int, v string"), path, "k")
     assert sorted(r.k for r in spark.read.parquet(path).collect()) == [3]
+
+
+def test_the_delivery_date_is_matched_once_for_each_row(spark, scratch):
+    os.makedirs(f"{scratch}/2021-03-21")
+    with open(f"{scratch}/2021-03-21/laps.csv", "w") as fh:
+        fh.write("1,2,3,4,1:30.0,90000\n")
+    dated = readers.read_csv_folder(spark, scratch, schemas.LAP_TIMES).select(readers.delivery_date_of_file().alias("date"))
+    plan = dated._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 1
+    assert dated.first().date == "2021-03-21"
