@@ -27,8 +27,8 @@ from paddock.sources.readers import read_table
 
 #: How a byte-level tokenizer splits text into words before merging.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words a task remembers; the memory starts afresh beyond it.
-REMEMBERED_WORDS = 1_000_000
+#: Encoded words a worker process remembers, at some 300 bytes each; the memory starts afresh beyond it.
+REMEMBERED_WORDS = 200_000
 
 
 def byte_symbols() -> dict[str, int]:

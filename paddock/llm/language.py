@@ -33,6 +33,8 @@ MIN_SCORE = 0.5
 MAX_DEVIATIONS = 15.0
 #: N-grams of a text whose chance doubles the spread of likelihoods between long texts.
 SHORT = 300
+#: Bytes of text whose n-grams are looked up at once: these take some sixty times as much memory.
+TEXT_BYTES = 256 << 10
 _GAP = ord(" ")
 
 
@@ -81,7 +83,7 @@ def train(docs: DataFrame, text_column: str = "text", language_column: str = "la
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for low, high in pieces(batch.column(0)):
+            for low, high in pieces(batch.column(0), TEXT_BYTES):
                 codes, starts = letters(batch.column(0).slice(low, high - low).to_pylist())
                 names = np.array(batch.column(1).slice(low, high - low).to_pylist(), object)
                 for at, bucket in bucket_rows(codes, buckets):
@@ -111,14 +113,14 @@ def train(docs: DataFrame, text_column: str = "text", language_column: str = "la
 
 def likelihoods(texts: pa.Array, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-likelihood of each text in each language (languages x texts) and its number of n-grams."""
-    size = len(texts)
-    codes, starts = letters(texts.to_pylist())
-    sums, seen = np.zeros((len(matrix), size)), np.zeros(size, np.int64)
-    for at, bucket in bucket_rows(codes, matrix.shape[1]):
-        owner = np.minimum(np.searchsorted(starts, at, side="right") - 1, size - 1)
-        seen += np.bincount(owner, minlength=size)
-        for i, row in enumerate(matrix):
-            sums[i] += np.bincount(owner, row[bucket], size)
+    sums, seen = np.zeros((len(matrix), len(texts))), np.zeros(len(texts), np.int64)
+    for low, high in pieces(texts, TEXT_BYTES):
+        codes, starts = letters(texts.slice(low, high - low).to_pylist())
+        for at, bucket in bucket_rows(codes, matrix.shape[1]):
+            owner = np.minimum(np.searchsorted(starts, at, side="right") - 1, high - low - 1)
+            seen[low:high] += np.bincount(owner, minlength=high - low)
+            for i, row in enumerate(matrix):
+                sums[i, low:high] += np.bincount(owner, row[bucket], high - low)
     return sums, seen
 
 

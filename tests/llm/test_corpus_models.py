@@ -5,14 +5,16 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from compare import data_dir
 from corpus import ODD, ascii_lower, sentence, table
 from tokenizers import Tokenizer
 
 from paddock.llm.bpe import default_tokenizer, encode_texts, round_trip
-from paddock.llm.language import identify, keep_identified, language_id, train, usual_likelihoods
+from paddock.llm.language import identify, keep_identified, language_id, likelihoods, train, usual_likelihoods
 from paddock.llm.lm_scoring import build_filter, score_texts
 
 
@@ -55,6 +57,20 @@ def test_texts_in_unlearned_languages_are_dropped(spark):
     assert keep_identified(docs, *model, usual=usual).count() > 0.99 * keep_identified(docs, *model).count()
 
 
+def test_memory_of_likelihoods_follows_a_few_texts():
+    texts = pa.array(["some words of a long text " * 1_000] * 80)
+    matrix = np.random.default_rng(1).random((3, 1 << 10), np.float32)
+    tracemalloc.start()
+    try:
+        sums, seen = likelihoods(texts, matrix)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50e6
+    one, grams = likelihoods(texts[:1], matrix)
+    assert (sums == one).all() and (seen == grams).all()
+
+
 def test_base_scores_match_a_plain_count(spark):
     texts = [*ODD, *(sentence(i, 40) for i in range(30)), "Unknown words only"]
     docs = table(spark, texts)
