@@ -20,8 +20,17 @@ from pyspark.sql import functions as F
 
 from paddock.operators.latest import (current_laps, current_qualifying, current_results,
                                       current_stops, with_race)
+from paddock.session import new_run_dir
 from paddock.sources.tables import job
 
+
+def _computed_once(features: DataFrame, label: str) -> DataFrame:
+    """Stores a feature table in the shared folder, as every pass of a training would compute it again."""
+    path = new_run_dir(features.sparkSession, label)
+    features.write.parquet(path)
+    return features.sparkSession.read.schema(features.schema).parquet(path)
+
+
 # -- lap time regression ----------------------------------------------------------
 
 
@@ -190,7 +199,7 @@ def driver_style_clusters(results: DataFrame, lap_times: DataFrame, pit_stops: D
                           qualifying: DataFrame, k: int = 6) -> DataFrame:
     """K-means clusters of standardised driver profiles; missing measures take the
     field's mean. Returns each driver's profile, cluster and distance to its centre."""
-    profiles = driver_profiles(results, lap_times, pit_stops, qualifying)
+    profiles = _computed_once(driver_profiles(results, lap_times, pit_stops, qualifying), "driver-profiles")
     means = profiles.agg(*[F.avg(c).alias(c) for c in STYLE_FEATURES]).first().asDict()
     filled = profiles.fillna({c: float(means[c] or 0.0) for c in STYLE_FEATURES})
     stages = [VectorAssembler(inputCols=STYLE_FEATURES, outputCol="raw"),

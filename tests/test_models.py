@@ -43,3 +43,8 @@ def test_style_clusters_cover_every_driver_with_results(spark, tables):
     results = spark.read.parquet(f"{tables}/results.parquet").where("driverId is not null")
     assert clusters.count() == results.select("driverId").distinct().count()
     assert clusters.where("cluster is null or distance is null").count() == 0
+
+
+def test_clustering_computes_its_features_once(spark, tables):
+    plan = models.driver_style_clusters_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "driver-profiles" in plan
