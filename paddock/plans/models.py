@@ -56,7 +56,7 @@ def lap_time_regression(lap_times: DataFrame, races: DataFrame, results: DataFra
     lap number, and the driver's mean residual pace on training laps. Never uses
     a test lap's own time.
     """
-    data = lap_time_features(lap_times, races, results).where(F.col("year").isNotNull())
+    data = _computed_once(lap_time_features(lap_times, races, results).where(F.col("year").isNotNull()), "lap-features")
     # Season trend as a piecewise-linear (hinge) curve: extrapolation past the
     # training seasons follows the slope of the most recent segment.
     knots = (1980, 2000, 2010)

@@ -48,3 +48,8 @@ def test_style_clusters_cover_every_driver_with_results(spark, tables):
 def test_clustering_computes_its_features_once(spark, tables):
     plan = models.driver_style_clusters_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "driver-profiles" in plan
+
+
+def test_regression_computes_its_features_once(spark, tables):
+    plan = models.lap_time_regression_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "lap-features" in plan
