@@ -41,6 +41,14 @@ def test_each_delivery_is_loaded_once_and_compared_with_the_table(spark, scratch
     assert {r["result_id"]: r["points"] for r in current_rows(spark, root, RESULTS_SOURCE).collect()} == {1: 0.0, 2: None, 5: None}
 
 
+def test_deliveries_are_stored_as_they_come(spark, scratch):
+    raw, root = f"{scratch}/raw", f"{scratch}/lake"
+    deliver(raw, "2024-01-07", {"resultId": 1, "points": 5.0}, {"resultId": 1, "points": 4.0}, {"resultId": 2})
+    load(spark, raw, root)
+    assert sorted(r["result_id"] for r in spark.read.parquet(f"{root}/deliveries/results").collect()) == [1, 1, 2]
+    assert {r["result_id"]: r["points"] for r in current_rows(spark, root, RESULTS_SOURCE).collect()} == {1: 4.0, 2: None}
+
+
 def test_a_stopped_load_is_completed(spark, scratch):
     raw, root, other = f"{scratch}/raw", f"{scratch}/lake", f"{scratch}/other"
     deliver(raw, "2024-01-07", {"resultId": 1})
