on_track_passes: shuffle again only the laps on which a driver changed places

Symptom: listing passes writes and reads many times more shuffle data than the lap table holds.
Evidence: on 0.08 GB of tables 737 MB were written and 969 MB read; the laps were shuffled four times, almost all 13 million of them each time, and 680,000 passes came out.
Fix: once laps lie together by race, drivers who neither passed anybody nor were passed on a lap are left out. Only the others are matched with pit stops and paired. The stops now carry the partitioning for that match, which saves one more shuffle of the laps.
Effect: at 1 GB of input CPU 1239 -> 569 s, shuffle 5.99 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 755 -> 790 MB; at 6 GB of input CPU 5986 -> 4053 s, shuffle 54.96 -> 14.38 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 675 -> 604 MB; with hot keys, at 1 GB of input CPU 1093 -> 607 s, shuffle 5.99 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 755 -> 790 MB.

@@ -233,17 +233,23 @@ def on_track_passes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
     A pass needs both drivers' positions on the lap and the one before, and no stop of
     either on those laps. Pairs meet only within one lap of one race, whose field is
-    small, and only passes leave the join.
+    small, and only passes leave the join. Drivers who kept their place among the others on a lap
+    are left out first, where :func:`current_laps` put them, so few laps are shuffled again.
     """
     laps = current_laps(lap_times).where(F.col("position").isNotNull() & F.col("driverId").isNotNull())
     w = Window.partitionBy(*ENTRY).orderBy("lap")
     moves = laps.select(*ENTRY, "lap", "position", F.lag("lap").over(w).alias("last"),
                         F.lag("position").over(w).alias("was")).where(F.col("last") == F.col("lap") - 1)
+    field = Window.partitionBy("raceId", "lap").orderBy("was")
+    moves = moves.select(
+        "*", F.max("position").over(field.rowsBetween(Window.unboundedPreceding, -1)).alias("most_ahead"),
+        F.min("position").over(field.rowsBetween(1, Window.unboundedFollowing)).alias("least_behind"),
+    ).where("most_ahead > position OR least_behind < position")
     pitted = (current_stops(pit_stops).where(F.col("lap").isNotNull())
               .select(*ENTRY, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap")).distinct())
     tasks = tasks_for(lap_times)
     if tasks:
-        moves = moves.repartition(tasks, *ENTRY, "lap")
+        pitted = pitted.repartition(tasks, *ENTRY, "lap")
     racing = moves.join(pitted, [*ENTRY, "lap"], "left_anti").select("raceId", "lap", "driverId", "position", "was")
     if tasks:
         racing = racing.repartition(tasks, "raceId", "lap")
